@@ -91,3 +91,35 @@ def liveness_stream(spark: SparkSession, data_dir: str, out_dir: str | None = No
     keyed.run_all(keyed.last_seen_stream(spark, file_source(data_dir, "heartbeat_messages"), roster, out))
     seen, end = keyed.read_last_seen(spark, out)
     return liveness(roster, seen.select("group_id", "consumer_id", "arrival"), end)
+
+
+def _failover(spark: SparkSession, data_dir: str, out_dir: str | None):
+    from cardiolake.streaming import failover
+
+    out = out_dir or fresh_dir(spark, "failover_watch")
+    roster = read_table(spark, data_dir, "roster")
+    failover.run_failover_watch(spark, file_source(data_dir, "heartbeat_messages"), file_source(data_dir, "roster"),
+                                file_source(data_dir, "role_changes"), roster, out)
+    return failover, out
+
+
+def takeover_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First-standby takeover events emitted from the heartbeat stream as silences pass their limits."""
+    failover, out = _failover(spark, data_dir, out_dir)
+    return failover.read_primary_outages(spark, out).select("group_id", "kind", "last_beat", "due_at")
+
+
+def outages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Primary outage intervals maintained from the heartbeat stream; open ones have no end."""
+    failover, out = _failover(spark, data_dir, out_dir)
+    o = failover.read_primary_outages(spark, out)
+    secs = (F.unix_micros("recovered_at") - F.unix_micros("due_at")) / F.lit(1_000_000.0)
+    return o.select("group_id", "kind", "due_at", "recovered_at", secs.alias("outage_s"))
+
+
+def failover_events_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every takeover, blocked takeover and recovery event of the failover watch stream."""
+    from cardiolake.operators.availability import failover_events
+
+    failover, out = _failover(spark, data_dir, out_dir)
+    return failover_events(failover.read_primary_outages(spark, out), failover.read_second_standby(spark, out))

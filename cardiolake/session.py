@@ -64,3 +64,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on executors (grouped state functions, HTTP delivery) need
+    the package there. When it was not installed on the cluster or passed with
+    ``--py-files``, a zip of it is written once per session to the shared work folder
+    and added with ``addPyFile``.
+    """
+    key = "spark.cardiolake.shipped"
+    if spark.conf.get(key, "false") == "true":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_root(spark), f"cardiolake-{uuid.uuid4().hex[:8]}.zip")
+    if not target.startswith(("file:", "/")):
+        raise RuntimeError("ship the package with --py-files when the work folder is not on a local path")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("cardiolake", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set(key, "true")

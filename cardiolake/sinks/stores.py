@@ -56,6 +56,9 @@ def deliver_lines(lines: DataFrame, target: dict, column: str = "line",
     url = target["url"]
     batch_size = int(target.get("batch_size", DEFAULT_BATCH))
     headers = {"Content-Type": "text/plain; charset=utf-8", **target.get("headers", {})}
+    from cardiolake.session import ship_package
+
+    ship_package(lines.sparkSession)
     sc = lines.sparkSession.sparkContext
     sent_acc, failed_acc = sc.accumulator(0), sc.accumulator(0)
 
