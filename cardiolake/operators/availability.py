@@ -137,9 +137,9 @@ def status_board(roster: DataFrame, beats: DataFrame, role_changes: DataFrame, a
                     F.when(master, "master").otherwise("standby").alias("role"), "last_beat", "status")
 
 
-def _asof_order(df: DataFrame, t: str, first: Column) -> DataFrame:
+def _tie(first: Column) -> Column:
     """Tie order for as-of lookups: rows with ``first`` true sort before others at equal time."""
-    return df.withColumn("_tie", F.when(first, F.lit(0)).otherwise(F.lit(1)))
+    return F.when(first, F.lit(0)).otherwise(F.lit(1))
 
 
 def second_standby_takeovers(roster: DataFrame, beats: DataFrame, role_changes: DataFrame, as_of: dt.datetime,
@@ -147,66 +147,70 @@ def second_standby_takeovers(roster: DataFrame, beats: DataFrame, role_changes:
                              recheck_s: float = SECOND_LOCK_RECHECK_S) -> DataFrame:
     """Silence episodes of both primary and first standby, seen by the second standby.
 
-    An episode starts at ``silent_from = max(start + grace, last primary beat + limit,
-    last first-standby beat + limit)`` (consumers not yet seen are ignored) and lasts
-    until the next beat of either, or ``as_of``. The takeover is decided at the earliest
-    instant of the episode at which the lock is free then and ``recheck_s`` later.
-
-    Candidate instants are the episode start, lock changes inside the episode and
-    lock changes ``recheck_s`` ahead; all lookups are as-of joins by sorting, so no
-    pairs of episodes and lock changes are formed.
+    After each beat of either (and from the standby's start) silence begins at
+    ``max(start + grace, last primary beat + limit, last first-standby beat + limit)``,
+    consumers not yet seen being ignored. The beat that opens the interval is the
+    latest of both, so this is ``max(start + grace, beat + limit)``. The episode lasts
+    until the next beat of either, or ``as_of``, and exists when it starts before
+    then. The takeover is decided at the earliest instant of the episode at which the
+    lock is free then and ``recheck_s`` later.
+
+    The earliest such instant is the episode start, a lock change inside the episode
+    or a lock change ``recheck_s`` ahead, so only those candidates are tested. One
+    sorted as-of pass over episode starts, lock changes and the probe instants gives
+    each probe its containing episode and the lock state; no pairs of episodes and
+    lock changes are ever formed.
     """
     start = _standby_start(roster, 2)
-    members = roster.where(F.col("rank").isin(0, 1)).select("group_id", "consumer_id", "rank").distinct()
-    b = beats.join(members, on=["group_id", "consumer_id"]).join(start, on="group_id").where(
+    members = roster.where(F.col("rank").isin(0, 1)).select("group_id", "consumer_id").distinct()
+    b = beats.join(members, on=["group_id", "consumer_id"], how="left_semi").join(start, on="group_id").where(
         (F.col("arrival") >= F.col("start")) & (F.col("arrival") <= F.lit(as_of))
-    ).select("group_id", "offset", "arrival", "rank", "start")
-    b = b.withColumn("a0", F.when(F.col("rank") == 0, F.col("arrival"))).withColumn("a1", F.when(F.col("rank") == 1, F.col("arrival")))
-    ff = fill_forward(b, ["group_id"], "arrival", ["offset"], ["a0", "a1"])
-    nb = with_neighbors(ff, ["group_id"], "arrival", ["offset"], ["arrival"])
-    lim = int(limit_s * US)
-    silent_from = F.timestamp_micros(F.greatest(
-        F.unix_micros("start") + F.lit(int(grace_s * US)),
-        F.unix_micros("a0_ff") + F.lit(lim),
-        F.unix_micros("a1_ff") + F.lit(lim),
-    ))
+    ).select("group_id", "offset", "arrival", "start")
+    nb = with_neighbors(b, ["group_id"], "arrival", ["offset"], ["arrival"])
     asof_lit = F.lit(as_of).cast("timestamp")
-    after_beats = nb.select("group_id", silent_from.alias("silent_from"), F.coalesce("next_arrival", asof_lit).alias("end"))
+    after_beats = nb.select(
+        "group_id",
+        F.greatest(_plus_seconds(F.col("start"), grace_s), _plus_seconds(F.col("arrival"), limit_s)).alias("silent_from"),
+        F.coalesce("next_arrival", asof_lit).alias("end"))
     first_beat = b.groupBy("group_id").agg(F.min("arrival").alias("first"))
     before_first = start.join(first_beat, on="group_id", how="left").select(
         "group_id", _plus_seconds(F.col("start"), grace_s).alias("silent_from"), F.coalesce("first", asof_lit).alias("end"))
     episodes = after_beats.unionByName(before_first).where(F.col("silent_from") < F.col("end"))
 
-    locks = lock_states(role_changes)
-    # Candidate instants from lock changes: the change itself and recheck_s before it.
+    locks = lock_states(role_changes).join(start.select("group_id"), on="group_id", how="left_semi")
     shift = int(recheck_s * US)
-    cand = locks.select("group_id", F.col("ts").alias("t")).unionByName(
-        locks.select("group_id", F.timestamp_micros(F.unix_micros("ts") - F.lit(shift)).alias("t"))
-    ).distinct()
-    timeline = episodes.select("group_id", F.col("silent_from").alias("t"), F.col("silent_from").alias("ep"),
-                               F.col("end").alias("ep_end")).unionByName(
-        cand.select("group_id", "t", F.lit(None).cast("timestamp").alias("ep"), F.lit(None).cast("timestamp").alias("ep_end")))
-    timeline = _asof_order(timeline, "t", F.col("ep").isNotNull())
-    timeline = fill_forward(timeline, ["group_id"], "t", ["_tie"], ["ep", "ep_end"])
-    inside = timeline.where(F.col("ep").isNull() & (F.col("t") < F.col("ep_end_ff"))).select(
-        "group_id", F.col("ep_ff").alias("ep"), F.col("t").alias("c"))
-    candidates = episodes.select("group_id", F.col("silent_from").alias("ep"), F.col("silent_from").alias("c")).unionByName(inside)
-
-    # Lock state at c and at c + recheck_s, by as-of lookup into the lock history.
-    probes = candidates.select("group_id", "ep", "c", F.col("c").alias("t"), F.lit(0).alias("which")).unionByName(
-        candidates.select("group_id", "ep", "c", F.timestamp_micros(F.unix_micros("c") + F.lit(shift)).alias("t"), F.lit(1).alias("which")))
-    lock_rows = locks.select("group_id", F.col("ts").alias("t"), "held")
-    probe_rows = probes.select("group_id", "t", F.lit(None).cast("boolean").alias("held"), "ep", "c", "which")
-    tl = lock_rows.withColumn("ep", F.lit(None).cast("timestamp")).withColumn("c", F.lit(None).cast("timestamp")).withColumn(
-        "which", F.lit(None).cast("int")).unionByName(probe_rows)
-    tl = _asof_order(tl, "t", F.col("which").isNull())
-    tl = fill_forward(tl, ["group_id"], "t", ["_tie"], ["held"])
-    probed = tl.where(F.col("which").isNotNull()).select("group_id", "ep", "c", "which", F.coalesce("held_ff", F.lit(False)).alias("held"))
-    ok = probed.groupBy("group_id", "ep", "c").agg(F.max(F.col("held").cast("int")).alias("any_held")).where(F.col("any_held") == 0)
-    decided = ok.groupBy("group_id", "ep").agg(F.min("c").alias("decided_at"))
-    out = episodes.join(decided, on=[episodes["group_id"] == decided["group_id"], episodes["silent_from"] == decided["ep"]], how="left")
+
+    def later(c: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(c) + F.lit(shift))
+
+    candidates = episodes.select("group_id", F.col("silent_from").alias("c")).unionByName(
+        locks.select("group_id", F.col("ts").alias("c"))).unionByName(
+        locks.select("group_id", F.timestamp_micros(F.unix_micros("ts") - F.lit(shift)).alias("c"))).distinct()
+
+    none_ts, none_b = F.lit(None).cast("timestamp"), F.lit(None).cast("boolean")
+    rows = (
+        episodes.select("group_id", F.col("silent_from").alias("t"), F.col("silent_from").alias("ep"), F.col("end").alias("ep_end"),
+                        none_b.alias("held"), none_ts.alias("c"), F.lit(0).alias("kind"))
+        .unionByName(locks.select("group_id", F.col("ts").alias("t"), none_ts.alias("ep"), none_ts.alias("ep_end"), "held",
+                                  none_ts.alias("c"), F.lit(0).alias("kind")))
+        .unionByName(candidates.select("group_id", F.col("c").alias("t"), none_ts.alias("ep"), none_ts.alias("ep_end"), none_b.alias("held"),
+                                       "c", F.lit(1).alias("kind")))
+        .unionByName(candidates.select("group_id", later(F.col("c")).alias("t"), none_ts.alias("ep"), none_ts.alias("ep_end"),
+                                       none_b.alias("held"), "c", F.lit(2).alias("kind")))
+    )
+    rows = rows.withColumn("_tie", _tie(F.col("kind") == 0))
+    filled = fill_forward(rows, ["group_id"], "t", ["_tie"], ["ep", "ep_end", "held"])
+    probes = filled.where(F.col("kind") > 0)
+    free_now = probes.where(F.col("kind") == 1).select(
+        "group_id", "c", F.col("ep_ff").alias("ep"), F.col("ep_end_ff").alias("ep_end"),
+        (~F.coalesce("held_ff", F.lit(False))).alias("free_now"))
+    free_later = probes.where(F.col("kind") == 2).select("group_id", "c", (~F.coalesce("held_ff", F.lit(False))).alias("free_later"))
+    ok = free_now.join(free_later, on=["group_id", "c"]).where(
+        F.col("free_now") & F.col("free_later") & F.col("ep").isNotNull() & (F.col("c") < F.col("ep_end")))
+    decided = ok.groupBy("group_id", F.col("ep").alias("silent_from")).agg(F.min("c").alias("decided_at"))
+    out = episodes.join(decided, on=["group_id", "silent_from"], how="left")
     return out.select(
-        episodes["group_id"], "silent_from", "decided_at",
+        "group_id", "silent_from", "decided_at",
         _plus_seconds(F.col("decided_at"), recheck_s).alias("taken_at"),
         F.when(F.col("decided_at").isNotNull(), "takeover").otherwise("blocked").alias("outcome"),
     )

@@ -34,6 +34,17 @@ def json_object(value: Column) -> Column:
     return F.when(shaped, F.try_parse_json(text))
 
 
+def with_parsed_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_v``, the payload parsed once per row.
+
+    The parse runs inside a one-element ``inline`` generator. Filters on columns
+    derived from ``_v`` cannot move below a generator's output, so Catalyst never
+    inlines (and so repeats) the JSON parse inside a pushed-down predicate.
+    """
+    parsed = F.struct(json_object(F.col(value_col)).alias("_v"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -52,7 +63,7 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     Valid rows have a NULL ``reject_reason`` and all three fields; rejected rows have
     the first failing check and NULL fields. Extra payload keys are ignored.
     """
-    parsed = df.withColumn("_v", json_object(F.col(value_col)))
+    parsed = with_parsed_payload(df, value_col)
     parsed = parsed.withColumn("_bed", _field(F.col("_v"), "bed_number")).withColumn(
         "_time", _field(F.col("_v"), "timestamp")).withColumn("_rate", _field(F.col("_v"), "heart_rate"))
     bed_kind, time_kind, rate_kind = _kind(F.col("_bed")), _kind(F.col("_time")), _kind(F.col("_rate"))
@@ -90,7 +101,7 @@ def valid_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 def decode_heartbeat_payloads(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``consumer_id`` (a JSON string, else NULL) and ``payload_ts`` to heartbeat rows."""
-    parsed = df.withColumn("_v", json_object(F.col(value_col)))
+    parsed = with_parsed_payload(df, value_col)
     cid = _field(F.col("_v"), "consumer_id")
     tsv = _field(F.col("_v"), "timestamp")
     consumer = F.when(_kind(cid) == "STRING", F.try_variant_get(cid, "$", "string"))

@@ -77,10 +77,14 @@ def resource_samples(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("ts").isNotNull() & F.col("cpu_pct").isNotNull() & F.col("mem_mb").isNotNull())
 
 
-def store_resource_report(lines: DataFrame) -> DataFrame:
-    """Per store-resource log: sample count and mean/max CPU and memory (NULL without samples)."""
+def store_resource_report(lines: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    """Per store-resource log: sample count and mean/max CPU and memory (NULL without samples).
+
+    ``samples`` may pass already computed ``resource_samples`` of the same lines.
+    """
     files = with_run_key(lines.select("path").distinct()).where(F.col("kind") == "global")
-    stats = resource_samples(lines).where(F.col("kind") == "global").groupBy("path").agg(
+    samples = resource_samples(lines) if samples is None else samples
+    stats = samples.where(F.col("kind") == "global").groupBy("path").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.avg("cpu_pct").alias("avg_cpu"), F.max("cpu_pct").alias("max_cpu"),
         F.avg("mem_mb").alias("avg_mem"), F.max("mem_mb").alias("max_mem"),
@@ -106,14 +110,14 @@ def producer_warmup_samples(lines: DataFrame) -> DataFrame:
 
 
 def producer_resource_report(lines: DataFrame, duration_s: int = TEST_DURATION_S,
-                             low_ratio: float = LOW_COUNT_RATIO) -> DataFrame:
+                             low_ratio: float = LOW_COUNT_RATIO, samples: DataFrame | None = None) -> DataFrame:
     """Per producer log with at least two clean samples: the warm-up sample apart, the rest
     summarised, messages logged against expected, and a low-count flag.
 
     The first sample is found by an aggregate and joined back by file, so a very long
     log is never ordered inside one task.
     """
-    samples = resource_samples(lines).where(F.col("kind") == "per_message")
+    samples = (resource_samples(lines) if samples is None else samples).where(F.col("kind") == "per_message")
     first = _first_sample(samples).select("path", F.col("_first.line_no").alias("_first_line"),
                                           F.col("_first.cpu_pct").alias("first_cpu"), F.col("_first.mem_mb").alias("first_mem"))
     j = samples.join(first, on="path")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators import availability as av
 from cardiolake.operators.decode import decode_heartbeats as decode
-from cardiolake.tables import read_table
+from cardiolake.tables import read_table, spread_small_input
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    messages = read_table(spark, data_dir, "heartbeat_messages")
+    messages = spread_small_input(read_table(spark, data_dir, "heartbeat_messages"))
     roster = read_table(spark, data_dir, "roster")
     return messages, roster
 

@@ -12,8 +12,10 @@ from cardiolake.tables import read_table
 
 def host_conditions_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One typed row of host facts per snapshot file, also written as CSV ordered by store and rate."""
+    out = out_dir or fresh_dir(spark, "host_conditions")
     report = hosts.host_conditions(read_table(spark, data_dir, "host_snapshots")).orderBy("db", "rate", "path")
-    write_csv(report, out_dir or fresh_dir(spark, "host_conditions"), report_name="host_conditions")
+    report = report.checkpoint(eager=True)
+    write_csv(report, out, report_name="host_conditions")
     return report
 
 

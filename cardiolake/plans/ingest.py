@@ -13,11 +13,11 @@ from cardiolake.operators.decode import decode_readings, valid_readings
 from cardiolake.schemas import EXTRACTED_CSV
 from cardiolake.session import fresh_dir
 from cardiolake.sinks.files import write_csv
-from cardiolake.tables import read_table
+from cardiolake.tables import read_table, spread_small_input
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reading_messages")
+    return spread_small_input(read_table(spark, data_dir, "reading_messages"))
 
 
 def decode_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def audit_log_lines(spark: SparkSession, data_dir: str, store: str = "baseline",
     from cardiolake.sinks.audit import write_audit_lines
 
     at = logged_at or dt.datetime.now(dt.timezone.utc)
-    lines = ing.audit_lines(valid_readings(_messages(spark, data_dir)), at)
     out = out_dir or fresh_dir(spark, "audit_log")
+    lines = ing.audit_lines(valid_readings(_messages(spark, data_dir)), at).checkpoint(eager=True)
     write_audit_lines(lines, out, store, rate, at)
     return lines
 

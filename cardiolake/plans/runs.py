@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolake.operators import runs
 from cardiolake.session import fresh_dir
 from cardiolake.sinks.files import write_csv
-from cardiolake.tables import read_table
+from cardiolake.tables import read_table, spread_small_input
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_log_lines")
+    return spread_small_input(read_table(spark, data_dir, "run_log_lines"))
 
 
 def _sorted_csv(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    ordered = df.orderBy("db", "rate", "run_id")
-    write_csv(ordered, out_dir or fresh_dir(spark, name), report_name=name)
+    """Compute a per-run report once (checkpointed: it has one row per log file), write
+    it as CSV ordered by store, rate and run, and return it."""
+    out = out_dir or fresh_dir(spark, name)
+    ordered = df.orderBy("db", "rate", "run_id").checkpoint(eager=True)
+    write_csv(ordered, out, report_name=name)
     return ordered
 
 
@@ -153,8 +156,11 @@ FROM a
 
 
 def _summaries(spark: SparkSession, data_dir: str):
+    """The three per-run summaries; the clean samples are computed once for both resource reports."""
+    fresh_dir(spark, "summaries")
     lines = _lines(spark, data_dir)
-    return (runs.store_resource_report(lines), runs.producer_resource_report(lines),
+    samples = runs.resource_samples(lines).checkpoint(eager=True)
+    return (runs.store_resource_report(lines, samples), runs.producer_resource_report(lines, samples=samples),
             runs.write_throughput_report(runs.write_log_entries(lines)))
 
 
