@@ -12,7 +12,7 @@ from cardiolake.operators.runs import DECIMAL_TEXT, INTEGER_TEXT
 # The keys of a host-condition snapshot, in file order.
 SNAPSHOT_KEYS = ("Timestamp", "Platform", "CPU Cores", "CPU Usage", "Memory", "Memory Used", "Memory Usage",
                  "Battery", "Plugged in")
-SNAPSHOT_NAME = r"^system_conditions_([0-9]+)mpm_(.+)\.txt$"
+SNAPSHOT_NAME = r"^system_conditions_([0-9]+)mpm_(.+)\.txt\z"
 TOP_PROCESSES = 15
 
 MIB_PER = {"MiB": "1", "GiB": "1024", "KiB": "0.0009765625"}
@@ -33,7 +33,7 @@ def _num(text: Column, strip: str | None, kind: str = "double") -> Column:
 
 def host_conditions(snapshots: DataFrame) -> DataFrame:
     """One typed row per snapshot file named ``system_conditions_<n>mpm_<db>.txt``."""
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    name = F.regexp_extract(F.col("path"), r"([^/]*)\z", 1)
     named = snapshots.where(name.rlike(SNAPSHOT_NAME)).select(
         "path", "content",
         F.regexp_extract(name, SNAPSHOT_NAME, 2).alias("db"),
@@ -73,8 +73,8 @@ def container_stats(lines: DataFrame) -> DataFrame:
     parts = F.split(text, ",", -1)
     cpu_text = F.trim(F.replace(parts[0], F.lit("%"), F.lit("")))
     mem_text = F.trim(F.split(F.try_element_at(parts, F.lit(2)), "/", 2)[0])
-    m = F.regexp_extract(mem_text, r"^([0-9]+(?:\.[0-9]+)?)(MiB|GiB|KiB)$", 1)
-    unit = F.regexp_extract(mem_text, r"^([0-9]+(?:\.[0-9]+)?)(MiB|GiB|KiB)$", 2)
+    m = F.regexp_extract(mem_text, r"^([0-9]+(?:\.[0-9]+)?)(MiB|GiB|KiB)\z", 1)
+    unit = F.regexp_extract(mem_text, r"^([0-9]+(?:\.[0-9]+)?)(MiB|GiB|KiB)\z", 2)
     factor = F.when(unit == "MiB", F.lit(MIB_PER["MiB"])).when(unit == "GiB", F.lit(MIB_PER["GiB"])).when(
         unit == "KiB", F.lit(MIB_PER["KiB"]))
     mib = F.bround(m.try_cast("decimal(24,8)") * factor.cast("decimal(14,10)"), 2).cast("double")

@@ -19,19 +19,19 @@ TEST_DURATION_S = 300
 LOW_COUNT_RATIO = 0.9
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.regexp_extract(path, r"([^/]*)\z", 1)
 
 
 def run_kind(name: Column) -> Column:
     return (
-        F.when(name.rlike(r"^global_resource_log_.*\.csv$"), "global")
-        .when(name.rlike(r"^per_message_resource_log_.*\.csv$"), "per_message")
-        .when(name.rlike(r"^write_times_.*\.log$"), "writes")
+        F.when(name.rlike(r"^global_resource_log_.*\.csv\z"), "global")
+        .when(name.rlike(r"^per_message_resource_log_.*\.csv\z"), "per_message")
+        .when(name.rlike(r"^write_times_.*\.log\z"), "writes")
         .otherwise("other")
     )
 
@@ -49,9 +49,9 @@ def with_run_key(df: DataFrame, path_col: str = "path") -> DataFrame:
     name = file_name(F.col(path_col))
     rate = _nullif_empty(F.regexp_extract(name, r"_([0-9]+)mpm_", 1)).try_cast("int")
     db = _nullif_empty(F.regexp_extract(name, r"_[0-9]+mpm_([^_]+)_", 1))
-    stem = F.regexp_extract(name, r"_([^_]*)$", 1)
-    stem = F.regexp_replace(stem, r"\.[^.]*$", "")
-    run_id = F.when(stem.rlike(r"^[0-9]{8}T[0-9]{6}$"), stem)
+    stem = F.regexp_extract(name, r"_([^_]*)\z", 1)
+    stem = F.regexp_replace(stem, r"\.[^.]*\z", "")
+    run_id = F.when(stem.rlike(r"^[0-9]{8}T[0-9]{6}\z"), stem)
     return df.select("*", run_kind(name).alias("kind"), db.alias("db"), rate.alias("rate"), run_id.alias("run_id"))
 
 
@@ -68,7 +68,7 @@ def _number(text: Column) -> Column:
 def resource_samples(lines: DataFrame) -> DataFrame:
     """Clean ``ts, cpu_pct, mem_mb`` samples of store and producer resource logs."""
     keyed = with_run_key(lines).where(F.col("kind").isin("global", "per_message") & (F.col("line_no") > 1))
-    fields = F.split(F.regexp_replace(F.col("line"), r"\r$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col("line"), r"\r\z", ""), ",", -1)
     staged = keyed.select("path", "line_no", "kind", "db", "rate", "run_id", fields.alias("_f"))
     ts = parse_iso_instant(F.col("_f")[0], require_offset=True)
     cpu, mem = _number(F.col("_f")[1]), _number(F.col("_f")[2])

@@ -20,17 +20,15 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None,
     ``line_no`` counts from 1 within a file. ``name_col`` holds the path relative to
     ``root`` when given, else the bare file name. A final newline adds no empty line.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", recursive)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("_text"))
+    # ``text`` has its own ``wholetext`` argument, which overrides a reader option.
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=recursive).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("_text"))
     if root:
         # Everything up to and including the root folder's own name is dropped.
         base = re.escape(root.rstrip("/").rsplit("/", 1)[-1])
         name = F.regexp_replace(F.col("_path"), rf"^.*?/{base}/", "")
     else:
         name = F.regexp_extract(F.col("_path"), r"([^/]*)$", 1)
-    body = F.regexp_replace(F.col("_text"), r"\n$", "")
+    body = F.regexp_replace(F.col("_text"), r"\n\z", "")
     lines = files.select(name.alias(name_col), F.posexplode(F.split(body, "\n")).alias("_pos", "value"))
     return lines.select(name_col, (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
 
