@@ -126,3 +126,13 @@ def hourly_distinct_beds(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_messages"),
         F.approx_count_distinct("bed_number", rsd).alias("n_beds"),
     )
+
+
+def lag_percentiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per hour of arrival: valid messages and approximate p50/p95/p99 delivery lag in seconds."""
+    lag = seconds_between(F.col("broker_ts"), F.col("ts"))
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    return valid.groupBy(F.date_trunc("hour", "broker_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_valid"), q.alias("_q")
+    ).select("hour", "n_valid", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"),
+             F.col("_q")[2].alias("p99_lag_s"))

@@ -287,3 +287,17 @@ def select_beds(spark: SparkSession, zones: DataFrame, ticked: Iterable[str] = (
     if out.isEmpty():
         raise ValueError("the bed selection is empty")
     return out
+
+
+SIGNAL_GAP = dt.timedelta(minutes=5)
+
+
+def signal_gaps(points: DataFrame, min_gap: dt.timedelta = SIGNAL_GAP) -> DataFrame:
+    """Per bed, every silence between consecutive points longer than ``min_gap``."""
+    from cardiolake.functions.timeparse import seconds_between
+    from cardiolake.operators.sequence import with_neighbors
+
+    nb = with_neighbors(points.select("bed_number", "ts"), ["bed_number"], "ts", [], ["ts"])
+    gap = seconds_between(F.col("next_ts"), F.col("ts"))
+    return nb.where(F.col("next_ts").isNotNull() & (gap > min_gap.total_seconds())).select(
+        "bed_number", F.col("ts").alias("gap_start"), F.col("next_ts").alias("gap_end"), gap.alias("gap_s"))

@@ -180,3 +180,9 @@ SELECT seq, 'heart_rate{bed="' || replace(replace(replace(bed_number, '\', '\\')
        CAST(heart_rate AS VARCHAR) || ' ' || CAST(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS VARCHAR) AS line
 FROM stored_points WHERE bed_number IS NOT NULL
 """
+
+
+def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival: valid messages and approximate median, 95th and 99th percentile
+    delivery lag (broker time minus reading time, seconds), for ingest latency targets."""
+    return ing.lag_percentiles(valid_readings(_messages(spark, data_dir)))

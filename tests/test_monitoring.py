@@ -119,3 +119,12 @@ def test_hourly_alert_levels_match_direct_windows(spark):
                 continue
             assert got[key]["n_readings"] == len(inside)
             assert got[key]["mean_heart_rate"] == pytest.approx((sum(inside) + sum(rt)) / (len(inside) + len(rt)))
+
+
+def test_lag_percentiles_are_actual_lags(spark, sf_mid):
+    from cardiolake.plans import ingest
+
+    rows = ingest.ingest_lag_percentiles(spark, sf_mid).collect()
+    assert rows and all(r["p50_lag_s"] <= r["p95_lag_s"] <= r["p99_lag_s"] for r in rows)
+    total = sum(r["n_valid"] for r in rows)
+    assert total == ingest.decode_reading_messages(spark, sf_mid).where("reject_reason IS NULL").count()
