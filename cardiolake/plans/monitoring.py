@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardiolake.operators import monitoring as mon
 from cardiolake.operators.points import latest_writes, resolved_points, utc
@@ -299,7 +300,7 @@ def readings_table_by_date(spark: SparkSession, data_dir: str, out_dir: str | No
 
     out = out_dir or fresh_dir(spark, "readings_by_date")
     write_readings_table(_points(spark, data_dir).select("seq", "bed_number", "ts", "heart_rate"), out)
-    schema = STORED_POINTS.add("date", "date")
+    schema = T.StructType([*STORED_POINTS.fields, T.StructField("date", T.DateType())])
     back = spark.read.schema(schema).parquet(out)
     return back.select("seq", "bed_number", "ts", "heart_rate", "date")
 
