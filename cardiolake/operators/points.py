@@ -54,6 +54,7 @@ def resolved_points(points: DataFrame, start: dt.datetime | None = None, stop: d
     """
     if start is not None and stop is not None:
         points = points.where(in_range(F.col("ts"), start, stop))
-    return latest_writes(points.select("seq", "bed_number", "ts", "heart_rate", "written_at"), keep_null_bed).select(
-        "bed_number", "ts", "heart_rate"
-    )
+    if not keep_null_bed:
+        points = points.where(F.col("bed_number").isNotNull())
+    # Only the rate travels with the winning write, so the scan reads four columns.
+    return points.groupBy("bed_number", "ts").agg(F.max_by("heart_rate", "seq").alias("heart_rate"))
