@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.timeparse import seconds_between
+from cardiolake.session import materialize
 from cardiolake.operators.sequence import fill_forward, with_neighbors
 
 LIVENESS_MAX_AGE_S = 10.0
@@ -175,9 +176,9 @@ def second_standby_takeovers(roster: DataFrame, beats: DataFrame, role_changes:
     first_beat = b.groupBy("group_id").agg(F.min("arrival").alias("first"))
     before_first = start.join(first_beat, on="group_id", how="left").select(
         "group_id", _plus_seconds(F.col("start"), grace_s).alias("silent_from"), F.coalesce("first", asof_lit).alias("end"))
-    episodes = after_beats.unionByName(before_first).where(F.col("silent_from") < F.col("end"))
+    episodes = materialize(after_beats.unionByName(before_first).where(F.col("silent_from") < F.col("end")))
 
-    locks = lock_states(role_changes).join(start.select("group_id"), on="group_id", how="left_semi")
+    locks = materialize(lock_states(role_changes).join(start.select("group_id"), on="group_id", how="left_semi"))
     shift = int(recheck_s * US)
 
     def later(c: Column) -> Column:

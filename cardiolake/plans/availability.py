@@ -11,23 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators import availability as av
 from cardiolake.operators.decode import decode_heartbeats as decode
+from cardiolake.session import materialize
 from cardiolake.tables import read_table, spread_small_input
 
 
+class _Messages:
+    """The heartbeat topic: spread for decoding, raw for the stream's end."""
+
+    def __init__(self, raw: DataFrame):
+        self.raw = raw
+        self.spread = spread_small_input(raw)
+
+
 def _inputs(spark: SparkSession, data_dir: str):
-    messages = spread_small_input(read_table(spark, data_dir, "heartbeat_messages"))
-    roster = read_table(spark, data_dir, "roster")
-    return messages, roster
+    return _Messages(read_table(spark, data_dir, "heartbeat_messages")), read_table(spark, data_dir, "roster")
+
+
+def _as_of(messages: _Messages, as_of: dt.datetime | None) -> dt.datetime:
+    return as_of if as_of is not None else av.stream_end(messages.raw)
 
 
-def _as_of(messages: DataFrame, as_of: dt.datetime | None) -> dt.datetime:
-    return as_of if as_of is not None else av.stream_end(messages)
+def _beats(messages: _Messages, roster: DataFrame) -> DataFrame:
+    """Decoded beats, computed once for plans that read them several times."""
+    return materialize(decode(messages.spread, roster))
 
 
 def decode_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heartbeats of rostered consumers, bad payloads skipped."""
     messages, roster = _inputs(spark, data_dir)
-    return decode(messages, roster)
+    return decode(messages.spread, roster)
 
 
 # Shared DuckDB prefix: decoded heartbeats of rostered consumers.
@@ -51,7 +63,7 @@ DECODE_HEARTBEATS_SQL = _BEATS_SQL + 'SELECT "offset", group_id, consumer_id, ar
 def last_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and latest arrival and beat count per consumer that beat."""
     messages, roster = _inputs(spark, data_dir)
-    return av.last_heartbeats(decode(messages, roster))
+    return av.last_heartbeats(decode(messages.spread, roster))
 
 
 LAST_HEARTBEAT_SQL = _BEATS_SQL + """
@@ -63,7 +75,7 @@ FROM beats GROUP BY group_id, consumer_id
 def heartbeat_gaps(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Silence after each beat until the same consumer's next one, the last until the stream's end."""
     messages, roster = _inputs(spark, data_dir)
-    return av.heartbeat_gaps(decode(messages, roster), _as_of(messages, as_of))
+    return av.heartbeat_gaps(decode(messages.spread, roster), _as_of(messages, as_of))
 
 
 HEARTBEAT_GAPS_SQL = _BEATS_SQL + """
@@ -77,7 +89,7 @@ FROM nx
 def consumer_liveness(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Active or down for every rostered consumer at the stream's end."""
     messages, roster = _inputs(spark, data_dir)
-    return av.liveness(roster, decode(messages, roster), _as_of(messages, as_of))
+    return av.liveness(roster, decode(messages.spread, roster), _as_of(messages, as_of))
 
 
 CONSUMER_LIVENESS_SQL = _BEATS_SQL + """
@@ -92,7 +104,7 @@ FROM roster r LEFT JOIN last l USING (group_id, consumer_id)
 def primary_takeovers(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """When the first standby must take over: late start-up or primary silent over 15 s."""
     messages, roster = _inputs(spark, data_dir)
-    t = av.primary_timeouts(roster, decode(messages, roster), _as_of(messages, as_of))
+    t = av.primary_timeouts(roster, _beats(messages, roster), _as_of(messages, as_of))
     return t.select("group_id", "kind", "last_beat", "due_at")
 
 
@@ -117,7 +129,7 @@ PRIMARY_TAKEOVERS_SQL = _PRIMARY_SQL + "SELECT group_id, kind, last_beat, due_at
 def primary_outages(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Primary outage intervals from takeover due time to the next primary beat."""
     messages, roster = _inputs(spark, data_dir)
-    return av.primary_outages(av.primary_timeouts(roster, decode(messages, roster), _as_of(messages, as_of)))
+    return av.primary_outages(av.primary_timeouts(roster, _beats(messages, roster), _as_of(messages, as_of)))
 
 
 PRIMARY_OUTAGES_SQL = _PRIMARY_SQL + """
@@ -129,7 +141,7 @@ def second_standby_takeovers(spark: SparkSession, data_dir: str, as_of: dt.datet
     """When the second standby takes over, or is blocked by a held lock."""
     messages, roster = _inputs(spark, data_dir)
     changes = read_table(spark, data_dir, "role_changes")
-    return av.second_standby_takeovers(roster, decode(messages, roster), changes, _as_of(messages, as_of))
+    return av.second_standby_takeovers(roster, _beats(messages, roster), changes, _as_of(messages, as_of))
 
 
 def lock_holder_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -151,7 +163,7 @@ def consumer_status_board(spark: SparkSession, data_dir: str, as_of: dt.datetime
     """Status board row per rostered consumer: name, role, real last beat and liveness."""
     messages, roster = _inputs(spark, data_dir)
     changes = read_table(spark, data_dir, "role_changes")
-    return av.status_board(roster, decode(messages, roster), changes, _as_of(messages, as_of))
+    return av.status_board(roster, decode(messages.spread, roster), changes, _as_of(messages, as_of))
 
 
 def group_availability_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -159,7 +171,7 @@ def group_availability_summary(spark: SparkSession, data_dir: str, as_of: dt.dat
     messages, roster = _inputs(spark, data_dir)
     changes = read_table(spark, data_dir, "role_changes")
     end = _as_of(messages, as_of)
-    beats = decode(messages, roster)
+    beats = _beats(messages, roster)
     timeouts = av.primary_timeouts(roster, beats, end)
     second = av.second_standby_takeovers(roster, beats, changes, end)
     lock = av.lock_holder_as_of(roster, changes, end)
@@ -171,5 +183,5 @@ def failover_events(spark: SparkSession, data_dir: str, as_of: dt.datetime | Non
     messages, roster = _inputs(spark, data_dir)
     changes = read_table(spark, data_dir, "role_changes")
     end = _as_of(messages, as_of)
-    beats = decode(messages, roster)
+    beats = _beats(messages, roster)
     return av.failover_events(av.primary_timeouts(roster, beats, end), av.second_standby_takeovers(roster, beats, changes, end))

@@ -93,3 +93,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("cardiolake", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(local)
     spark.conf.set(key, "true")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the work folder.
+
+    Used for small intermediate tables that a plan reads several times (decoded beats,
+    silence episodes), so their inputs are not parsed and ordered again for each use.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
