@@ -41,3 +41,14 @@ def read_monitor_export(spark: SparkSession, path: str, glob: str | None = None)
 def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     """Load-test logs under ``root`` as ``path, line_no, line`` with paths relative to root."""
     return read_numbered_lines(spark, root, name_col="path", root=root).withColumnRenamed("value", "line")
+
+
+def read_host_snapshots(spark: SparkSession, root: str, glob: str = "system_conditions_*.txt") -> DataFrame:
+    """Host-condition snapshot files under ``root`` as ``path, content``, one row per file.
+
+    ``path`` is relative to ``root``; only names matching ``glob`` are read.
+    """
+    files = spark.read.text(root, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+    base = re.escape(root.rstrip("/").rsplit("/", 1)[-1])
+    path = F.regexp_replace(F.col("_metadata.file_path"), rf"^.*?/{base}/", "")
+    return files.select(path.alias("path"), F.col("value").alias("content"))

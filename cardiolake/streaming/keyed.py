@@ -19,7 +19,8 @@ from cardiolake.operators.decode import decode_heartbeats, decode_readings
 from cardiolake.operators.monitoring import assign_zone, bed_means, known_beds
 from cardiolake.operators.points import in_range
 from cardiolake.schemas import STORED_POINTS
-from cardiolake.session import path_exists
+from cardiolake.session import path_exists, work_root
+from cardiolake.tables import spread_small_input
 from cardiolake.streaming.batches import run_to_end, write_batch
 from cardiolake.streaming.sources import heartbeat_stream, reading_stream, stream_of
 
@@ -59,26 +60,40 @@ POINTS_SCHEMA = "bed_number string, ts timestamp, heart_rate int, offset long, n
 
 
 def merge_points(batch: DataFrame, batch_id: int, table: str) -> None:
-    """MERGE one batch of per-key aggregates into the date-partitioned points table.
-
-    The batch rows carry the full aggregate of each changed key (latest offset, its
-    rate and the version count), so merging replaces rows and a replayed batch gives
-    the same table. Only the dates present in the batch are rewritten; the merged
-    partitions are checkpointed first so the rewrite never reads what it replaces.
+    """MERGE one micro-batch of valid readings into the date-partitioned points table.
+
+    The batch is collapsed to one row per ``(bed_number, ts)`` (latest offset, its rate,
+    the number of versions) and merged with the stored row of the same key: the greater
+    offset wins and version counts add up. Each stored row remembers the batch that last
+    changed it, so a replayed batch that had already been merged adds nothing. Only the
+    dates present in the batch are rewritten; the merged partitions are checkpointed
+    first so the rewrite never reads what it replaces. The table itself is the state:
+    nothing per key is kept in the stream's state store.
     """
     spark = batch.sparkSession
-    updates = batch.withColumn("date", F.to_date("ts")).withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
+    valid = decode_readings(spread_small_input(batch)).where(F.col("reject_reason").isNull())
+    updates = valid.groupBy("bed_number", "ts").agg(
+        F.max(F.struct("offset", "heart_rate")).alias("_l"), F.count(F.lit(1)).alias("n_new")
+    ).withColumn("date", F.to_date("ts")).persist()
     dates = [r["date"] for r in updates.select("date").distinct().collect()]
     if not dates:
         updates.unpersist()
         return
+    bid = F.lit(int(batch_id)).cast("long")
     if path_exists(spark, table):
         current = spark.read.schema(POINTS_SCHEMA).parquet(table).where(F.col("date").isin(dates))
-        kept = current.join(updates.select("bed_number", "ts"), on=["bed_number", "ts"], how="left_anti")
-        merged = kept.unionByName(updates.select(*kept.columns))
     else:
-        merged = updates.select("bed_number", "ts", "heart_rate", "offset", "n_versions", "batch_id", "date")
-    merged = merged.checkpoint(eager=True)
+        current = spark.createDataFrame([], POINTS_SCHEMA)
+    j = current.join(updates, on=["bed_number", "ts", "date"], how="full_outer")
+    fresh = F.col("batch_id").isNull() | (F.col("batch_id") != bid)
+    new_l = F.when(F.col("_l").isNull(), F.struct("offset", "heart_rate")).when(
+        F.col("offset").isNull() | ~fresh, F.col("_l")).otherwise(F.greatest(F.struct("offset", "heart_rate"), F.col("_l")))
+    n = F.when(F.col("n_new").isNull(), F.col("n_versions")).when(F.col("n_versions").isNull(), F.col("n_new")).when(
+        fresh, F.col("n_versions") + F.col("n_new")).otherwise(F.col("n_versions"))
+    merged = j.select("bed_number", "ts", new_l.alias("_m"), n.alias("n_versions"),
+                      F.when(F.col("n_new").isNull(), F.col("batch_id")).otherwise(bid).alias("batch_id"), "date")
+    merged = merged.select("bed_number", "ts", F.col("_m.heart_rate").alias("heart_rate"), F.col("_m.offset").alias("offset"),
+                           "n_versions", "batch_id", "date").checkpoint(eager=True)
     (merged.repartitionByRange("date", "bed_number", "ts").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
     updates.unpersist()
@@ -87,13 +102,10 @@ def merge_points(batch: DataFrame, batch_id: int, table: str) -> None:
 def upsert_points_stream(spark: SparkSession, source: dict, out: str, trigger: dict | None = None):
     """Valid readings merged into a points table keyed by ``(bed_number, ts)``; the
     greatest offset supplies the stored rate."""
-    valid = decode_readings(reading_stream(spark, source)).where(F.col("reject_reason").isNull())
-    agg = valid.groupBy("bed_number", "ts").agg(F.max(F.struct("offset", "heart_rate")).alias("_l"),
-                                                F.count(F.lit(1)).alias("n_versions"))
-    rows = agg.select("bed_number", "ts", F.col("_l.heart_rate").alias("heart_rate"), F.col("_l.offset").alias("offset"),
-                      "n_versions")
+    work_root(spark)
     table = os.path.join(out, "points")
-    return _start(rows, out, lambda df, bid: merge_points(df, bid, table), trigger=trigger)
+    return _start(reading_stream(spark, source), out, lambda df, bid: merge_points(df, bid, table), mode="append",
+                  trigger=trigger)
 
 
 def read_points(spark: SparkSession, out: str) -> DataFrame:

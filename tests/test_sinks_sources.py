@@ -121,3 +121,18 @@ def test_numbered_line_readers(spark):
                     ("a/global_resource_log_10mpm_a_20260302T000000.csv", 2): "2026-03-02T00:00:00Z,1.0,2.0\r"}
     export = sorted((r["file_name"], r["line_no"], r["value"]) for r in read_monitor_export(spark, root, glob="*.txt").collect())
     assert export == [("export.txt", 1, '"h"'), ("export.txt", 2, '"t";"Bed 601";"HR";"90"'), ("export.txt", 3, "")]
+
+
+def test_host_snapshot_files(spark):
+    from cardiolake.operators.hosts import host_conditions
+    from cardiolake.sources.files import read_host_snapshots
+
+    root = tempfile.mkdtemp(prefix="hosts-")
+    os.makedirs(os.path.join(root, "h1"))
+    with open(os.path.join(root, "h1", "system_conditions_10mpm_baseline.txt"), "w") as fh:
+        fh.write("Timestamp: t\nCPU Cores: 8\nBattery: 80%\n")
+    with open(os.path.join(root, "h1", "other.txt"), "w") as fh:
+        fh.write("CPU Cores: 1\n")
+    got = host_conditions(read_host_snapshots(spark, root)).collect()
+    assert [(r["path"], r["db"], r["rate"], r["cpu_cores"], r["battery_pct"]) for r in got] == [
+        ("h1/system_conditions_10mpm_baseline.txt", "baseline", 10, 8, 80)]
