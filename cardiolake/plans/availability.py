@@ -166,6 +166,18 @@ def consumer_status_board(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return av.status_board(roster, decode(messages.spread, roster), changes, _as_of(messages, as_of))
 
 
+CONSUMER_STATUS_BOARD_SQL = _BEATS_SQL + """
+, last AS (SELECT group_id, consumer_id, max(arrival) AS last_beat FROM beats GROUP BY ALL),
+st AS (SELECT group_id, ts, min(holder) AS holder FROM role_changes WHERE ts <= (SELECT as_of FROM stream_end) GROUP BY group_id, ts),
+lk AS (SELECT group_id, arg_max_null(holder, ts) AS holder FROM st GROUP BY group_id)
+SELECT r.group_id, r.consumer_id, 'consumer_' || r.consumer_id AS name,
+       CASE WHEN (k.holder IS NOT NULL AND r.consumer_id = k.holder) OR (k.holder IS NULL AND r.rank = 0) THEN 'master' ELSE 'standby' END AS role,
+       l.last_beat,
+       CASE WHEN CAST(epoch_us((SELECT as_of FROM stream_end)) - epoch_us(l.last_beat) AS DOUBLE) / 1e6 <= 10 THEN 'active' ELSE 'down' END AS status
+FROM roster r LEFT JOIN last l USING (group_id, consumer_id) LEFT JOIN lk k USING (group_id)
+"""
+
+
 def group_availability_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per group: primary outages, second-standby outcomes, beats and a lock left held."""
     messages, roster = _inputs(spark, data_dir)

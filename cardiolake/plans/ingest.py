@@ -56,16 +56,33 @@ FROM c
 """
 
 
+_DECODED_SQL = "WITH decoded AS (" + DECODE_READING_MESSAGES_SQL + ")"
+
+
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """received, invalid, processed and failed over the whole topic."""
     return ing.counters(decode_readings(_messages(spark, data_dir)))
 
 
+INGEST_COUNTERS_SQL = _DECODED_SQL + """
+SELECT count(*) FILTER (WHERE reject_reason IS NULL) AS received, count(*) FILTER (WHERE reject_reason IS NOT NULL) AS invalid,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS processed, count(*) FILTER (WHERE reject_reason IS NOT NULL) AS failed
+FROM decoded
+"""
+
+
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per hour of arrival and reject reason."""
     return ing.dead_letter_summary(decode_readings(_messages(spark, data_dir)))
 
 
+DEAD_LETTER_SUMMARY_SQL = _DECODED_SQL + """
+SELECT date_trunc('hour', m.broker_ts) AS hour, d.reject_reason, count(*) AS n_messages, min(m."offset") AS first_offset,
+       max(m."offset") AS last_offset
+FROM decoded d JOIN reading_messages m USING ("offset") WHERE d.reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer retries: key and value bytes repeated under different offsets."""
     return ing.duplicate_messages(_messages(spark, data_dir))
@@ -83,6 +100,15 @@ def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.lateness_report(valid_readings(_messages(spark, data_dir)))
 
 
+LATE_READING_REPORT_SQL = _DECODED_SQL + """
+, v AS (SELECT d.bed_number, CAST(epoch_us(m.broker_ts) - epoch_us(d.ts) AS DOUBLE) / 1e6 AS late
+        FROM decoded d JOIN reading_messages m USING ("offset") WHERE d.reject_reason IS NULL)
+SELECT bed_number, count(*) AS n_valid, count(*) FILTER (WHERE late > 60) AS n_late, count(*) FILTER (WHERE late < 0) AS n_ahead,
+       max(late) AS max_lateness_s
+FROM v GROUP BY bed_number
+"""
+
+
 def audit_log_lines(spark: SparkSession, data_dir: str, store: str = "baseline", rate: int = 1000,
                     out_dir: str | None = None, logged_at: dt.datetime | None = None) -> DataFrame:
     """One audit line per valid reading, appended under a store-, rate- and run-stamped name."""
@@ -146,6 +172,14 @@ def publish_readings_job(spark: SparkSession, data_dir: str, topic: dict | None
     return encoded
 
 
+PUBLISH_READINGS_JOB_SQL = """
+SELECT seq, bed_number AS key,
+       '{"bed_number": ' || to_json(bed_number) || ', "timestamp": "' || strftime(ts, '%Y-%m-%dT%H:%M:%S.%g') || '+00:00", "heart_rate": '
+       || CAST(heart_rate AS VARCHAR) || '}' AS value
+FROM stored_points WHERE bed_number IS NOT NULL
+"""
+
+
 def line_protocol_lines(spark: SparkSession, data_dir: str, targets: list[dict] | None = None) -> DataFrame:
     """Each reading as a point-store line-protocol line, delivered to each target in batches."""
     from cardiolake.sinks.stores import deliver_lines

@@ -96,11 +96,31 @@ def alert_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
     return mon.alert_lists(critical_beds_dashboard(spark, data_dir, as_of))
 
 
+ALERT_SUMMARY_SQL = "WITH board AS (" + CRITICAL_BEDS_DASHBOARD_SQL + """)
+SELECT coalesce(list_sort(list(bed_number) FILTER (WHERE level = 'critical')), []) AS critical,
+       coalesce(list_sort(list(bed_number) FILTER (WHERE level = 'elevated')), []) AS elevated,
+       count(*) FILTER (WHERE level = 'critical') AS n_critical, count(*) FILTER (WHERE level = 'elevated') AS n_elevated,
+       count(*) FILTER (WHERE level IN ('critical', 'elevated')) = 0 AS all_clear
+FROM board
+"""
+
+
 def zone_alert_board(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per zone: beds by level, silent beds and the highest mean."""
     return mon.zone_board(critical_beds_dashboard(spark, data_dir, as_of), _zones(spark, data_dir))
 
 
+ZONE_ALERT_BOARD_SQL = "WITH board AS (" + CRITICAL_BEDS_DASHBOARD_SQL + """),
+names AS (SELECT DISTINCT zone FROM zones UNION ALL SELECT NULL),
+agg AS (SELECT zone, count(*) AS n_beds, count(*) FILTER (WHERE level = 'critical') AS n_critical,
+               count(*) FILTER (WHERE level = 'elevated') AS n_elevated, count(*) FILTER (WHERE level = 'normal') AS n_normal,
+               count(*) FILTER (WHERE NOT has_data) AS n_no_data, max(mean_heart_rate) AS max_mean FROM board GROUP BY zone)
+SELECT n.zone, coalesce(n_beds, 0) AS n_beds, coalesce(n_critical, 0) AS n_critical, coalesce(n_elevated, 0) AS n_elevated,
+       coalesce(n_normal, 0) AS n_normal, coalesce(n_no_data, 0) AS n_no_data, max_mean
+FROM names n LEFT JOIN agg a ON n.zone IS NOT DISTINCT FROM a.zone
+"""
+
+
 def bed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seen bed with its leading integer and zone."""
     beds = mon.known_beds(_points(spark, data_dir))
@@ -119,6 +139,20 @@ def bed_heart_rate_api(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return mon.heart_rate_response(_points(spark, data_dir), as_of, range_label)
 
 
+BED_HEART_RATE_API_SQL = """
+WITH pts AS (
+  SELECT bed_number, ts, arg_max(heart_rate, seq) AS heart_rate FROM stored_points
+  WHERE bed_number IS NOT NULL AND ts >= TIMESTAMPTZ '2026-03-04 23:00:00+00' AND ts < TIMESTAMPTZ '2026-03-05 00:00:00+00'
+  GROUP BY bed_number, ts),
+beds AS (SELECT DISTINCT bed_number FROM stored_points WHERE bed_number IS NOT NULL),
+l AS (SELECT bed_number,
+             list({'timestamp': ts, 'value': heart_rate} ORDER BY ts) FILTER (WHERE ts >= TIMESTAMPTZ '2026-03-04 23:59:00+00') AS real_time,
+             list({'timestamp': ts, 'value': heart_rate} ORDER BY ts) AS historical
+      FROM pts GROUP BY bed_number)
+SELECT b.bed_number, coalesce(real_time, []) AS real_time, coalesce(historical, []) AS historical FROM beds b LEFT JOIN l USING (bed_number)
+"""
+
+
 def bed_history_range(spark: SparkSession, data_dir: str, bed: str = "612", range_label: str | None = "6h",
                       as_of: dt.datetime = AS_OF) -> DataFrame:
     """One bed's points over a trailing range label (unknown labels mean one hour)."""
@@ -229,6 +263,28 @@ def bed_range_means(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_
     return mon.range_means(_points(spark, data_dir), as_of)
 
 
+BED_RANGE_MEANS_SQL = """
+WITH pts AS (
+  SELECT bed_number, ts, arg_max(heart_rate, seq) AS heart_rate FROM stored_points
+  WHERE bed_number IS NOT NULL GROUP BY bed_number, ts),
+beds AS (SELECT DISTINCT bed_number FROM stored_points WHERE bed_number IS NOT NULL),
+labels(range_label, h) AS (VALUES ('1h', 1), ('2h', 2), ('6h', 6), ('12h', 12), ('24h', 24)),
+rt AS (SELECT bed_number, count(*) AS n_rt, sum(heart_rate) AS s_rt FROM pts
+       WHERE ts >= TIMESTAMPTZ '2026-03-04 23:59:00+00' AND ts < TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY bed_number),
+r AS (SELECT b.bed_number, l.range_label,
+             (SELECT count(*) FROM pts p WHERE p.bed_number = b.bed_number AND p.ts >= TIMESTAMPTZ '2026-03-05 00:00:00+00' - l.h * INTERVAL 1 HOUR
+                AND p.ts < TIMESTAMPTZ '2026-03-05 00:00:00+00') AS n,
+             (SELECT coalesce(sum(heart_rate), 0) FROM pts p WHERE p.bed_number = b.bed_number
+                AND p.ts >= TIMESTAMPTZ '2026-03-05 00:00:00+00' - l.h * INTERVAL 1 HOUR AND p.ts < TIMESTAMPTZ '2026-03-05 00:00:00+00') AS s
+      FROM beds b CROSS JOIN labels l),
+m AS (SELECT r.bed_number, range_label, n, CASE WHEN n + coalesce(n_rt, 0) > 0 THEN (s + coalesce(s_rt, 0)) / (n + coalesce(n_rt, 0)) ELSE 0.0 END AS mean
+      FROM r LEFT JOIN rt USING (bed_number))
+SELECT bed_number, range_label, CAST(n AS BIGINT) AS n_readings, CAST(mean AS DOUBLE) AS mean_heart_rate,
+       CASE WHEN mean > 120 THEN 'critical' WHEN mean > 100 THEN 'elevated' ELSE 'normal' END AS level
+FROM m
+"""
+
+
 def hourly_bed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bed and UTC hour over the whole store: count, sum, mean, min and max."""
     pts = resolved_points(_points(spark, data_dir))

@@ -22,6 +22,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
