@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.digits import ascii_digits
 from cardiolake.functions.text import exposition_label, json_string, line_protocol_tag
-from cardiolake.functions.timeparse import iso_utc_micros, iso_utc_millis, seconds_between
+from cardiolake.functions.timeparse import iso_utc_micros, iso_utc_millis, seconds_between, utc_hour
 
 # Patterns of the monitor export: the first bed and the first heart-rate field.
 # (?U) makes \d match any Unicode decimal digit.
@@ -54,7 +54,7 @@ def counters(decoded: DataFrame, failed_writes: int = 0) -> DataFrame:
 def dead_letter_summary(decoded: DataFrame) -> DataFrame:
     """Rejected messages per hour of arrival and reason."""
     rejects = decoded.where(F.col("reject_reason").isNotNull())
-    return rejects.groupBy(F.date_trunc("hour", "broker_ts").alias("hour"), "reject_reason").agg(
+    return rejects.groupBy(utc_hour(F.col("broker_ts")).alias("hour"), "reject_reason").agg(
         F.count(F.lit(1)).alias("n_messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
     )
 
@@ -122,7 +122,7 @@ def exposition_lines(points: DataFrame) -> DataFrame:
 
 def hourly_distinct_beds(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC hour of reading time: exact message count and approximate distinct beds."""
-    return valid.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    return valid.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.approx_count_distinct("bed_number", rsd).alias("n_beds"),
     )
@@ -132,7 +132,7 @@ def lag_percentiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per hour of arrival: valid messages and approximate p50/p95/p99 delivery lag in seconds."""
     lag = seconds_between(F.col("broker_ts"), F.col("ts"))
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
-    return valid.groupBy(F.date_trunc("hour", "broker_ts").alias("hour")).agg(
+    return valid.groupBy(utc_hour(F.col("broker_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_valid"), q.alias("_q")
     ).select("hour", "n_valid", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"),
              F.col("_q")[2].alias("p99_lag_s"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardiolake.functions.timeparse import utc_hour
 from cardiolake.operators import monitoring as mon
 from cardiolake.operators.points import latest_writes, resolved_points, utc
 from cardiolake.operators.sequence import with_position
@@ -288,7 +289,7 @@ FROM m
 def hourly_bed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bed and UTC hour over the whole store: count, sum, mean, min and max."""
     pts = resolved_points(_points(spark, data_dir))
-    return pts.groupBy("bed_number", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return pts.groupBy("bed_number", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("heart_rate").cast("bigint").alias("sum_hr"),
         F.min("heart_rate").alias("min_hr"),

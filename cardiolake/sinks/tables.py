@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolake.functions.timeparse import utc_date
+
 
 def with_reading_date(df: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add ``date``, the UTC calendar date of ``ts`` (the session zone is UTC)."""
-    return df.withColumn("date", F.to_date(F.col(ts)))
+    """Add ``date``, the UTC calendar date of ``ts``."""
+    return df.withColumn("date", utc_date(F.col(ts)))
 
 
 def write_readings_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

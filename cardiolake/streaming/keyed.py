@@ -15,14 +15,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolake.functions.timeparse import utc_date
 from cardiolake.operators.decode import decode_heartbeats, decode_readings
 from cardiolake.operators.monitoring import assign_zone, bed_means, known_beds
 from cardiolake.operators.points import in_range
 from cardiolake.schemas import STORED_POINTS
 from cardiolake.session import path_exists, work_root
-from cardiolake.tables import spread_small_input
 from cardiolake.streaming.batches import run_to_end, write_batch
 from cardiolake.streaming.sources import heartbeat_stream, reading_stream, stream_of
+from cardiolake.tables import spread_small_input
 
 
 def _start(stream: DataFrame, out: str, sink, mode: str = "update", trigger: dict | None = None, name: str | None = None):
@@ -74,7 +75,7 @@ def merge_points(batch: DataFrame, batch_id: int, table: str) -> None:
     valid = decode_readings(spread_small_input(batch)).where(F.col("reject_reason").isNull())
     updates = valid.groupBy("bed_number", "ts").agg(
         F.max(F.struct("offset", "heart_rate")).alias("_l"), F.count(F.lit(1)).alias("n_new")
-    ).withColumn("date", F.to_date("ts")).persist()
+    ).withColumn("date", utc_date(F.col("ts"))).persist()
     dates = [r["date"] for r in updates.select("date").distinct().collect()]
     if not dates:
         updates.unpersist()
@@ -157,7 +158,7 @@ def live_points_stream(spark: SparkSession, source: dict, out: str, history: dt.
     resolved = pts.withWatermark("ts", delay).groupBy("bed_number", "ts").agg(
         F.max_by(F.struct("seq", "heart_rate"), F.col("seq")).alias("_w"))
     rows = resolved.select("bed_number", "ts", F.col("_w.seq").alias("seq"), F.col("_w.heart_rate").alias("heart_rate"))
-    return _start(rows, out, lambda df, bid: write_batch(df.withColumn("date", F.to_date("ts")),
+    return _start(rows, out, lambda df, bid: write_batch(df.withColumn("date", utc_date(F.col("ts"))),
                                                          os.path.join(out, "live_points"), bid, partition_by=("date",)),
                   trigger=trigger)
 

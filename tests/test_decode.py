@@ -86,3 +86,25 @@ def test_heartbeats_keep_only_rostered_exact_ids(spark):
     assert sorted(got) == [1, 7]
     assert got[1]["payload_ts"] == dt.datetime(2026, 3, 4, 0, 0, 0, 1)
     assert got[7]["payload_ts"] is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from cardiolake.functions.timeparse import iso_utc_millis, utc_date, utc_hour
+
+    instant = dt.datetime(2026, 3, 4, 23, 45, tzinfo=UTC)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        value = b'{"bed_number": "1", "timestamp": "2026-03-04T23:45:00", "heart_rate": 1}'
+        msgs = spark.createDataFrame([(0, 0, "k", value, instant)], "offset long, partition int, key string, value binary, broker_ts timestamp")
+        decoded = decode_readings(msgs).select(F.unix_micros("ts").alias("us")).first()
+        out = msgs.select(iso_utc_millis(F.col("broker_ts")).alias("iso"), utc_date(F.col("broker_ts")).alias("d"),
+                          F.unix_seconds(utc_hour(F.col("broker_ts"))).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert decoded["us"] == int(instant.timestamp() * 1_000_000)
+    assert out["iso"] == "2026-03-04T23:45:00.000+00:00"
+    assert out["d"] == dt.date(2026, 3, 4)
+    assert out["h"] == int(dt.datetime(2026, 3, 4, 23, tzinfo=UTC).timestamp())
