@@ -111,11 +111,18 @@ def line_protocol(points: DataFrame) -> DataFrame:
     return points.select("*", line.alias("line"))
 
 
-def exposition_lines(points: DataFrame) -> DataFrame:
-    """``heart_rate{bed="<label>"} <n> <epoch seconds>`` per reading."""
+def exposition_lines(points: DataFrame, precision: str = "s") -> DataFrame:
+    """``heart_rate{bed="<label>"} <n> <time>`` per reading.
+
+    The time is whole epoch seconds by default; ``precision="ms"`` gives the
+    milliseconds that the text format specifies.
+    """
+    if precision not in ("s", "ms"):
+        raise ValueError("precision must be 's' or 'ms'")
+    stamp = F.unix_seconds("ts") if precision == "s" else F.unix_millis("ts")
     line = F.concat(
         F.lit('heart_rate{bed="'), exposition_label(F.col("bed_number")), F.lit('"} '),
-        F.col("heart_rate").cast("string"), F.lit(" "), F.unix_seconds("ts").cast("string"),
+        F.col("heart_rate").cast("string"), F.lit(" "), stamp.cast("string"),
     )
     return points.select("*", line.alias("line"))
 

@@ -65,6 +65,7 @@ def test_line_formats_escape(spark):
     assert lp == 'heart_rate,bed_number=a\\ b\\,c\\=d"\\ heart_rate=80i 1772582401500000000'
     ex = ing.exposition_lines(pts).first()["line"]
     assert ex == 'heart_rate{bed="a b,c=d\\"\\\\"} 80 1772582401'
+    assert ing.exposition_lines(pts, precision="ms").first()["line"].endswith(" 80 1772582401500")
 
 
 def test_readings_table_round_trip(spark, sf_mid):
