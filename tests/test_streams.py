@@ -69,3 +69,25 @@ def test_restart_on_checkpoint_loses_and_repeats_nothing(spark, sf_small):
     assert stored.count() == stored.select("offset").distinct().count()
     valid = ingest.decode_reading_messages(spark, sf_small).where("reject_reason IS NULL")
     assert rows_of_spark(stored.select("offset", "bed_number", "ts", "heart_rate")) == rows_of_spark(valid.drop("reject_reason"))
+
+
+def test_failover_watch_over_several_batches(spark, sf_mid):
+    from cardiolake.operators.availability import failover_events
+    from cardiolake.plans.availability import failover_events as batch_events
+    from cardiolake.streaming import failover
+    from cardiolake.streaming.sources import file_source
+
+    root = tempfile.mkdtemp(prefix="watch-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    topic = spark.read.parquet(os.path.join(sf_mid, "heartbeat_messages.parquet"))
+    lo, hi = topic.agg(F.min("offset"), F.max("offset")).first()
+    step = (hi - lo) // 4 + 1
+    for i in range(4):
+        topic.where((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step)).coalesce(1).write.mode(
+            "append").parquet(landing)
+    roster = spark.read.parquet(os.path.join(sf_mid, "roster.parquet"))
+    failover.run_failover_watch(spark, {"path": landing, "max_files_per_trigger": 1}, file_source(sf_mid, "roster"),
+                                file_source(sf_mid, "role_changes"), roster, out)
+    assert failover.read_event_log(spark, out).select("batch_id").distinct().count() >= 2
+    got = failover_events(failover.read_primary_outages(spark, out), failover.read_second_standby(spark, out))
+    assert rows_of_spark(got) == rows_of_spark(batch_events(spark, sf_mid))
