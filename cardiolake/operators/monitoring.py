@@ -301,3 +301,26 @@ def signal_gaps(points: DataFrame, min_gap: dt.timedelta = SIGNAL_GAP) -> DataFr
     gap = seconds_between(F.col("next_ts"), F.col("ts"))
     return nb.where(F.col("next_ts").isNotNull() & (gap > min_gap.total_seconds())).select(
         "bed_number", F.col("ts").alias("gap_start"), F.col("next_ts").alias("gap_end"), gap.alias("gap_s"))
+
+
+def level_changes(hourly: DataFrame) -> DataFrame:
+    """Per bed, each boundary of the hourly board whose level differs from the bed's
+    previous reported boundary (the first report of a bed counts as a change from none)."""
+    from cardiolake.operators.sequence import with_neighbors
+
+    nb = with_neighbors(hourly.select("bed_number", "as_of", "level", "mean_heart_rate"), ["bed_number"], "as_of", [],
+                        ["as_of", "level"], bucket_seconds=86_400)
+    changed = F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))
+    return nb.where(changed).select("bed_number", "as_of", F.col("prev_as_of").alias("previous_as_of"),
+                                    F.col("prev_level").alias("previous_level"), "level", "mean_heart_rate")
+
+
+def zone_hourly_activity(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone (NULL for unzoned beds) and UTC hour: points, reporting beds, mean rate."""
+    from cardiolake.functions.timeparse import utc_hour
+
+    per_bed = points.groupBy("bed_number", utc_hour(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("heart_rate").alias("s"))
+    zoned = assign_zone(per_bed, zones)
+    return zoned.groupBy("zone", "hour").agg(
+        F.sum("n").alias("n_points"), F.count(F.lit(1)).alias("n_beds"), (F.sum("s") / F.sum("n")).alias("mean_heart_rate"))

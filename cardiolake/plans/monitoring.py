@@ -381,3 +381,34 @@ nx AS (SELECT bed_number, ts, lead(ts) OVER (PARTITION BY bed_number ORDER BY ts
 SELECT bed_number, ts AS gap_start, nxt AS gap_end, CAST(epoch_us(nxt) - epoch_us(ts) AS DOUBLE) / 1e6 AS gap_s
 FROM nx WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(ts) > 300000000
 """
+
+
+def bed_level_changes(spark: SparkSession, data_dir: str, first: dt.datetime = utc("2026-03-02T01:00:00Z"),
+                      last: dt.datetime = AS_OF) -> DataFrame:
+    """Per bed, every hour boundary where the board's alert level changed, for alarm review."""
+    hourly = mon.hourly_alert_levels(_points(spark, data_dir), first, last, dt.timedelta(hours=1), DAY)
+    return mon.level_changes(hourly)
+
+
+BED_LEVEL_CHANGES_SQL = "WITH hourly AS (" + HOURLY_ALERT_LEVELS_SQL + """),
+seq AS (SELECT *, lag(level) OVER (PARTITION BY bed_number ORDER BY as_of) AS previous_level,
+               lag(as_of) OVER (PARTITION BY bed_number ORDER BY as_of) AS previous_as_of FROM hourly)
+SELECT bed_number, as_of, previous_as_of, previous_level, level, mean_heart_rate FROM seq
+WHERE previous_level IS NULL OR previous_level <> level
+"""
+
+
+def zone_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and UTC hour over the whole store: points, reporting beds and mean rate."""
+    return mon.zone_hourly_activity(resolved_points(_points(spark, data_dir)), _zones(spark, data_dir))
+
+
+ZONE_HOURLY_ACTIVITY_SQL = """
+WITH pts AS (
+  SELECT bed_number, ts, arg_max(heart_rate, seq) AS heart_rate FROM stored_points
+  WHERE bed_number IS NOT NULL GROUP BY bed_number, ts),
+b AS (SELECT bed_number, date_trunc('hour', ts) AS hour, count(*) AS n, sum(heart_rate) AS s,
+             TRY_CAST(regexp_extract(bed_number, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) AS bed_int FROM pts GROUP BY ALL)
+SELECT z.zone, b.hour, sum(n) AS n_points, count(*) AS n_beds, sum(s) / sum(n) AS mean_heart_rate
+FROM b LEFT JOIN zones z ON b.bed_int BETWEEN z.lo AND z.hi GROUP BY z.zone, b.hour
+"""
