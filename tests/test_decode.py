@@ -44,6 +44,9 @@ GOOD = '{"bed_number": "612", "timestamp": "2026-03-04T10:15:30.123+00:00", "hea
     ('{"bed_number": "612", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": null}', "bad_rate"),
     ('{"bed_number": "612", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 2147483648}', "bad_rate"),
     ('{"bed_number": "612", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 2147483647}', None),
+    ('{"bed_number": "612", "bed_number": "613", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 80}', "bad_payload"),
+    ('{"bed_number": "612", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 1e2}', "bad_rate"),
+    ('  {"bed_number": "612", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 80}\n', None),
 ])
 def test_reject_reasons(spark, value, reason):
     row = _decode(spark, [value])[0]
