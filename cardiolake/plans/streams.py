@@ -75,13 +75,16 @@ def live_alerts_stream(spark: SparkSession, data_dir: str, as_of: dt.datetime =
                        trigger: dict | None = None) -> DataFrame:
     """Trailing 24-hour means and alert levels per bed, maintained from the points stream.
 
-    Live, pass ``trigger={"processingTime": "5 seconds"}`` and read ``live_board`` on
-    each refresh; here the stream runs to the end of the table and the board at
-    ``as_of`` is returned.
+    Every micro-batch writes a fresh board; live, pass
+    ``trigger={"processingTime": "5 seconds"}`` and ``as_of=None`` to refresh every five
+    seconds at the current time. Here the stream runs to the end of the table and the
+    last board, judged at ``as_of``, is returned.
     """
     out = out_dir or fresh_dir(spark, "live_alerts")
-    keyed.run_all(keyed.live_points_stream(spark, file_source(data_dir, "stored_points"), out, DAY, trigger, until=as_of))
-    return keyed.live_board(spark, out, read_table(spark, data_dir, "zones"), None, as_of, DAY)
+    zones = read_table(spark, data_dir, "zones")
+    keyed.run_all(keyed.live_points_stream(spark, file_source(data_dir, "stored_points"), out, DAY, trigger,
+                                           until=as_of, zones=zones, as_of=as_of))
+    return keyed.read_latest_board(spark, out)
 
 
 def liveness_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

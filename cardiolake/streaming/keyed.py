@@ -143,13 +143,16 @@ def read_last_seen(spark: SparkSession, out: str) -> tuple[DataFrame, dt.datetim
 # Live alert board -------------------------------------------------------------------------
 
 def live_points_stream(spark: SparkSession, source: dict, out: str, history: dt.timedelta,
-                       trigger: dict | None = None, until: dt.datetime | None = None):
-    """Resolved points per ``(bed_number, ts)`` kept for the trailing range.
+                       trigger: dict | None = None, until: dt.datetime | None = None,
+                       zones: DataFrame | None = None, as_of: dt.datetime | None = None):
+    """Resolved points per ``(bed_number, ts)`` kept for the trailing range, and, when
+    ``zones`` is given, a fresh alert board written after every micro-batch.
 
     The watermark on reading time bounds the state to the trailing range plus one
     hour; a later write of the same bed and instant replaces the earlier one. Points
     stamped at or after ``until`` (clocks running ahead) are left out so they cannot
-    push the watermark past points that still count.
+    push the watermark past points that still count. Each board is judged at
+    ``as_of``, or at the time of the refresh when ``as_of`` is None.
     """
     pts = stream_of(spark, STORED_POINTS, source).where(F.col("bed_number").isNotNull())
     if until is not None:
@@ -158,9 +161,24 @@ def live_points_stream(spark: SparkSession, source: dict, out: str, history: dt.
     resolved = pts.withWatermark("ts", delay).groupBy("bed_number", "ts").agg(
         F.max_by(F.struct("seq", "heart_rate"), F.col("seq")).alias("_w"))
     rows = resolved.select("bed_number", "ts", F.col("_w.seq").alias("seq"), F.col("_w.heart_rate").alias("heart_rate"))
-    return _start(rows, out, lambda df, bid: write_batch(df.withColumn("date", utc_date(F.col("ts"))),
-                                                         os.path.join(out, "live_points"), bid, partition_by=("date",)),
-                  trigger=trigger)
+
+    def sink(df: DataFrame, bid: int) -> None:
+        write_batch(df.withColumn("date", utc_date(F.col("ts"))), os.path.join(out, "live_points"), bid, partition_by=("date",))
+        if zones is not None:
+            when = as_of or dt.datetime.now(dt.timezone.utc)
+            board = live_board(df.sparkSession, out, zones, None, when, history).withColumn("as_of", F.lit(when))
+            write_batch(board, os.path.join(out, "board"), bid)
+
+    return _start(rows, out, sink, trigger=trigger)
+
+
+def read_latest_board(spark: SparkSession, out: str) -> DataFrame:
+    """The alert board written by the most recent micro-batch."""
+    schema = ("bed_number string, zone string, n_readings long, has_data boolean, mean_heart_rate double, level string, "
+              "as_of timestamp, batch_id long")
+    boards = spark.read.schema(schema).parquet(os.path.join(out, "board"))
+    last = boards.agg(F.max("batch_id")).first()[0]
+    return boards.where(F.col("batch_id") == F.lit(last)).drop("batch_id", "as_of")
 
 
 def live_board(spark: SparkSession, out: str, zones: DataFrame, all_beds: DataFrame | None, as_of: dt.datetime,

@@ -91,3 +91,22 @@ def test_failover_watch_over_several_batches(spark, sf_mid):
     assert failover.read_event_log(spark, out).select("batch_id").distinct().count() >= 2
     got = failover_events(failover.read_primary_outages(spark, out), failover.read_second_standby(spark, out))
     assert rows_of_spark(got) == rows_of_spark(batch_events(spark, sf_mid))
+
+
+def test_live_board_with_points_out_of_order(spark, sf_mid):
+    from cardiolake.plans import monitoring as mon_plans
+    from cardiolake.streaming import keyed
+
+    root = tempfile.mkdtemp(prefix="live-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    pts = spark.read.parquet(os.path.join(sf_mid, "stored_points.parquet"))
+    lo, hi = pts.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for i in reversed(range(3)):
+        pts.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step)).coalesce(1).write.mode("append").parquet(landing)
+    zones = spark.read.parquet(os.path.join(sf_mid, "zones.parquet"))
+    keyed.run_all(keyed.live_points_stream(spark, {"path": landing, "max_files_per_trigger": 1}, out, streams.DAY,
+                                           until=streams.AS_OF, zones=zones, as_of=streams.AS_OF))
+    boards = spark.read.parquet(os.path.join(out, "board"))
+    assert boards.select("batch_id").distinct().count() >= 3
+    assert rows_of_spark(keyed.read_latest_board(spark, out)) == rows_of_spark(mon_plans.critical_beds_dashboard(spark, sf_mid))
