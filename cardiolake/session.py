@@ -22,15 +22,20 @@ RECOMMENDED_CONF = {
     # Keyed streaming state (distinct messages, per-group watches) lives in RocksDB on
     # local disk, with checkpoints in the shared folder, instead of on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoint files of materialized intermediates are removed once no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "cardiolake", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    The web UI stays off unless ``spark.ui.enabled`` is passed as ``"true"``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
