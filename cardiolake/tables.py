@@ -37,7 +37,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     stored as one Parquet row group would otherwise be decoded by a single task, which
     matters for per-row work such as JSON parsing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
