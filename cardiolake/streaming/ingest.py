@@ -122,3 +122,19 @@ def read_target_status(spark: SparkSession, out: str) -> DataFrame:
 def run_ingest(spark: SparkSession, source: dict, out: str, targets: list[dict] | None = None, **kw) -> None:
     """Run ingest over everything available and wait for it."""
     run_to_end(start_ingest(spark, source, out, os.path.join(out, "_checkpoint"), targets, **kw))
+
+
+def consumer_lag(query) -> int:
+    """Messages the ingest query is behind the end of the topic, from its last progress.
+
+    Kafka sources report ``maxOffsetsBehindLatest`` per trigger; a file replay has no
+    lag and reports 0, as does a query that has not made progress yet.
+    """
+    progress = query.lastProgress or {}
+    lag = 0
+    for source in progress.get("sources", []):
+        metrics = source.get("metrics") or {}
+        value = metrics.get("maxOffsetsBehindLatest")
+        if value is not None:
+            lag = max(lag, int(float(value)))
+    return lag

@@ -110,3 +110,15 @@ def test_live_board_with_points_out_of_order(spark, sf_mid):
     boards = spark.read.parquet(os.path.join(out, "board"))
     assert boards.select("batch_id").distinct().count() >= 3
     assert rows_of_spark(keyed.read_latest_board(spark, out)) == rows_of_spark(mon_plans.critical_beds_dashboard(spark, sf_mid))
+
+
+def test_consumer_lag_from_progress():
+    from cardiolake.streaming.ingest import consumer_lag
+
+    class Query:
+        def __init__(self, progress):
+            self.lastProgress = progress
+
+    assert consumer_lag(Query(None)) == 0
+    assert consumer_lag(Query({"sources": [{"metrics": {}}]})) == 0
+    assert consumer_lag(Query({"sources": [{"metrics": {"maxOffsetsBehindLatest": "42"}}]})) == 42
