@@ -67,7 +67,10 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = parsed.withColumn("_bed", _field(F.col("_v"), "bed_number")).withColumn(
         "_time", _field(F.col("_v"), "timestamp")).withColumn("_rate", _field(F.col("_v"), "heart_rate"))
     bed_kind, time_kind, rate_kind = _kind(F.col("_bed")), _kind(F.col("_time")), _kind(F.col("_rate"))
-    bed_text = F.try_variant_get(F.col("_bed"), "$", "string")
+    # A string bed is kept exactly; a numeric bed keeps its number text (612.0 stays
+    # "612.0"), which VARIANT would normalise, so it is read from the JSON text.
+    bed_text = F.when(bed_kind == "STRING", F.try_variant_get(F.col("_bed"), "$", "string")).otherwise(
+        F.get_json_object(F.col(value_col).cast("string"), "$.bed_number"))
     time_text = F.try_variant_get(F.col("_time"), "$", "string")
     rate_num = F.try_variant_get(F.col("_rate"), "$", "bigint")
     instant = parse_iso_instant(time_text)

@@ -111,3 +111,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     assert out["iso"] == "2026-03-04T23:45:00.000+00:00"
     assert out["d"] == dt.date(2026, 3, 4)
     assert out["h"] == int(dt.datetime(2026, 3, 4, 23, tzinfo=UTC).timestamp())
+
+
+def test_numeric_beds_keep_their_number_text(spark):
+    rows = _decode(spark, [
+        '{"bed_number": 612.0, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 1}',
+        '{"bed_number": 513, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 1}',
+        '{"bed_number": 123456789012345678901234, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 1}',
+    ])
+    assert [rows[i]["bed_number"] for i in range(3)] == ["612.0", "513", "123456789012345678901234"]
