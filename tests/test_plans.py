@@ -26,3 +26,12 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
 def test_payload_is_parsed_once(spark, sf_small):
     plan = _plan(ingest.late_reading_report(spark, sf_small))
     assert plan.count("parseJson") == 1
+
+
+def test_ordered_steps_shuffle_by_key_and_time_bucket(spark, sf_small):
+    from cardiolake.operators.sequence import BUCKET, with_neighbors
+
+    pts = spark.read.parquet(f"{sf_small}/stored_points.parquet").where("bed_number IS NOT NULL")
+    plan = _plan(with_neighbors(pts, ["bed_number"], "ts", ["seq"], ["ts"]))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("bed_number" in line and BUCKET in line for line in exchanges)
