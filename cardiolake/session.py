@@ -40,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "cardiolake", **con
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -48,15 +51,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only a local
-    session without the setting gets a private folder of its own, which is then
-    recorded in the session so later jobs reuse it.
+    session without the setting gets a private folder of its own, which later jobs of
+    the same application reuse.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name shared storage on a cluster")
-        root = tempfile.mkdtemp(prefix="cardiolake-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        # The setting cannot be changed on a running session, so the private folder of
+        # a local session is remembered per application instead.
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app)
+        if root is None:
+            root = _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="cardiolake-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
