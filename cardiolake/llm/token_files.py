@@ -87,6 +87,12 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def shard_index(ids: list[int], lengths: list[int], width: int) -> bytes:
+    """The index file of a shard: header, document ids and 64-bit offsets."""
+    offsets = np.r_[0, np.cumsum(lengths)].astype("<u8")
+    return HEADER.pack(MAGIC, width, 0, len(ids)) + np.array(ids, "<i8").tobytes() + offsets.tobytes()
+
+
 def write_token_files(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode documents into shards under ``out`` in ascending order of id; returns the manifest.
 
@@ -117,9 +123,7 @@ def write_token_files(docs: DataFrame, out: str, tokenizer_path: str, end_id: in
             fs.delete_file(f"{folder}/{name}.bin")
             return
         with fs.open_output_stream(f"{folder}/{name}.idx") as f:
-            f.write(HEADER.pack(MAGIC, enc.dtype.itemsize, 0, len(ids)))
-            f.write(np.array(ids, "<i8").tobytes())
-            f.write(np.r_[0, np.cumsum(lengths)].astype("<u8").tobytes())
+            f.write(shard_index(ids, lengths, enc.dtype.itemsize))
         yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "name": [name], "n_docs": [len(ids)], "n_tokens": [sum(lengths)]})
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.col(text_col).alias("text"))
