@@ -300,11 +300,17 @@ def _in_buckets(keys: np.ndarray, buckets: int):
     return ((b, slice(edges[b], edges[b + 1])) for b in range(buckets) if edges[b] < edges[b + 1])
 
 
+def _in_order(texts: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a block in an order of their own: a shuffle may deliver them in another one each time."""
+    keys = [(NO_ID if pd.isna(i) else int(i), t or b"") for i, t in zip(texts["id"], texts["text"])]
+    return texts.iloc[sorted(range(len(keys)), key=keys.__getitem__)].reset_index(drop=True)
+
+
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "bucket", "step", "data"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 12 << 20, bucket_bytes: int = 32 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 6 << 20, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Cut bytes that repeat from documents with smaller ids; one row per input row.
 
     Result: ``document`` (the input row as it was), ``n_bytes``, ``kept`` (remaining bytes) and
@@ -325,6 +331,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_block = texts.groupBy("block")
 
     def send_anchors(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _in_order(pdf)
         keys, _, several = Block(pdf["id"], pdf["text"]).anchor_keys()
         block = int(pdf["block"].iloc[0])
         # The low 40 bits tell keys of one bucket apart; a rare clash only sends more text.
@@ -355,6 +362,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def send_contexts(texts_: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(texts_) or not len(answers):
             return _frame([])
+        texts_ = _in_order(texts_)
         _, _, distinct, _ = shared_runs(texts_, answers)
         number = int(texts_["block"].iloc[0])
         return _frame([(number, b, 3, distinct.take(s).pack()) for b, s in _in_buckets(distinct.key, buckets)])
@@ -371,6 +379,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(texts_: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(texts_):
             return pd.DataFrame({"document": [], "n_bytes": [], "kept": [], "spans": []})
+        texts_ = _in_order(texts_)
         block, runs, distinct, of = shared_runs(texts_, answers[answers["step"] == 2])
         bits = np.zeros(len(distinct.key), np.uint32)
         replies = answers[answers["step"] == 4]
