@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cardiolake.session import fresh_dir, ship_package
 
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

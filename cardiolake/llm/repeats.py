@@ -34,7 +34,7 @@ WINDOW = 50
 ANCHOR = 24
 SPREAD = WINDOW - ANCHOR + 1  # anchor places within one window, and most windows with one anchor
 WIDTH = 80  # bytes kept around an anchor: WINDOW + SPREAD - 1, rounded up to whole 8-byte words
-SEGMENT = 1 << 18
+SEGMENT = 1 << 17
 NO_ID = np.iinfo(np.int64).max
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -310,7 +310,7 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "bucket", "step", "data"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 6 << 20, bucket_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 3 << 20, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Cut bytes that repeat from documents with smaller ids; one row per input row.
 
     Result: ``document`` (the input row as it was), ``n_bytes``, ``kept`` (remaining bytes) and
