@@ -62,7 +62,8 @@ def run_inventory(lines: DataFrame) -> DataFrame:
 
 
 def _number(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def resource_samples(lines: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def producer_resource_report(lines: DataFrame, duration_s: int = TEST_DURATION_S
 def write_log_entries(lines: DataFrame) -> DataFrame:
     """Valid consumer write-log entries: write time, bed and rate, with the run key."""
     keyed = with_run_key(lines).where((F.col("kind") == "writes") & F.col("line").contains(","))
-    parts = F.split(F.col("line"), ",", -1)
+    parts = F.split(F.regexp_replace("line", r"\r\z", ""), ",", -1)
     staged = keyed.select("path", "line_no", "db", "rate", "run_id", parts.alias("_p"))
     logged = parse_iso_instant(F.trim(F.col("_p")[0]))
     bed = F.trim(F.try_element_at(F.col("_p"), F.lit(2)))

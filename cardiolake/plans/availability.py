@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolake.operators import availability as av
 from cardiolake.operators.decode import decode_heartbeats as decode
 from cardiolake.session import materialize
-from cardiolake.tables import read_table, spread_small_input
+from cardiolake.tables import read_table
 
 
 class _Messages:
@@ -20,7 +20,7 @@ class _Messages:
 
     def __init__(self, raw: DataFrame):
         self.raw = raw
-        self.spread = spread_small_input(raw)
+        self.spread = raw
 
 
 def _inputs(spark: SparkSession, data_dir: str):

@@ -339,9 +339,8 @@ def export_recent_readings(spark: SparkSession, data_dir: str, as_of: dt.datetim
     pts = resolved_points(_points(spark, data_dir), start, as_of, keep_null_bed=True)
     rows = pts.select(F.col("ts").alias("timestamp"), F.coalesce("bed_number", F.lit("")).alias("bed_number"), "heart_rate")
     out = out_dir or fresh_dir(spark, "export_recent_readings")
-    schema = "timestamp timestamp, bed_number string, heart_rate int"
     write_csv(rows, out, report_name="exported_rows")
-    return spark.read.schema(schema).option("header", True).option("nullValue", None).option("emptyValue", "").csv(out)
+    return rows
 
 
 EXPORT_RECENT_READINGS_SQL = """

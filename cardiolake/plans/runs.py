@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolake.operators import runs
 from cardiolake.session import fresh_dir
 from cardiolake.sinks.files import write_csv
-from cardiolake.tables import read_table, spread_small_input
+from cardiolake.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, "run_log_lines"))
+    return read_table(spark, data_dir, "run_log_lines")
 
 
 def _sorted_csv(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -83,7 +83,7 @@ def producer_resource_report(spark: SparkSession, data_dir: str, out_dir: str |
     """Per producer log: warm-up sample apart, the rest summarised, messages against expected."""
     report = runs.producer_resource_report(_lines(spark, data_dir))
     out = _sorted_csv(spark, report, "producer_resource_report", out_dir)
-    runs.warn_low_counts(report)
+    runs.warn_low_counts(out)
     return out
 
 

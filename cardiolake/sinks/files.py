@@ -16,7 +16,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", report_name
     The count is an observed metric of the write itself, so the data is read once.
     """
     obs = Observation(report_name or "rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("header", True).csv(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     rows = int(obs.get["rows"])
     log.info("wrote %d rows to %s", rows, path)
     return rows

@@ -24,7 +24,6 @@ from cardiolake.sinks.audit import run_stamp
 from cardiolake.sinks.tables import with_reading_date
 from cardiolake.streaming.batches import run_to_end, write_batch
 from cardiolake.streaming.sources import reading_stream
-from cardiolake.tables import spread_small_input
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +54,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, targets: list[dict]
                   run_id: str) -> None:
     """Everything ingest does for one micro-batch."""
     spark = batch.sparkSession
-    decoded = decode_readings(spread_small_input(batch)).persist()
+    decoded = decode_readings(batch).persist()
     obs = Observation(f"ingest_{batch_id}")
     bad = F.col("reject_reason").isNotNull()
     observed = decoded.observe(obs, F.count_if(~bad).alias("received"), F.count_if(bad).alias("invalid"))
@@ -82,7 +81,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, targets: list[dict]
         except Exception as exc:
             log.warning("target %s failed for batch %s: %s", name, batch_id, exc)
             write_failures += received
-            statuses.append((name, received, False, str(exc)[:500]))
+            statuses.append((name, received, False, str(exc)))
     status_df = spark.createDataFrame(statuses, "target string, n_rows long, ok boolean, error string")
     write_batch(status_df, os.path.join(out, TARGET_STATUS), batch_id)
 

@@ -23,7 +23,6 @@ from cardiolake.schemas import STORED_POINTS
 from cardiolake.session import path_exists, work_root
 from cardiolake.streaming.batches import run_to_end, write_batch
 from cardiolake.streaming.sources import heartbeat_stream, reading_stream, stream_of
-from cardiolake.tables import spread_small_input
 
 
 def _start(stream: DataFrame, out: str, sink, mode: str = "update", trigger: dict | None = None, name: str | None = None):
@@ -72,7 +71,7 @@ def merge_points(batch: DataFrame, batch_id: int, table: str) -> None:
     nothing per key is kept in the stream's state store.
     """
     spark = batch.sparkSession
-    valid = decode_readings(spread_small_input(batch)).where(F.col("reject_reason").isNull())
+    valid = decode_readings(batch).where(F.col("reject_reason").isNull())
     updates = valid.groupBy("bed_number", "ts").agg(
         F.max(F.struct("offset", "heart_rate")).alias("_l"), F.count(F.lit(1)).alias("n_new")
     ).withColumn("date", utc_date(F.col("ts"))).persist()
@@ -87,8 +86,8 @@ def merge_points(batch: DataFrame, batch_id: int, table: str) -> None:
         current = spark.createDataFrame([], POINTS_SCHEMA)
     j = current.join(updates, on=["bed_number", "ts", "date"], how="full_outer")
     fresh = F.col("batch_id").isNull() | (F.col("batch_id") != bid)
-    new_l = F.when(F.col("_l").isNull(), F.struct("offset", "heart_rate")).when(
-        F.col("offset").isNull() | ~fresh, F.col("_l")).otherwise(F.greatest(F.struct("offset", "heart_rate"), F.col("_l")))
+    # The later message wins whatever the order of batches, so replaying an older batch changes nothing.
+    new_l = F.greatest(F.struct("offset", "heart_rate"), F.col("_l"))
     n = F.when(F.col("n_new").isNull(), F.col("n_versions")).when(F.col("n_versions").isNull(), F.col("n_new")).when(
         fresh, F.col("n_versions") + F.col("n_new")).otherwise(F.col("n_versions"))
     merged = j.select("bed_number", "ts", new_l.alias("_m"), n.alias("n_versions"),

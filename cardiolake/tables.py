@@ -28,21 +28,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Parquet keeps its own schema, so nothing is inferred."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than there are cores.
-
-    Large inputs come in many file splits and pass through untouched. A small input
-    stored as one Parquet row group would otherwise be decoded by a single task, which
-    matters for per-row work such as JSON parsing.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df

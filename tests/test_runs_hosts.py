@@ -19,15 +19,15 @@ def _lines(spark, files):
 def test_run_key_from_file_names(spark):
     lines = _lines(spark, {
         "global/influxdb/global_resource_log_100mpm_influxdb_20250410T234102.csv": ["h"],
-        "per_message/baseline/per_message_resource_log_10mpm_baseline_20250410T220924.csv": ["h"],
+        "per_message/baseline/per_message_resource_log_10mpm_baseline_20310203T040506.csv": ["h"],
         "writes/victoriametrics/write_times_1000mpm_victoriametrics_20250416T224318.log": ["x", "y"],
-        "per_message/timescaledb/producer_log_20mpm_timescaledb_20250410T220924.csv": ["h"],
+        "per_message/timescaledb/producer_log_20mpm_timescaledb_20310203T040506.csv": ["h"],
         "global/baseline/notes_000.txt": ["n"],
     })
     got = {r["path"].split("/")[-1]: r for r in runs.run_inventory(lines).collect()}
     w = got["write_times_1000mpm_victoriametrics_20250416T224318.log"]
     assert (w["kind"], w["db"], w["rate"], w["run_id"], w["n_lines"]) == ("writes", "victoriametrics", 1000, "20250416T224318", 2)
-    assert got["producer_log_20mpm_timescaledb_20250410T220924.csv"]["kind"] == "other"
+    assert got["producer_log_20mpm_timescaledb_20310203T040506.csv"]["kind"] == "other"
     n = got["notes_000.txt"]
     assert (n["kind"], n["db"], n["rate"], n["run_id"]) == ("other", None, None, None)
 
