@@ -35,6 +35,7 @@ ANCHOR = 24
 SPREAD = WINDOW - ANCHOR + 1  # anchor places within one window, and most windows with one anchor
 WIDTH = 80  # bytes kept around an anchor: WINDOW + SPREAD - 1, rounded up to whole 8-byte words
 SEGMENT = 1 << 17
+SORTED_TEXTS = 16_000  # texts whose suffixes are sorted at a time
 NO_ID = np.iinfo(np.int64).max
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -149,7 +150,10 @@ class Contexts:
         new = (self.key[x] != self.key[y]) | (hashed[x] != hashed[y])
         same = np.flatnonzero(~new)
         # Equal hashes count only where the texts are equal too.
-        new[same] = (words[x[same]] != words[y[same]]).any(axis=1) | (self.place[x[same]] != self.place[y[same]]) | (self.length[x[same]] != self.length[y[same]])
+        x, y = x[same], y[same]
+        new[same] = (self.place[x] != self.place[y]) | (self.length[x] != self.length[y])
+        for i in range(words.shape[1]):
+            new[same] |= words[x, i] != words[y, i]
         new = np.r_[True, new]
         of = np.empty(len(order), np.int64)
         of[order] = np.cumsum(new) - 1
@@ -247,9 +251,10 @@ def repeated_windows(all_: Contexts) -> np.ndarray:
     bits = np.zeros(len(all_.key), np.uint32)
     if not len(bits):
         return bits
-    order, of, heads = all_.classes()
-    distinct = all_.take(order[heads])
-    least = np.minimum.reduceat(all_.doc[order], heads)
+    order_of_texts, of, heads = all_.classes()
+    ends = np.r_[heads[1:], len(order_of_texts)]
+    distinct = all_.take(order_of_texts[heads])
+    least = np.minimum.reduceat(all_.doc[order_of_texts], heads)
     windows = distinct.length.astype(np.int64) - WINDOW + 1
     every = ((np.uint64(1) << windows.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)
     # An anchor with one text: the whole text is repeated or none of it. Classes lie in order of the anchor.
@@ -258,11 +263,10 @@ def repeated_windows(all_: Contexts) -> np.ndarray:
     rest = np.flatnonzero(~alone)
     if not len(rest):
         return bits
-    smallest = np.full((len(heads), SPREAD), NO_ID)
     slices, at = [], 0
     borders = np.flatnonzero(np.r_[distinct.key[rest][1:] != distinct.key[rest][:-1], True]) + 1
-    for border in borders:  # whole groups of about 40,000 texts at a time bound the memory
-        if border - at >= 40_000 or border == len(rest):
+    for border in borders:  # whole groups of anchors, some texts at a time, bound the memory
+        if border - at >= SORTED_TEXTS or border == len(rest):
             slices.append(rest[at:border])
             at = border
     for part in slices:
@@ -283,10 +287,14 @@ def repeated_windows(all_: Contexts) -> np.ndarray:
         near = near[equal]
         new[near] = ~text.equal_bytes(row[near], start[near], row[near - 1], start[near - 1])
         runs = np.flatnonzero(new)
-        smallest[part[row], start] = np.minimum.reduceat(least[part[row]], runs)[np.cumsum(new) - 1]
-    open_ = np.flatnonzero(~alone[of])
-    found = smallest[of[open_]] < all_.doc[open_, None]
-    bits[open_] = (found * (np.uint32(1) << np.arange(SPREAD, dtype=np.uint32))).sum(axis=1, dtype=np.uint32)
+        smallest = np.full((len(part), SPREAD), NO_ID)
+        smallest[row, start] = np.minimum.reduceat(least[part[row]], runs)[np.cumsum(new) - 1]
+        # Texts of one class stand together in ``order``, and so do those of this slice.
+        held = order_of_texts[heads[part[0]] : ends[part[-1]]]
+        held = held[~alone[of[held]]]
+        at = np.searchsorted(part, of[held])
+        for j in range(SPREAD):
+            bits[held] |= (smallest[at, j] < all_.doc[held]).astype(np.uint32) << np.uint32(j)
     return bits
 
 
