@@ -22,27 +22,38 @@ INT32_MAX = 2**31 - 1
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def json_object(value: Column) -> Column:
-    """VARIANT of a UTF-8 JSON object payload, NULL for anything else."""
+def _parsed(value: Column) -> Column:
+    """VARIANT of ``[payload, hash of the payload]`` for text shaped like an object, else NULL.
+
+    The parser stops after the first complete value. Only when the payload is one value and
+    nothing else does its own hash stand second in the array.
+    """
     text = value.cast("string")
-    shaped = (
-        value.isNotNull()
-        & F.is_valid_utf8(text)
-        & text.rlike(r"^\s*\{")
-        & text.rlike(r"\}\s*$")
-    )
-    return F.when(shaped, F.try_parse_json(text))
+    shaped = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    return F.when(shaped, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))))
 
 
 def with_parsed_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_v``, the payload parsed once per row.
+    """Add ``_v``, the VARIANT of a UTF-8 JSON object payload, NULL for anything else.
+
+    The parse runs once per row, inside a one-element ``inline`` generator. Filters on columns
+    derived from it cannot move below a generator's output, so Catalyst never inlines (and so
+    repeats) the JSON parse inside a pushed-down predicate.
+    """
+    parsed = df.select("*", F.inline(F.array(F.struct(_parsed(F.col(value_col)).alias("_p")))))
+    alone = F.try_variant_get(F.col("_p"), "$[1]", "bigint") == F.xxhash64(F.col(value_col).cast("string"))
+    return parsed.withColumn("_v", F.when(alone, F.try_variant_get(F.col("_p"), "$[0]", "variant"))).drop("_p")
+
 
-    The parse runs inside a one-element ``inline`` generator. Filters on columns
-    derived from ``_v`` cannot move below a generator's output, so Catalyst never
-    inlines (and so repeats) the JSON parse inside a pushed-down predicate.
+def _number_text(value: Column, name: str, number: Column) -> Column:
+    """The text of a numeric field as the payload spells it, which the JSON functions normalise.
+
+    Quotes inside JSON strings are escaped, so the quoted name matches keys only.
     """
-    parsed = F.struct(json_object(F.col(value_col)).alias("_v"))
-    return df.select("*", F.inline(F.array(parsed)))
+    text = value.cast("string")
+    spelled = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda n: n.try_cast("double") == F.try_variant_get(number, "$", "double"))
+    return F.coalesce(F.get(same, F.lit(0)), F.get_json_object(text, f"$.{name}"))
 
 
 def _field(v: Column, name: str) -> Column:
@@ -67,10 +78,9 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = parsed.withColumn("_bed", _field(F.col("_v"), "bed_number")).withColumn(
         "_time", _field(F.col("_v"), "timestamp")).withColumn("_rate", _field(F.col("_v"), "heart_rate"))
     bed_kind, time_kind, rate_kind = _kind(F.col("_bed")), _kind(F.col("_time")), _kind(F.col("_rate"))
-    # A string bed is kept exactly; a numeric bed keeps its number text (612.0 stays
-    # "612.0"), which VARIANT would normalise, so it is read from the JSON text.
+    # A string bed is kept exactly; a numeric bed keeps its number text (612.50 stays "612.50").
     bed_text = F.when(bed_kind == "STRING", F.try_variant_get(F.col("_bed"), "$", "string")).otherwise(
-        F.get_json_object(F.col(value_col).cast("string"), "$.bed_number"))
+        _number_text(F.col(value_col), "bed_number", F.col("_bed")))
     time_text = F.try_variant_get(F.col("_time"), "$", "string")
     rate_num = F.try_variant_get(F.col("_rate"), "$", "bigint")
     instant = parse_iso_instant(time_text)

@@ -20,9 +20,6 @@ REALTIME = dt.timedelta(seconds=60)
 CRITICAL_ABOVE = 120
 ELEVATED_ABOVE = 100
 
-# Size above which the zone table is joined by key instead of broadcast.
-ZONES_BROADCAST_MAX_ROWS = 10_000
-
 
 def range_length(label: str | None) -> dt.timedelta:
     """Length of a range label; an absent or unknown label means one hour."""
@@ -36,7 +33,7 @@ def alert_level(mean: Column, critical_above: float = CRITICAL_ABOVE, elevated_a
 def zoned_beds(zones: DataFrame) -> DataFrame:
     """Every bed number of every zone, as decimal text."""
     nums = F.transform(F.sequence(F.col("lo"), F.col("hi")), lambda n: n.cast("string"))
-    return zones.select(F.explode(nums).alias("bed_number"))
+    return zones.where("lo <= hi").select(F.explode(nums).alias("bed_number"))
 
 
 def known_beds(points: DataFrame, zones: DataFrame | None = None) -> DataFrame:
@@ -47,26 +44,15 @@ def known_beds(points: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     return beds.distinct()
 
 
-def _row_count_at_most(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def assign_zone(beds: DataFrame, zones: DataFrame, bed_col: str = "bed_number") -> DataFrame:
     """Add ``bed_int`` (the bed's leading integer) and ``zone`` (NULL outside every zone).
 
-    A zone table of checked small size is broadcast and matched by range; a larger one
-    is expanded to one row per bed number and joined by key.
+    Zones are joined by bed number, one row per number; a zone that ends before it starts has none.
     """
-    z = zones.select("zone", "lo", "hi")
+    numbers = F.explode(F.sequence(F.col("lo").cast("bigint"), F.col("hi").cast("bigint")))
+    by_number = zones.where("lo <= hi").select("zone", numbers.alias("bed_int"))
     with_int = beds.withColumn("bed_int", leading_int(F.col(bed_col)))
-    if _row_count_at_most(z, ZONES_BROADCAST_MAX_ROWS):
-        zb = F.broadcast(z.alias("_z"))
-        joined = with_int.alias("_b").join(
-            zb, (F.col("_b.bed_int") >= F.col("_z.lo")) & (F.col("_b.bed_int") <= F.col("_z.hi")), "left"
-        )
-        return joined.select(*[F.col(f"_b.`{c}`") for c in with_int.columns], F.col("_z.zone").alias("zone"))
-    expanded = z.select("zone", F.explode(F.sequence(F.col("lo").cast("bigint"), F.col("hi").cast("bigint"))).alias("bed_int"))
-    return with_int.join(expanded, on="bed_int", how="left").select(*with_int.columns, "zone")
+    return with_int.join(by_number, on="bed_int", how="left").select(*with_int.columns, "zone")
 
 
 def window_sums(points: DataFrame, as_of: dt.datetime, history: dt.timedelta,

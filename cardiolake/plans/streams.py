@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.operators.availability import liveness
+from cardiolake.operators.availability import failover_events, liveness, primary_outages
 from cardiolake.session import fresh_dir
-from cardiolake.streaming import ingest, keyed
+from cardiolake.streaming import failover, ingest, keyed
 from cardiolake.streaming.sources import file_source
 from cardiolake.tables import read_table
 
@@ -83,7 +83,7 @@ def live_alerts_stream(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     out = out_dir or fresh_dir(spark, "live_alerts")
     zones = read_table(spark, data_dir, "zones")
     keyed.run_all(keyed.live_points_stream(spark, file_source(data_dir, "stored_points"), out, DAY, trigger,
-                                           until=as_of, zones=zones, as_of=as_of))
+                                           zones=zones, as_of=as_of))
     return keyed.read_latest_board(spark, out)
 
 
@@ -96,33 +96,25 @@ def liveness_stream(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return liveness(roster, seen.select("group_id", "consumer_id", "arrival"), end)
 
 
-def _failover(spark: SparkSession, data_dir: str, out_dir: str | None):
-    from cardiolake.streaming import failover
-
+def _failover(spark: SparkSession, data_dir: str, out_dir: str | None, second_standby: bool = False) -> str:
     out = out_dir or fresh_dir(spark, "failover_watch")
     roster = read_table(spark, data_dir, "roster")
-    failover.run_failover_watch(spark, file_source(data_dir, "heartbeat_messages"), file_source(data_dir, "roster"),
-                                file_source(data_dir, "role_changes"), roster, out)
-    return failover, out
+    failover.run_failover_watch(spark, file_source(data_dir, "heartbeat_messages"), file_source(data_dir, "role_changes"), roster, out, second_standby)
+    return out
 
 
 def takeover_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First-standby takeover events emitted from the heartbeat stream as silences pass their limits."""
-    failover, out = _failover(spark, data_dir, out_dir)
-    return failover.read_primary_outages(spark, out).select("group_id", "kind", "last_beat", "due_at")
+    timeouts = failover.read_primary_timeouts(spark, _failover(spark, data_dir, out_dir))
+    return timeouts.select("group_id", "kind", "last_beat", "due_at")
 
 
 def outages_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Primary outage intervals maintained from the heartbeat stream; open ones have no end."""
-    failover, out = _failover(spark, data_dir, out_dir)
-    o = failover.read_primary_outages(spark, out)
-    secs = (F.unix_micros("recovered_at") - F.unix_micros("due_at")) / F.lit(1_000_000.0)
-    return o.select("group_id", "kind", "due_at", "recovered_at", secs.alias("outage_s"))
+    return primary_outages(failover.read_primary_timeouts(spark, _failover(spark, data_dir, out_dir)))
 
 
 def failover_events_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every takeover, blocked takeover and recovery event of the failover watch stream."""
-    from cardiolake.operators.availability import failover_events
-
-    failover, out = _failover(spark, data_dir, out_dir)
-    return failover_events(failover.read_primary_outages(spark, out), failover.read_second_standby(spark, out))
+    out = _failover(spark, data_dir, out_dir, second_standby=True)
+    return failover_events(failover.read_primary_timeouts(spark, out), failover.read_second_standby(spark, out))

@@ -19,7 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Keyed streaming state (distinct messages, per-group watches) lives in RocksDB on
+    # Keyed streaming state, where a query keeps any, lives in RocksDB on
     # local disk, with checkpoints in the shared folder, instead of on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoint files of materialized intermediates are removed once no longer referenced.
@@ -84,7 +84,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run Python on executors (grouped state functions, HTTP delivery) need
+    Jobs that run Python on executors (such as HTTP delivery) need
     the package there. When it was not installed on the cluster or passed with
     ``--py-files``, a zip of it is written once per session to the shared work folder
     and added with ``addPyFile``.

@@ -1,311 +1,100 @@
-"""Failover watch as a stateful stream, keyed by consumer group.
+"""Failover watch over the heartbeat topic.
 
-The heartbeat topic, the roster (standby start times) and the lock history are merged
-into one event-time stream of ``(group_id, t, kind, rank, offset, held)`` rows. A
-pandas state machine per group (``applyInPandasWithState``) applies the same rules as
-the batch operators in ``operators.availability``:
+Every micro-batch stores its decoded heartbeats, the lock changes that were read with them and
+the topic's latest broker time. The stored beats are then judged by the same rules as in the
+batch jobs (``operators.availability``), so a silence is found as soon as the topic's time
+passes its limit, whichever messages moved that time on. Nothing is dropped for being late.
 
-- first standby: a start-up timeout when no primary beat arrives within 10 s of its
-  start, and a silence timeout when the primary is silent for more than 15 s;
-  each closes with a recovery when the primary beats again;
-- second standby: silence episodes of primary and first standby, decided at the
-  earliest instant with the lock free then and 8 s later, or blocked.
-
-Silence is detected by event-time timeouts on the heartbeat watermark, so an event is
-emitted as soon as the stream's time passes the deadline, without waiting for a later
-beat of the same group. Emitted rows are appended idempotently per batch; a timeout
-that is still open is emitted as an open record and closed by a later record, and
-``read_failover_events`` resolves them. State per group is a handful of numbers plus
-the lock changes not yet behind the current episode.
+What changed since the batch before is appended: an event with ``change`` 1, or -1 for one that a
+late heartbeat or lock change has disproved. A batch that runs again replaces its own rows.
 """
 
 from __future__ import annotations
 
-import bisect
-import json
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cardiolake.operators.availability import (
-    PRIMARY_SILENCE_LIMIT_S,
-    PRIMARY_STARTUP_GRACE_S,
-    SECOND_LOCK_RECHECK_S,
-    SECOND_SILENCE_LIMIT_S,
-    SECOND_STARTUP_GRACE_S,
-)
-from cardiolake.operators.decode import decode_heartbeat_payloads
-from cardiolake.schemas import ROLE_CHANGES, ROSTER
-from cardiolake.session import ship_package
+from cardiolake.operators import availability as av
+from cardiolake.operators.decode import decode_heartbeats
+from cardiolake.schemas import ROLE_CHANGES
+from cardiolake.session import path_exists, work_root
 from cardiolake.streaming.batches import run_to_end, write_batch
 from cardiolake.streaming.sources import heartbeat_stream, stream_of
 
-US = 1_000_000
-START, LOCK, BEAT = 0, 1, 2
-
-EVENT_SCHEMA = (
-    "group_id string, record string, kind string, last_beat timestamp, due_at timestamp, recovered_at timestamp, "
-    "silent_from timestamp, decided_at timestamp"
-)
-STATE_SCHEMA = (
-    "s1 long, startup int, last0 long, silence_open boolean, s2 long, l0 long, l1 long, sf long, ep_open boolean, "
-    "decided boolean, provisional boolean, locks string, pending string"
-)
-
-# Start-up states of the first standby's watch.
-NO_START, PENDING, RESOLVED, OPEN = 0, 1, 2, 3
-
-
-class GroupWatch:
-    """Failover rules for one group, fed rows in time order and watermark advances."""
-
-    def __init__(self, group: str, state: tuple | None):
-        self.group = group
-        if state is None:
-            state = (None, NO_START, None, False, None, None, None, None, False, False, False, "[]", "[]")
-        (self.s1, self.startup, self.last0, self.silence_open, self.s2, self.l0, self.l1, self.sf, self.ep_open,
-         self.decided, self.provisional, locks, pending) = state
-        self.locks: list[list] = json.loads(locks)
-        # Closed episodes [silent_from, end, provisional_emitted] waiting for the lock
-        # changes up to end + recheck to be read.
-        self.pending: list[list] = json.loads(pending)
-        self.out: list[tuple] = []
-        self.grace1 = int(PRIMARY_STARTUP_GRACE_S * US)
-        self.limit1 = int(PRIMARY_SILENCE_LIMIT_S * US)
-        self.grace2 = int(SECOND_STARTUP_GRACE_S * US)
-        self.limit2 = int(SECOND_SILENCE_LIMIT_S * US)
-        self.recheck = int(SECOND_LOCK_RECHECK_S * US)
-
-    def state(self) -> tuple:
-        return (self.s1, self.startup, self.last0, self.silence_open, self.s2, self.l0, self.l1, self.sf, self.ep_open,
-                self.decided, self.provisional, json.dumps(self.locks), json.dumps(self.pending))
-
-    # -- output
-    def _primary(self, kind, last_beat, due, recovered=None):
-        self.out.append((self.group, "primary", kind, last_beat, due, recovered, None, None))
-
-    def _second(self, kind, sf, decided=None):
-        self.out.append((self.group, "second", kind, None, None, None, sf, decided))
-
-    # -- lock history
-    def _held_at(self, t: int) -> bool:
-        times = [row[0] for row in self.locks]
-        i = bisect.bisect_right(times, t) - 1
-        return bool(self.locks[i][1]) if i >= 0 else False
-
-    def _add_lock(self, t: int, held: bool) -> None:
-        times = [row[0] for row in self.locks]
-        i = bisect.bisect_left(times, t)
-        if i < len(self.locks) and self.locks[i][0] == t:
-            self.locks[i][1] = bool(self.locks[i][1]) or held
-        else:
-            self.locks.insert(i, [t, held])
-
-    def _decide(self, sf: int, end: int) -> int | None:
-        cands = {sf}
-        for t, _ in self.locks:
-            for c in (t, t - self.recheck):
-                if sf <= c < end:
-                    cands.add(c)
-        for c in sorted(cands):
-            if not self._held_at(c) and not self._held_at(c + self.recheck):
-                return c
-        return None
-
-    def _prune_locks(self) -> None:
-        if self.sf is None:
-            return
-        oldest = min([self.sf] + [p[0] for p in self.pending])
-        times = [row[0] for row in self.locks]
-        i = bisect.bisect_right(times, oldest) - 1
-        if i > 0:
-            self.locks = self.locks[i:]
-
-    # -- second standby episodes
-    def _open_interval(self) -> None:
-        lims = [self.s2 + self.grace2]
-        lims += [x + self.limit2 for x in (self.l0, self.l1) if x is not None]
-        self.sf, self.ep_open, self.decided, self.provisional = max(lims), True, False, False
-        self._prune_locks()
-
-    def _close_interval(self, end: int) -> None:
-        if self.ep_open and self.sf < end and not self.decided:
-            self.pending.append([self.sf, end])
-        self.ep_open = False
-
-    def settle(self, upto: int | None) -> None:
-        """Decide closed episodes whose lock changes are all read (``end + recheck <= upto``;
-        ``None`` settles all)."""
-        keep = []
-        for sf, end in self.pending:
-            if upto is None or end + self.recheck <= upto:
-                c = self._decide(sf, end)
-                if c is None:
-                    self._second("blocked", sf)
-                else:
-                    self._second("takeover", sf, c)
-            else:
-                keep.append([sf, end])
-        self.pending = keep
-
-    # -- rows
-    def start(self, t: int, rank: int) -> None:
-        if rank == 1:
-            self.s1, self.startup, self.last0, self.silence_open = t, PENDING, None, False
-        elif rank == 2:
-            self.s2, self.l0, self.l1 = t, None, None
-            self._open_interval()
-
-    def lock(self, t: int, held: bool) -> None:
-        self._add_lock(t, held)
-
-    def beat(self, t: int, rank: int) -> None:
-        if rank == 0 and self.s1 is not None and t >= self.s1:
-            if self.startup == PENDING:
-                if t > self.s1 + self.grace1:
-                    self._primary("startup", None, self.s1 + self.grace1, t)
-                self.startup = RESOLVED
-            elif self.startup == OPEN:
-                self._primary("startup", None, self.s1 + self.grace1, t)
-                self.startup = RESOLVED
-            if self.last0 is not None and t - self.last0 > self.limit1:
-                self._primary("silence", self.last0, self.last0 + self.limit1, t)
-            self.last0, self.silence_open = t, False
-        if rank in (0, 1) and self.s2 is not None and t >= self.s2:
-            self._close_interval(t)
-            if rank == 0:
-                self.l0 = t
-            else:
-                self.l1 = t
-            self._open_interval()
-
-    # -- time
-    def advance(self, wm: int) -> int | None:
-        """Emit what is due once event time has passed ``wm``; return the next deadline.
-
-        Called after all rows of a batch, when every lock change of the batch is read.
-        """
-        self.settle(None)
-        deadlines = []
-        if self.startup == PENDING:
-            due = self.s1 + self.grace1
-            if due < wm:
-                self._primary("startup", None, due, None)
-                self.startup = OPEN
-            else:
-                deadlines.append(due)
-        if self.last0 is not None and not self.silence_open:
-            due = self.last0 + self.limit1
-            if due < wm:
-                self._primary("silence", self.last0, due, None)
-                self.silence_open = True
-            else:
-                deadlines.append(due)
-        if self.ep_open and not self.decided:
-            if self.sf < wm:
-                c = self._decide(self.sf, wm)
-                if c is not None:
-                    self._second("takeover", self.sf, c)
-                    self.decided = True
-                else:
-                    if not self.provisional:
-                        self._second("blocked", self.sf)
-                        self.provisional = True
-                    later = [c for t, _ in self.locks for c in (t, t - self.recheck) if c >= wm]
-                    if later:
-                        deadlines.append(min(later))
-            else:
-                deadlines.append(self.sf)
-        return min(deadlines) if deadlines else None
-
-
-def _ts(us):
-    return None if us is None else pd.Timestamp(int(us), unit="us")
-
-
-def _watch(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    group = key[0]
-    watch = GroupWatch(group, state.get if state.exists else None)
-    if not state.hasTimedOut:
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        rows = rows.sort_values(["t_us", "kind", "offset"], kind="mergesort")
-        for t, kind, rank, held in zip(rows["t_us"], rows["kind"], rows["rank"], rows["held"]):
-            t, kind = int(t), int(kind)
-            if watch.pending:
-                watch.settle(t)
-            if kind == START:
-                watch.start(t, int(rank))
-            elif kind == LOCK:
-                watch.lock(t, bool(held))
-            else:
-                watch.beat(t, int(rank))
-    wm_ms = state.getCurrentWatermarkMs()
-    nxt = watch.advance(int(wm_ms) * 1000 if wm_ms and wm_ms > 0 else -(2**62))
-    state.update(watch.state())
-    if nxt is not None:
-        state.setTimeoutTimestamp(max(nxt // 1000, int(wm_ms) if wm_ms and wm_ms > 0 else 0))
-    if watch.out:
-        out = pd.DataFrame(watch.out, columns=["group_id", "record", "kind", "last_beat", "due_at", "recovered_at",
-                                               "silent_from", "decided_at"])
-        for c in ("last_beat", "due_at", "recovered_at", "silent_from", "decided_at"):
-            out[c] = pd.to_datetime(out[c].astype("Int64").astype("float"), unit="us")
-        yield out
-
-
-def watch_events(spark: SparkSession, heartbeats: dict, roster_src: dict, locks_src: dict, roster: DataFrame) -> DataFrame:
-    """The merged event-time stream turned into failover event records."""
-    ship_package(spark)
-    beats = decode_heartbeat_payloads(heartbeat_stream(spark, heartbeats)).where(F.col("consumer_id").isNotNull())
-    ranks = roster.where(F.col("rank").isin(0, 1)).select("group_id", "consumer_id", "rank").distinct()
-    beat_rows = beats.join(ranks, on=["group_id", "consumer_id"]).select(
-        "group_id", F.col("broker_ts").alias("t"), F.lit(BEAT).alias("kind"), "rank", "offset",
-        F.lit(None).cast("boolean").alias("held"))
-    beat_rows = beat_rows.withWatermark("t", "0 seconds")
-    starts = stream_of(spark, ROSTER, roster_src).where(F.col("rank").isin(1, 2)).select(
-        "group_id", F.col("started_at").alias("t"), F.lit(START).alias("kind"), "rank", F.lit(-1).cast("long").alias("offset"),
-        F.lit(None).cast("boolean").alias("held"))
-    locks = stream_of(spark, ROLE_CHANGES, locks_src).select(
-        "group_id", F.col("ts").alias("t"), F.lit(LOCK).alias("kind"), F.lit(-1).alias("rank"),
-        F.lit(-1).cast("long").alias("offset"), F.col("holder").isNotNull().alias("held"))
-    merged = beat_rows.unionByName(starts).unionByName(locks).withColumn("t_us", F.unix_micros("t"))
-    return merged.groupBy("group_id").applyInPandasWithState(
-        _watch, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_failover_watch(spark: SparkSession, heartbeats: dict, roster_src: dict, locks_src: dict, roster: DataFrame,
-                         out: str, trigger: dict | None = None):
-    events = watch_events(spark, heartbeats, roster_src, locks_src, roster)
-    w = events.writeStream.outputMode("append").option("checkpointLocation", os.path.join(out, "_checkpoint"))
-    w = w.foreachBatch(lambda df, bid: write_batch(df, os.path.join(out, "event_log"), bid))
+BEATS = "offset long, group_id string, consumer_id string, arrival timestamp"
+LOCKS = "group_id string, ts timestamp, holder string"
+TIMEOUTS = "group_id string, kind string, last_beat timestamp, due_at timestamp, recovered_at timestamp"
+SECOND = "group_id string, silent_from timestamp, decided_at timestamp, taken_at timestamp, outcome string"
+
+
+def _stored(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, batch_id long").parquet(os.path.join(out, name))
+
+
+def _append_changes(current: DataFrame, out: str, name: str, schema: str, batch_id: int) -> None:
+    """Append how ``current`` differs from what earlier batches have published."""
+    changes = current.withColumn("change", F.lit(1))
+    if path_exists(current.sparkSession, os.path.join(out, name)):
+        before = _stored(current.sparkSession, out, name, f"{schema}, change int").where(F.col("batch_id") < batch_id)
+        changes = changes.unionByName(before.drop("batch_id").withColumn("change", -F.col("change")))
+    net = changes.groupBy(*current.columns).agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
+    write_batch(net, os.path.join(out, name), batch_id)
+
+
+def _published(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    log = _stored(spark, out, name, f"{schema}, change int").drop("batch_id")
+    columns = [c for c in log.columns if c != "change"]
+    return log.groupBy(*columns).agg(F.sum("change").alias("_n")).where("_n > 0").drop("_n")
+
+
+def watch_batch(batch: DataFrame, batch_id: int, roster: DataFrame, out: str, second_standby: bool = True) -> None:
+    """Store one micro-batch of heartbeats and lock changes and publish what follows from it."""
+    spark = batch.sparkSession
+    batch = batch.persist()
+    messages = batch.where("is_beat").select("offset", "group_id", "value", F.col("at").alias("broker_ts"))
+    beats = decode_heartbeats(messages, roster).select("offset", "group_id", "consumer_id", "arrival")
+    write_batch(beats, os.path.join(out, "beats"), batch_id)
+    write_batch(batch.where("not is_beat").select("group_id", F.col("at").alias("ts"), "holder"), os.path.join(out, "locks"), batch_id)
+    # Bad messages and those of any consumer move the time on too.
+    write_batch(messages.agg(F.max("broker_ts").alias("stream_end")), os.path.join(out, "clock"), batch_id)
+    batch.unpersist()
+
+    now = _stored(spark, out, "clock", "stream_end timestamp").agg(F.max("stream_end")).first()[0]
+    if now is None:
+        return
+    beats = _stored(spark, out, "beats", BEATS).drop("batch_id")
+    _append_changes(av.primary_timeouts(roster, beats, now), out, "timeouts", TIMEOUTS, batch_id)
+    if second_standby:
+        locks = _stored(spark, out, "locks", LOCKS).drop("batch_id")
+        _append_changes(av.second_standby_takeovers(roster, beats, locks, now), out, "second_standby", SECOND, batch_id)
+
+
+def start_failover_watch(spark: SparkSession, heartbeats: dict, locks: dict, roster: DataFrame, out: str,
+                         second_standby: bool = True, trigger: dict | None = None):
+    """Start the watch; without ``second_standby`` only timeouts of the primary are judged."""
+    work_root(spark)
+    beats = heartbeat_stream(spark, heartbeats).select(
+        F.lit(True).alias("is_beat"), "group_id", "offset", "value", F.col("broker_ts").alias("at"), F.lit(None).cast("string").alias("holder"))
+    changes = stream_of(spark, ROLE_CHANGES, locks).select(
+        F.lit(False).alias("is_beat"), "group_id", F.lit(None).cast("long").alias("offset"), F.lit(None).cast("binary").alias("value"),
+        F.col("ts").alias("at"), "holder")
+    w = beats.unionByName(changes).writeStream.option("checkpointLocation", os.path.join(out, "_checkpoint"))
+    w = w.foreachBatch(lambda df, bid: watch_batch(df, bid, roster, out, second_standby))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_failover_watch(spark: SparkSession, heartbeats: dict, roster_src: dict, locks_src: dict, roster: DataFrame,
-                       out: str) -> None:
-    run_to_end(start_failover_watch(spark, heartbeats, roster_src, locks_src, roster, out))
+def run_failover_watch(spark: SparkSession, heartbeats: dict, locks: dict, roster: DataFrame, out: str,
+                       second_standby: bool = True) -> None:
+    run_to_end(start_failover_watch(spark, heartbeats, locks, roster, out, second_standby))
 
 
-def read_event_log(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA + ", batch_id long").parquet(os.path.join(out, "event_log"))
-
-
-def read_primary_outages(spark: SparkSession, out: str) -> DataFrame:
-    """Resolved first-standby timeouts: one row per group and due time, closed when recovered."""
-    log = read_event_log(spark, out).where(F.col("record") == "primary")
-    return log.groupBy("group_id", "due_at").agg(
-        F.first("kind").alias("kind"), F.max("last_beat").alias("last_beat"), F.max("recovered_at").alias("recovered_at"))
+def read_primary_timeouts(spark: SparkSession, out: str) -> DataFrame:
+    """Timeouts of the primary as they stand now, with their recoveries."""
+    return _published(spark, out, "timeouts", TIMEOUTS)
 
 
 def read_second_standby(spark: SparkSession, out: str) -> DataFrame:
-    """Resolved second-standby episodes: a takeover record wins over a blocked one."""
-    log = read_event_log(spark, out).where(F.col("record") == "second")
-    agg = log.groupBy("group_id", "silent_from").agg(F.min("decided_at").alias("decided_at"))
-    return agg.select("group_id", "silent_from", "decided_at",
-                      F.timestamp_micros(F.unix_micros("decided_at") + F.lit(int(SECOND_LOCK_RECHECK_S * US))).alias("taken_at"),
-                      F.when(F.col("decided_at").isNotNull(), "takeover").otherwise("blocked").alias("outcome"))
-
-
+    """Takeovers and blocked takeovers of the second standby as they stand now."""
+    return _published(spark, out, "second_standby", SECOND)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cardiolake.operators.decode import decode_readings
 from cardiolake.operators.ingest import audit_lines, line_protocol
 from cardiolake.sinks.audit import run_stamp
+from cardiolake.session import path_exists
 from cardiolake.sinks.tables import with_reading_date
 from cardiolake.streaming.batches import run_to_end, write_batch
 from cardiolake.streaming.sources import reading_stream
@@ -91,10 +92,21 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, targets: list[dict]
     decoded.unpersist()
 
 
+def _run_id(spark: SparkSession, out: str) -> str:
+    """The run stamp of an output folder, fixed when ingest first starts there.
+
+    A restart keeps it, so a batch that runs again replaces its own audit lines.
+    """
+    path = os.path.join(out, "run_id")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        spark.createDataFrame([(run_stamp(dt.datetime.now(dt.timezone.utc)),)], "value string").write.mode("append").text(path)
+    return spark.read.text(path).agg(F.min("value")).first()[0]
+
+
 def start_ingest(spark: SparkSession, source: dict, out: str, checkpoint: str, targets: list[dict] | None = None,
                  store: str = "baseline", rate: int = 0, trigger: dict | None = None):
     """Start the ingest query; ``trigger`` defaults to processing everything available."""
-    run_id = run_stamp(dt.datetime.now(dt.timezone.utc))
+    run_id = _run_id(spark, out)
     stream = reading_stream(spark, source)
     writer = stream.writeStream.queryName(f"ingest_{os.path.basename(out)}").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda df, bid: process_batch(df, bid, out, targets or [], store, rate, run_id))

@@ -1,10 +1,9 @@
-"""Keyed stateful streams: redelivery removal, point upserts, last-seen heartbeats and
+"""Keyed streams: redelivery removal, point upserts, last-seen heartbeats and
 the live alert board.
 
-Each uses Spark's state store for the per-key aggregate (update output mode) and a
-``foreachBatch`` sink that writes the changed keys idempotently per batch id. Readers
+Each ``foreachBatch`` sink writes what its batch holds idempotently per batch id. Readers
 resolve the latest version of each key, so the result never depends on how the input
-was cut into micro-batches.
+was cut into micro-batches, and nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -35,23 +34,25 @@ def _start(stream: DataFrame, out: str, sink, mode: str = "update", trigger: dic
 # Redelivered messages -----------------------------------------------------------------
 
 def first_copies_stream(spark: SparkSession, source: dict, out: str, trigger: dict | None = None):
-    """Keep, per distinct ``(key, value)``, the copy with the smallest offset.
+    """Store, per micro-batch and distinct ``(key, value)``, the copy with the smallest offset.
 
-    The state holds the smallest offset seen per message; a copy that arrives in a
-    later batch with a larger offset changes nothing, one with a smaller offset (out of
-    order) replaces the earlier choice.
+    ``read_first_copies`` picks the smallest over all batches, so no message is kept in the
+    stream's state and the order of batches does not matter.
     """
-    msgs = reading_stream(spark, source)
-    first = msgs.groupBy("key", "value").agg(F.min(F.struct("offset", "broker_ts")).alias("_first"))
-    rows = first.select(F.col("_first.offset").alias("offset"), "key", "value", F.col("_first.broker_ts").alias("broker_ts"))
-    return _start(rows, out, lambda df, bid: write_batch(df, os.path.join(out, "first_copies"), bid), trigger=trigger)
+    def sink(batch: DataFrame, bid: int) -> None:
+        write_batch(_first_copies(batch), os.path.join(out, "first_copies"), bid)
+
+    return _start(reading_stream(spark, source), out, sink, mode="append", trigger=trigger)
+
+
+def _first_copies(messages: DataFrame) -> DataFrame:
+    first = messages.groupBy("key", "value").agg(F.min(F.struct("offset", "broker_ts")).alias("_f"))
+    return first.select(F.col("_f.offset").alias("offset"), "key", "value", F.col("_f.broker_ts").alias("broker_ts"))
 
 
 def read_first_copies(spark: SparkSession, out: str) -> DataFrame:
     schema = "offset long, key string, value binary, broker_ts timestamp, batch_id long"
-    df = spark.read.schema(schema).parquet(os.path.join(out, "first_copies"))
-    best = df.groupBy("key", "value").agg(F.min(F.struct("offset", "broker_ts")).alias("_f"))
-    return best.select(F.col("_f.offset").alias("offset"), "key", "value", F.col("_f.broker_ts").alias("broker_ts"))
+    return _first_copies(spark.read.schema(schema).parquet(os.path.join(out, "first_copies")))
 
 
 # Point upserts --------------------------------------------------------------------------
@@ -142,33 +143,33 @@ def read_last_seen(spark: SparkSession, out: str) -> tuple[DataFrame, dt.datetim
 # Live alert board -------------------------------------------------------------------------
 
 def live_points_stream(spark: SparkSession, source: dict, out: str, history: dt.timedelta,
-                       trigger: dict | None = None, until: dt.datetime | None = None,
-                       zones: DataFrame | None = None, as_of: dt.datetime | None = None):
-    """Resolved points per ``(bed_number, ts)`` kept for the trailing range, and, when
-    ``zones`` is given, a fresh alert board written after every micro-batch.
-
-    The watermark on reading time bounds the state to the trailing range plus one
-    hour; a later write of the same bed and instant replaces the earlier one. Points
-    stamped at or after ``until`` (clocks running ahead) are left out so they cannot
-    push the watermark past points that still count. Each board is judged at
-    ``as_of``, or at the time of the refresh when ``as_of`` is None.
+                       trigger: dict | None = None, zones: DataFrame | None = None, as_of: dt.datetime | None = None):
+    """Points stored by date and, when ``zones`` is given, a fresh alert board after every micro-batch.
+
+    A board reads only the dates of its trailing range and resolves repeated writes there, so
+    points count however late they arrive and a device clock running ahead harms nothing;
+    folders of older dates may be removed at any time. Beds seen once stay listed in a small
+    table of their own. Each board is judged at ``as_of``, or at the time of the refresh when
+    ``as_of`` is None.
     """
     pts = stream_of(spark, STORED_POINTS, source).where(F.col("bed_number").isNotNull())
-    if until is not None:
-        pts = pts.where(F.col("ts") < F.lit(until))
-    delay = f"{int((history + dt.timedelta(hours=1)).total_seconds())} seconds"
-    resolved = pts.withWatermark("ts", delay).groupBy("bed_number", "ts").agg(
-        F.max_by(F.struct("seq", "heart_rate"), F.col("seq")).alias("_w"))
-    rows = resolved.select("bed_number", "ts", F.col("_w.seq").alias("seq"), F.col("_w.heart_rate").alias("heart_rate"))
 
     def sink(df: DataFrame, bid: int) -> None:
         write_batch(df.withColumn("date", utc_date(F.col("ts"))), os.path.join(out, "live_points"), bid, partition_by=("date",))
+        beds, seen = known_beds(df), os.path.join(out, "live_beds")
+        if path_exists(df.sparkSession, seen):
+            beds = beds.join(_seen_beds(df.sparkSession, out).where(F.col("batch_id") < bid), "bed_number", "left_anti")
+        write_batch(beds, seen, bid)
         if zones is not None:
             when = as_of or dt.datetime.now(dt.timezone.utc)
             board = live_board(df.sparkSession, out, zones, None, when, history).withColumn("as_of", F.lit(when))
             write_batch(board, os.path.join(out, "board"), bid)
 
-    return _start(rows, out, sink, trigger=trigger)
+    return _start(pts.select("bed_number", "ts", "seq", "heart_rate"), out, sink, mode="append", trigger=trigger)
+
+
+def _seen_beds(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema("bed_number string, batch_id long").parquet(os.path.join(out, "live_beds"))
 
 
 def read_latest_board(spark: SparkSession, out: str) -> DataFrame:
@@ -193,7 +194,7 @@ def live_board(spark: SparkSession, out: str, zones: DataFrame, all_beds: DataFr
     window = pts.where((F.col("date") >= F.lit(start.date())) & (F.col("date") <= F.lit(as_of.date()))).where(
         in_range(F.col("ts"), start, as_of))
     latest = window.groupBy("bed_number", "ts").agg(F.max_by("heart_rate", "seq").alias("heart_rate"))
-    beds = known_beds(all_beds if all_beds is not None else pts, zones)
+    beds = known_beds(all_beds if all_beds is not None else _seen_beds(spark, out), zones)
     means = bed_means(latest, beds, as_of, history, double_count_realtime=True)
     return assign_zone(means, zones).select("bed_number", "zone", "n_readings", "has_data", "mean_heart_rate", "level")
 

@@ -25,10 +25,14 @@ GOOD = '{"bed_number": "612", "timestamp": "2026-03-04T10:15:30.123+00:00", "hea
     (GOOD, None),
     (None, "bad_payload"),
     ("", "bad_payload"),
-    ("{not_a_valid_json_payload}", "bad_payload"),
+    ("{heart rate of bed 612}", "bad_payload"),
     ("{'bed_number': '612', 'timestamp': '2026-03-04T10:15:30Z', 'heart_rate': 82}", "bad_payload"),
     ('{"bed_number": "612", "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 82', "bad_payload"),
     (GOOD + " trailing", "bad_payload"),
+    (GOOD + GOOD, "bad_payload"),
+    (GOOD + " x}", "bad_payload"),
+    (GOOD + ',{"a": 1}', "bad_payload"),
+    (GOOD + '],[{"a": 1}', "bad_payload"),
     (b"\xff\xfe" + GOOD.encode(), "bad_payload"),
     ("[1, 2]", "bad_payload"),
     ('{"timestamp": "2026-03-04T10:15:30Z", "heart_rate": 82}', "missing_key"),
@@ -120,3 +124,9 @@ def test_numeric_beds_keep_their_number_text(spark):
         '{"bed_number": 123456789012345678901234, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 1}',
     ])
     assert [rows[i]["bed_number"] for i in range(3)] == ["612.0", "513", "123456789012345678901234"]
+
+
+@pytest.mark.parametrize("number", ["612", "612.0", "612.50", "6.12e2", "-0", "12345678901234567890"])
+def test_numeric_beds_keep_their_text(spark, number):
+    value = f'{{"note": "\\"bed_number\\": 7", "bed_number" : {number}, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 82}}'
+    assert _decode(spark, [value])[0]["bed_number"] == number

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -9,9 +10,15 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cardiolake.operators import availability as av
+from cardiolake.operators.decode import decode_heartbeats
+from cardiolake.operators.runs import write_log_entries
 from cardiolake.plans import availability, ingest, monitoring, streams
+from cardiolake.sinks.audit import read_audit_lines
+from cardiolake.streaming import failover, keyed
 from cardiolake.streaming.batches import run_to_end
 from cardiolake.streaming.ingest import read_readings, start_ingest
+from cardiolake.streaming.sources import file_source
 from oracle import assert_same, duck, rows_of_spark
 
 
@@ -71,45 +78,64 @@ def test_restart_on_checkpoint_loses_and_repeats_nothing(spark, sf_small):
     assert rows_of_spark(stored.select("offset", "bed_number", "ts", "heart_rate")) == rows_of_spark(valid.drop("reject_reason"))
 
 
-def test_failover_watch_over_several_batches(spark, sf_mid):
-    from cardiolake.operators.availability import failover_events
-    from cardiolake.plans.availability import failover_events as batch_events
-    from cardiolake.streaming import failover
-    from cardiolake.streaming.sources import file_source
+def _land(frames, folder) -> None:
+    """One file, and so one micro-batch, per frame."""
+    for df in frames:
+        df.coalesce(1).write.mode("append").parquet(folder)
 
-    root = tempfile.mkdtemp(prefix="watch-")
-    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+
+def test_failover_watch_takes_messages_in_any_order(spark, sf_mid, tmp_path):
+    """Groups arrive one after another, lock changes newest first, and only bad messages move the time on at the end."""
+    beats, locks, out = (str(tmp_path / name) for name in ("beats", "locks", "out"))
     topic = spark.read.parquet(os.path.join(sf_mid, "heartbeat_messages.parquet"))
-    lo, hi = topic.agg(F.min("offset"), F.max("offset")).first()
-    step = (hi - lo) // 4 + 1
-    for i in range(4):
-        topic.where((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step)).coalesce(1).write.mode(
-            "append").parquet(landing)
     roster = spark.read.parquet(os.path.join(sf_mid, "roster.parquet"))
-    failover.run_failover_watch(spark, {"path": landing, "max_files_per_trigger": 1}, file_source(sf_mid, "roster"),
-                                file_source(sf_mid, "role_changes"), roster, out)
-    assert failover.read_event_log(spark, out).select("batch_id").distinct().count() >= 2
-    got = failover_events(failover.read_primary_outages(spark, out), failover.read_second_standby(spark, out))
-    assert rows_of_spark(got) == rows_of_spark(batch_events(spark, sf_mid))
-
-
-def test_live_board_with_points_out_of_order(spark, sf_mid):
-    from cardiolake.plans import monitoring as mon_plans
-    from cardiolake.streaming import keyed
-
-    root = tempfile.mkdtemp(prefix="live-")
-    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    changes = spark.read.parquet(os.path.join(sf_mid, "role_changes.parquet"))
+    part = F.pmod(F.hash("group_id"), F.lit(4))
+    # Made up for the test: a broken payload an hour after all others.
+    last = topic.agg(F.max("offset").alias("o"), F.max("broker_ts").alias("t"), F.min("group_id").alias("g")).select(
+        (F.col("o") + 1).alias("offset"), F.col("g").alias("group_id"), F.lit("{broken").cast("binary").alias("value"),
+        (F.col("t") + F.expr("INTERVAL 1 HOUR")).alias("broker_ts"))
+    _land([topic.where(part == i) for i in range(4)] + [last], beats)
+    middle = changes.agg(F.timestamp_micros(F.avg(F.unix_micros("ts")).cast("long"))).first()[0]
+    _land([changes.where(F.col("ts") >= F.lit(middle)), changes.where(F.col("ts") < F.lit(middle))], locks)
+    failover.run_failover_watch(spark, {"path": beats, "max_files_per_trigger": 1}, {"path": locks, "max_files_per_trigger": 1}, roster, out)
+
+    whole = topic.unionByName(last)
+    decoded, end = decode_heartbeats(whole, roster), av.stream_end(whole)
+    assert spark.read.parquet(os.path.join(out, "clock")).select("batch_id").distinct().count() >= 5
+    timeouts = av.primary_timeouts(roster, decoded, end)
+    assert rows_of_spark(failover.read_primary_timeouts(spark, out)) == rows_of_spark(timeouts)
+    second = av.second_standby_takeovers(roster, decoded, changes, end)
+    assert rows_of_spark(failover.read_second_standby(spark, out)) == rows_of_spark(second)
+
+
+def test_live_board_with_old_points_and_early_clocks(spark, sf_mid, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
     pts = spark.read.parquet(os.path.join(sf_mid, "stored_points.parquet"))
-    lo, hi = pts.agg(F.min("seq"), F.max("seq")).first()
-    step = (hi - lo) // 3 + 1
-    for i in reversed(range(3)):
-        pts.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step)).coalesce(1).write.mode("append").parquet(landing)
-    zones = spark.read.parquet(os.path.join(sf_mid, "zones.parquet"))
-    keyed.run_all(keyed.live_points_stream(spark, {"path": landing, "max_files_per_trigger": 1}, out, streams.DAY,
-                                           until=streams.AS_OF, zones=zones, as_of=streams.AS_OF))
-    boards = spark.read.parquet(os.path.join(out, "board"))
-    assert boards.select("batch_id").distinct().count() >= 3
-    assert rows_of_spark(keyed.read_latest_board(spark, out)) == rows_of_spark(mon_plans.critical_beds_dashboard(spark, sf_mid))
+    spark.read.parquet(os.path.join(sf_mid, "zones.parquet")).write.parquet(os.path.join(data, "zones.parquet"))
+
+    def point(seq: int, bed: str, days: int):  # made up for the test
+        return spark.createDataFrame([(seq, bed, streams.AS_OF + dt.timedelta(days=days), 80, streams.AS_OF)], pts.schema)
+
+    late = F.col("seq") % 2 == 0
+    _land([point(-1, "9001", 7), pts.where(late), pts.where(~late), point(-2, "9002", -30)], os.path.join(data, "stored_points.parquet"))
+    source = {"path": os.path.join(data, "stored_points.parquet"), "max_files_per_trigger": 1}
+    zones = spark.read.parquet(os.path.join(data, "zones.parquet"))
+    keyed.run_all(keyed.live_points_stream(spark, source, out, streams.DAY, zones=zones, as_of=streams.AS_OF))
+    board = rows_of_spark(keyed.read_latest_board(spark, out))
+    assert board == rows_of_spark(monitoring.critical_beds_dashboard(spark, data))
+
+
+def test_audit_lines_are_not_doubled_and_read_as_write_logs(spark, sf_small, tmp_path):
+    out = str(tmp_path / "ingest")
+    source = file_source(sf_small, "reading_messages")
+    run_to_end(start_ingest(spark, source, out, str(tmp_path / "first"), store="influxdb", rate=60))
+    before = write_log_entries(read_audit_lines(spark, os.path.join(out, "audit")))
+    n = before.where("db = 'influxdb' and rate = 60 and run_id is not null").count()
+    assert n == read_readings(spark, out).count() > 0
+    # A fresh checkpoint numbers its batches from 0 again, like a batch that runs again.
+    run_to_end(start_ingest(spark, source, out, str(tmp_path / "second"), store="influxdb", rate=60))
+    assert read_audit_lines(spark, os.path.join(out, "audit")).count() == n
 
 
 def test_consumer_lag_from_progress():
