@@ -143,8 +143,13 @@ def zone_board(board: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def heart_rate_response(stored_points: DataFrame, as_of: dt.datetime, range_label: str | None = DEFAULT_RANGE) -> DataFrame:
-    """Per bed: ``real_time`` and ``historical`` lists of ``{timestamp, value}`` in time order."""
+def heart_rate_response(stored_points: DataFrame, as_of: dt.datetime, range_label: str | None = DEFAULT_RANGE, bed: str | None = None) -> DataFrame:
+    """Per bed: ``real_time`` and ``historical`` lists of ``{timestamp, value}`` in time order.
+
+    With ``bed`` only that bed's points of the range are read; it has a row even without points.
+    """
+    if bed is not None:
+        stored_points = stored_points.where(F.col("bed_number") == bed)
     history = range_length(range_label)
     pts = resolved_points(stored_points, as_of - max(history, REALTIME), as_of)
     point = F.struct(F.col("ts").alias("timestamp"), F.col("heart_rate").alias("value"))
@@ -154,7 +159,7 @@ def heart_rate_response(stored_points: DataFrame, as_of: dt.datetime, range_labe
         F.sort_array(F.collect_list(F.when(rt, point))).alias("real_time"),
         F.sort_array(F.collect_list(F.when(hist, point))).alias("historical"),
     )
-    beds = known_beds(stored_points)
+    beds = known_beds(stored_points) if bed is None else stored_points.sparkSession.range(1).select(F.lit(bed).alias("bed_number"))
     empty = F.array().cast("array<struct<timestamp:timestamp,value:int>>")
     j = beds.join(agg, on="bed_number", how="left")
     return j.select("bed_number", F.coalesce("real_time", empty).alias("real_time"),

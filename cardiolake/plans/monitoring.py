@@ -135,9 +135,10 @@ SELECT n.bed_number, n.bed_int, z.zone FROM n LEFT JOIN zones z ON n.bed_int BET
 """
 
 
-def bed_heart_rate_api(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, range_label: str | None = "1h") -> DataFrame:
-    """Per bed: the last minute and the requested history as time-ordered point lists."""
-    return mon.heart_rate_response(_points(spark, data_dir), as_of, range_label)
+def bed_heart_rate_api(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, range_label: str | None = "1h",
+                       bed: str | None = None) -> DataFrame:
+    """Per bed, or for one ``bed``: the last minute and the requested history as time-ordered point lists."""
+    return mon.heart_rate_response(_points(spark, data_dir), as_of, range_label, bed)
 
 
 BED_HEART_RATE_API_SQL = """

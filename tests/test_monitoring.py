@@ -128,3 +128,14 @@ def test_lag_percentiles_are_actual_lags(spark, sf_mid):
     assert rows and all(r["p50_lag_s"] <= r["p95_lag_s"] <= r["p99_lag_s"] for r in rows)
     total = sum(r["n_valid"] for r in rows)
     assert total == ingest.decode_reading_messages(spark, sf_mid).where("reject_reason IS NULL").count()
+
+
+def test_one_bed_is_served_alone(spark, sf_small):
+    from cardiolake.plans import monitoring
+
+    every = {r["bed_number"]: r for r in monitoring.bed_heart_rate_api(spark, sf_small).collect()}
+    one = monitoring.bed_heart_rate_api(spark, sf_small, bed="612")
+    assert one.collect() == [every["612"]]
+    assert "EqualTo(bed_number,612)" in one._jdf.queryExecution().toString()
+    silent = monitoring.bed_heart_rate_api(spark, sf_small, bed="616").collect()
+    assert [(r["bed_number"], r["real_time"], r["historical"]) for r in silent] == [("616", [], [])]
