@@ -283,14 +283,17 @@ def select_beds(spark: SparkSession, zones: DataFrame, ticked: Iterable[str] = (
 SIGNAL_GAP = dt.timedelta(minutes=5)
 
 
-def signal_gaps(points: DataFrame, min_gap: dt.timedelta = SIGNAL_GAP) -> DataFrame:
-    """Per bed, every silence between consecutive points longer than ``min_gap``."""
+def signal_gaps(points: DataFrame, as_of: dt.datetime, min_gap: dt.timedelta = SIGNAL_GAP) -> DataFrame:
+    """Per bed, every silence after a point longer than ``min_gap``.
+
+    A bed that has not come back is silent until ``as_of``; its ``gap_end`` is NULL.
+    """
     from cardiolake.functions.timeparse import seconds_between
     from cardiolake.operators.sequence import with_neighbors
 
     nb = with_neighbors(points.select("bed_number", "ts"), ["bed_number"], "ts", [], ["ts"])
-    gap = seconds_between(F.col("next_ts"), F.col("ts"))
-    return nb.where(F.col("next_ts").isNotNull() & (gap > min_gap.total_seconds())).select(
+    gap = seconds_between(F.coalesce("next_ts", F.lit(as_of).cast("timestamp")), F.col("ts"))
+    return nb.where(gap > min_gap.total_seconds()).select(
         "bed_number", F.col("ts").alias("gap_start"), F.col("next_ts").alias("gap_end"), gap.alias("gap_s"))
 
 

@@ -369,17 +369,18 @@ SELECT seq, bed_number, ts, heart_rate, CAST(timezone('UTC', ts) AS DATE) AS dat
 
 
 
-def bed_signal_gaps(spark: SparkSession, data_dir: str, min_gap: dt.timedelta = mon.SIGNAL_GAP) -> DataFrame:
-    """Per bed, each silence of more than five minutes between consecutive stored points
-    (after resolving repeated writes), for spotting disconnected monitors."""
-    return mon.signal_gaps(resolved_points(_points(spark, data_dir)), min_gap)
+def bed_signal_gaps(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, min_gap: dt.timedelta = mon.SIGNAL_GAP) -> DataFrame:
+    """Per bed, each silence of more than five minutes after a stored point, for spotting
+    disconnected monitors; a silence that still lasts at ``as_of`` has no end."""
+    return mon.signal_gaps(resolved_points(_points(spark, data_dir)), as_of, min_gap)
 
 
 BED_SIGNAL_GAPS_SQL = """
 WITH pts AS (SELECT DISTINCT bed_number, ts FROM stored_points WHERE bed_number IS NOT NULL),
 nx AS (SELECT bed_number, ts, lead(ts) OVER (PARTITION BY bed_number ORDER BY ts) AS nxt FROM pts)
-SELECT bed_number, ts AS gap_start, nxt AS gap_end, CAST(epoch_us(nxt) - epoch_us(ts) AS DOUBLE) / 1e6 AS gap_s
-FROM nx WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(ts) > 300000000
+SELECT bed_number, ts AS gap_start, nxt AS gap_end,
+       CAST(epoch_us(coalesce(nxt, TIMESTAMPTZ '2026-03-05 00:00:00+00')) - epoch_us(ts) AS DOUBLE) / 1e6 AS gap_s
+FROM nx WHERE epoch_us(coalesce(nxt, TIMESTAMPTZ '2026-03-05 00:00:00+00')) - epoch_us(ts) > 300000000
 """
 
 

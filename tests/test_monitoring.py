@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardiolake.operators import monitoring as mon
 from cardiolake.operators.points import latest_writes
@@ -139,3 +140,10 @@ def test_one_bed_is_served_alone(spark, sf_small):
     assert "EqualTo(bed_number,612)" in one._jdf.queryExecution().toString()
     silent = monitoring.bed_heart_rate_api(spark, sf_small, bed="616").collect()
     assert [(r["bed_number"], r["real_time"], r["historical"]) for r in silent] == [("616", [], [])]
+
+
+def test_signal_gaps_include_beds_that_stay_silent(spark):
+    at = lambda minute: dt.datetime(2026, 3, 4, 10, minute, tzinfo=dt.timezone.utc)
+    points = spark.createDataFrame([("1", at(0)), ("1", at(4)), ("1", at(20)), ("2", at(1)), ("3", at(29))], "bed_number string, ts timestamp")
+    got = mon.signal_gaps(points, at(30)).orderBy("bed_number", "gap_start").select("bed_number", "gap_s", F.col("gap_end").isNull())
+    assert [tuple(r) for r in got.collect()] == [("1", 960.0, False), ("1", 600.0, True), ("2", 1740.0, True)]
