@@ -4,8 +4,8 @@ Windows as long as an item slide over the words of a document. The SimHash of a
 five-word shingles is compared with that of the items through multi-index Hamming blocks:
 fingerprints within the radius agree up to one bit in at least one block, so no such item is
 missed. Candidates are verified by the exact similarity of the shingles, weighted by how often
-each occurs. A window that shares no shingle with any item cannot be similar to one; such
-windows are never fingerprinted.
+each occurs. A window that shares too few shingles with all items of its length cannot be similar
+to one of them; such windows are never fingerprinted.
 """
 
 from __future__ import annotations
@@ -54,9 +54,12 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, bytes]], k: int, similarity: float):
         self.k, self.similarity = k, similarity
         self.items = [(i, words, Counter(_shingles(words, k))) for i, text in items if (words := _words(text))]
-        self.shingles = {s for _, _, c in self.items for s in c}
+        self.shingles: dict[int, set[int]] = defaultdict(set)  # lengths of the items that have a shingle
+        for _, words, counts in self.items:
+            for shingle in counts:
+                self.shingles[shingle].add(len(words))
         self.vocabulary = {w for _, words, _ in self.items for w in words}
-        self.lengths = sorted({len(words) for _, words, _ in self.items})
+        self.widths = sorted({min(k, len(words)) for _, words, _ in self.items})
         self.prints = [int(_prints(_signs(list(c.elements())).sum(axis=0)[None])[0]) for _, _, c in self.items]
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
         for n, (value, (_, words, _)) in enumerate(zip(self.prints, self.items)):
@@ -69,32 +72,42 @@ class ItemIndex:
     def find(self, text: bytes) -> dict[int, tuple[float, int]]:
         """Similar items of a text: number of the item, best similarity and first word of that window."""
         words = _words(text)
-        known = [w in self.vocabulary for w in words]
+        known = np.fromiter(map(self.vocabulary.__contains__, words), np.int8, len(words))
         found: dict[int, tuple[float, int]] = {}
-        for length in self.lengths:
-            k = min(self.k, length)
-            starts = self._starts(words, known, length, k)
-            for first, last in starts:
-                hashes = _shingles(words[first : last + length], k)
+        for k in self.widths:
+            for length, places in self._matches(words, known, k).items():
                 size = length - k + 1
-                total = np.r_[np.zeros((1, 64), np.int32), np.cumsum(_signs(hashes), axis=0)]
-                for at, value in enumerate(map(int, _prints(total[size:] - total[:-size]))):
-                    near = {n for b in range(BLOCKS) for n in self.blocks.get((length, b, value >> EDGES[b] & (1 << EDGES[b + 1] - EDGES[b]) - 1), ())}
-                    near = [n for n in near if (value ^ self.prints[n]).bit_count() <= RADIUS]
-                    if near:
-                        window = Counter(hashes[at : at + size])
-                    for n in near:
-                        both = (window & self.items[n][2]).total()
-                        same = both / (2 * size - both)
-                        if same >= self.similarity and same > found.get(n, (0, 0))[0]:
-                            found[n] = (same, first + at)
+                for first, last in self._starts(places, size, len(words) - length):
+                    hashes = _shingles(words[first : last + length], k)
+                    total = np.r_[np.zeros((1, 64), np.int32), np.cumsum(_signs(hashes), axis=0)]
+                    for at, value in enumerate(map(int, _prints(total[size:] - total[:-size]))):
+                        near = {n for b in range(BLOCKS) for n in self.blocks.get((length, b, value >> EDGES[b] & (1 << EDGES[b + 1] - EDGES[b]) - 1), ())}
+                        near = [n for n in near if (value ^ self.prints[n]).bit_count() <= RADIUS]
+                        if near:
+                            window = Counter(hashes[at : at + size])
+                        for n in near:
+                            both = (window & self.items[n][2]).total()
+                            same = both / (2 * size - both)
+                            if same >= self.similarity and same > found.get(n, (0, 0))[0]:
+                                found[n] = (same, first + at)
         return found
 
-    def _starts(self, words: list[bytes], known: list[bool], length: int, k: int) -> list[tuple[int, int]]:
-        """Ranges of window starts whose windows hold a shingle of an item."""
+    def _matches(self, words: list[bytes], known: np.ndarray, k: int) -> dict[int, list[int]]:
+        """Places of the shingles that items have, by the length of those items."""
+        places: dict[int, list[int]] = defaultdict(list)
+        runs = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(known, out=runs[1:])
+        for i in np.flatnonzero(runs[k:] - runs[:-k] == k).tolist():
+            for length in self.shingles.get(xxhash.xxh64_intdigest(b" ".join(words[i : i + k])), ()):
+                places[length].append(i)
+        return places
+
+    def _starts(self, places: list[int], size: int, end: int) -> list[tuple[int, int]]:
+        """Ranges of starts, up to ``end``, of windows with as many shared shingles as similarity takes."""
+        least = max(1, math.ceil(2 * size * self.similarity / (1 + self.similarity) - 1e-9))
         ranges: list[tuple[int, int]] = []
-        for i in self._matches(words, known, k):
-            first, last = max(0, i - length + k), min(i, len(words) - length)
+        for a, b in zip(places, places[least - 1 :]):
+            first, last = max(0, b - size + 1), min(a, end)
             if first > last:
                 continue
             if ranges and first <= ranges[-1][1] + 1:
@@ -103,14 +116,6 @@ class ItemIndex:
                 ranges.append((first, last))
         return ranges
 
-    def _matches(self, words: list[bytes], known: list[bool], k: int) -> list[int]:
-        key = (id(words), k)
-        if getattr(self, "_last", (None,))[0] != key:
-            flags = np.array(known, np.int32)
-            runs = np.flatnonzero(np.convolve(flags, np.ones(k, np.int32), "valid") == k) if len(flags) >= k else []
-            self._last = key, [i for i in map(int, runs) if xxhash.xxh64_intdigest(b" ".join(words[i : i + k])) in self.shingles], words
-        return self._last[1]
-
 
 def find_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id", item_text: str = "text", shingle_words: int = 5, similarity: float = 0.8, items_per_pass: int = 50_000) -> DataFrame:
     """Every row as ``document`` with ``matches``: item, similarity and first word of the best window.
