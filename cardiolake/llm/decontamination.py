@@ -131,7 +131,9 @@ def find_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_i
     out = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs[text_col].cast("binary").alias("text"), F.array().cast(kind).alias("matches"))
     for number in range(passes):
         block = [(r["item"], bytes(r["text"])) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).collect()]
-        out = out.withColumn("matches", F.concat("matches", F.pandas_udf(_search(block, shingle_words, similarity), kind)("text")))
+        # Spark filters ahead of an inline(), and would run a deterministic search once more for that.
+        search = F.pandas_udf(_search(block, shingle_words, similarity), kind).asNondeterministic()
+        out = out.withColumn("matches", F.concat("matches", search("text")))
     return out.select("document", "matches")
 
 
