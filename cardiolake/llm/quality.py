@@ -16,7 +16,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardiolake.llm.common import ready
+from cardiolake.llm.common import ready, stored
 from cardiolake.tables import read_table
 
 DICTIONARY_BYTES = 112_640
@@ -70,7 +70,8 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "l
     """Fit on at most ``sample_rows`` labelled texts of each class, and ``sample_bytes`` of each text.
 
     The sample is the same for the same rows, whatever their order. Half of it makes the
-    dictionaries, the other half the curve. Rows without a text or label are left out. With no
+    dictionaries, the other half the curve. Rows without a text or label are left out. Where
+    ``labelled`` is a sample itself, its column ``class_rows`` tells how common each label is. With no
     labelled text of one class every text scores the share of good labels.
     """
     order = F.xxhash64(text_col)
@@ -81,7 +82,8 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "l
         sides[label] = [bytes(r["text"]) for r in rows.orderBy("order", "text").limit(sample_rows).collect()]
     if not sides[0] or not sides[1]:
         return QualityModel(b"", b"", 0.0, 30.0 if sides[1] else -30.0 if sides[0] else 0.0)
-    counts = {row[0]: row[1] for row in labelled.where(F.length(text_col) > 0).groupBy(label_col).count().collect()}
+    rows = F.max("class_rows") if "class_rows" in labelled.columns else F.count("*")
+    counts = {row[0]: row[1] for row in labelled.where(F.length(text_col) > 0).groupBy(label_col).agg(rows).collect()}
     good, bad = (_dictionary(sides[label][::2]) for label in (1, 0))
     tools = _compressor(good), _compressor(bad)
     x = np.array([_difference(t, *tools) for label in (0, 1) for t in sides[label][1::2] or sides[label]])
@@ -122,10 +124,25 @@ def _scores(model: QualityModel):
     return scores
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents outside the held-out fold."""
-    known = labels.select("doc_id", F.col("quality").alias("label")).where("label is not null")
-    return docs.select("doc_id", "text").join(known, "doc_id").where(~held_out("doc_id")).select("text", "label")
+def training_rows(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000) -> DataFrame:
+    """A sample of the labelled documents outside the held-out fold: ``text``, ``label`` and ``class_rows``.
+
+    It holds at most ``sample_rows`` distinct texts of each label, those with the smallest hashes;
+    ``class_rows`` is the number of documents that have the label. Only ids and hashes are joined
+    to the labels; texts are fetched for the sample alone.
+    """
+    known = labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)")
+    keyed = docs.where(F.length("text") > 0).select("doc_id", "text", F.xxhash64("text").alias("key"))
+    hashes = stored(keyed.where(~held_out("doc_id")).select("doc_id", "key").join(known, "doc_id").select("label", "key"), "labelled-hashes")
+    sizes = {r["label"]: r for r in hashes.groupBy("label").agg(F.count("*").alias("rows"), F.approx_count_distinct("key").alias("texts")).collect()}
+    chosen = hashes.where("false").distinct().withColumn("class_rows", F.lit(0).cast("long"))
+    for label, size in sizes.items():
+        # Hashes are spread evenly, so the smallest ones lie below a known bound; twice as many are looked at.
+        bound = min((1 << 63) - 1, 2 * sample_rows * (1 << 64) // max(1, size["texts"]) - (1 << 63))
+        smallest = hashes.where((F.col("label") == label) & (F.col("key") <= bound)).distinct().orderBy("key").limit(sample_rows)
+        chosen = chosen.unionByName(smallest.withColumn("class_rows", F.lit(size["rows"]).cast("long")))
+    sample = keyed.select("text", "key").join(F.broadcast(chosen), "key").dropDuplicates(["label", "key"])  # at most two samples
+    return stored(sample.select("text", "label", "class_rows"), "labelled-texts")
 
 
 def held_out(id_col: str):

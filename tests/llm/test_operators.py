@@ -143,6 +143,19 @@ def test_quality_without_labels(docs):
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
 
 
+def test_training_sample(spark):
+    texts = [(i, f"text {i % 40}") for i in range(200)] + [(None, "no id"), (300, None), (301, ""), (302, "unlabelled")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    known = [(i, i % 2) for i in range(200)] + [(300, 1), (301, 0), (302, None), (999, 1), (None, 1)]
+    labels = spark.createDataFrame(known, "doc_id long, quality int")
+    learnt = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5]
+    every = quality.training_rows(docs, labels).collect()
+    assert some((r.text, r.label, r.class_rows) for r in every) == some({(f"text {i % 40}", i % 2, sum(j % 2 == i % 2 for j in learnt)) for i in learnt})
+    few = quality.training_rows(docs, labels, sample_rows=7).collect()
+    assert sorted(r.label for r in few) == [0] * 7 + [1] * 7 and set(few) <= set(every)
+    assert quality.training_rows(docs, labels.where("false")).count() == 0
+
+
 def test_chat_events(spark):
     # The turns and control strings below are made up for this test.
     log = [
