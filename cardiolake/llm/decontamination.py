@@ -5,7 +5,8 @@ five-word shingles is compared with that of the items through multi-index Hammin
 fingerprints within the radius agree up to one bit in at least one block, so no such item is
 missed. Candidates are verified by the exact similarity of the shingles, weighted by how often
 each occurs. A window that shares too few shingles with all items of its length cannot be similar
-to one of them; such windows are never fingerprinted.
+to one of them; such windows are never fingerprinted. A text that is shorter than an item is
+compared with it as a whole.
 """
 
 from __future__ import annotations
@@ -58,6 +59,9 @@ class ItemIndex:
         for _, words, counts in self.items:
             for shingle in counts:
                 self.shingles[shingle].add(len(words))
+        self.lengths: dict[int, list[int]] = defaultdict(list)
+        for n, (_, words, _) in enumerate(self.items):
+            self.lengths[len(words)].append(n)
         self.vocabulary = {w for _, words, _ in self.items for w in words}
         self.widths = sorted({min(k, len(words)) for _, words, _ in self.items})
         self.prints = [int(_prints(_signs(list(c.elements())).sum(axis=0)[None])[0]) for _, _, c in self.items]
@@ -77,6 +81,16 @@ class ItemIndex:
         for k in self.widths:
             for length, places in self._matches(words, known, k).items():
                 size = length - k + 1
+                if len(words) < length:
+                    own = len(words) - k + 1
+                    if len(places) >= self._least(own + size):
+                        window = Counter(_shingles(words, k))
+                        for n in self.lengths[length]:
+                            both = (window & self.items[n][2]).total()
+                            same = both / (own + size - both)
+                            if same >= self.similarity:
+                                found[n] = (same, 0)
+                    continue
                 for first, last in self._starts(places, size, len(words) - length):
                     hashes = _shingles(words[first : last + length], k)
                     total = np.r_[np.zeros((1, 64), np.int32), np.cumsum(_signs(hashes), axis=0)]
@@ -102,9 +116,13 @@ class ItemIndex:
                 places[length].append(i)
         return places
 
+    def _least(self, both_sizes: int) -> int:
+        """Shingles that similar texts share at least, from the sum of their numbers of shingles."""
+        return max(1, math.ceil(both_sizes * self.similarity / (1 + self.similarity) - 1e-9))
+
     def _starts(self, places: list[int], size: int, end: int) -> list[tuple[int, int]]:
         """Ranges of starts, up to ``end``, of windows with as many shared shingles as similarity takes."""
-        least = max(1, math.ceil(2 * size * self.similarity / (1 + self.similarity) - 1e-9))
+        least = self._least(2 * size)
         ranges: list[tuple[int, int]] = []
         for a, b in zip(places, places[least - 1 :]):
             first, last = max(0, b - size + 1), min(a, end)

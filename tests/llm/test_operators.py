@@ -196,6 +196,15 @@ def test_benchmark_items(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in got) == [(2, 0, 0), (3, 1, 40), (4, 2, 5), (5, 3, 50)]
 
 
+def test_texts_shorter_than_an_item(spark):
+    words = [f"w{i}" for i in range(46)]
+    texts = [words[:-1], words[1:], words[:38], words[:37], words[:4], words[:8], words[:7]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words[:9]))], "item_id long, text string")
+    got = decontamination.find_items(df, bench).select("document.doc_id", F.inline("matches")).where("doc_id > 3 or item_id = 0").collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity, r.first_word) for r in got) == [(0, 0, 41 / 42, 0), (1, 0, 41 / 42, 0), (2, 0, 34 / 42, 0), (5, 1, 4 / 5, 0)]
+
+
 def test_neighbours(spark, sf_mid):
     table = spark.read.parquet(f"{sf_mid}/embeddings.parquet").select("vec_id", "embedding")
     first = table.first().embedding
