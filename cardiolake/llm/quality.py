@@ -66,8 +66,8 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"".join(parts)[-DICTIONARY_BYTES:]
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample_rows: int = 2000, sample_bytes: int = 20_000) -> QualityModel:
-    """Fit on at most ``sample_rows`` labelled texts of each class, and ``sample_bytes`` of each text.
+def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample_rows: int = 2000) -> QualityModel:
+    """Fit on at most ``sample_rows`` labelled texts of each class.
 
     The sample is the same for the same rows, whatever their order. Half of it makes the
     dictionaries, the other half the curve. Rows without a text or label are left out. Where
@@ -78,7 +78,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "l
     sides: dict[int, list[bytes]] = {}
     for label in (0, 1):
         rows = labelled.where(F.col(label_col) == label).where(F.length(text_col) > 0)
-        rows = rows.select(order.alias("order"), F.substring(F.col(text_col).cast("binary"), 1, sample_bytes).alias("text"))
+        rows = rows.select(order.alias("order"), F.col(text_col).cast("binary").alias("text"))
         sides[label] = [bytes(r["text"]) for r in rows.orderBy("order", "text").limit(sample_rows).collect()]
     if not sides[0] or not sides[1]:
         return QualityModel(b"", b"", 0.0, 30.0 if sides[1] else -30.0 if sides[0] else 0.0)

@@ -138,6 +138,15 @@ def test_quality_on_held_out_documents(spark, sf_mid):
     assert sum(known) / len(known) > 0.9
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    rng = random.Random(4)
+    shared, good, bad = ([("".join(rng.choices("abcdefghij", k=7))) for _ in range(300)] for _ in range(3))
+    say = lambda words, n: " ".join(rng.choices(words, k=n))
+    rows = [(say(shared, 3000) + " " + say(words, 1500), label) for label, words in ((1, good), (0, bad)) for _ in range(40)]
+    score = quality.fit_quality(spark.createDataFrame(rows, "text string, label int")).scorer()
+    assert all(score(say(good, 500).encode()) > 0.9 and score(say(bad, 500).encode()) < 0.1 for _ in range(10))
+
+
 def test_quality_without_labels(docs):
     model = quality.fit_quality(docs.select("text", F.lit(None).cast("int").alias("label")))
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
