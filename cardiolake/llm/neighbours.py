@@ -55,6 +55,13 @@ def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wan
     return out
 
 
+def deal(asked: DataFrame, index: DataFrame, salts: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``salt`` and ``block``: a query meets each indexed vector of its ``a`` in exactly one group."""
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    return asked.withColumn("block", own(blocks)).withColumn("salt", every(salts)), index.withColumn("salt", own(salts)).withColumn("block", every(blocks))
+
+
 def nearest(vectors: DataFrame, queries, id_col: str = "vec_id", vector_col: str = "embedding", n: int = 5, k: int = 64, share: float = 0.5, least: int = 2000, sample_rows: int = 20_000) -> DataFrame:
     """The ``n`` nearest vectors by cosine of each row for which the condition ``queries`` holds.
 
@@ -70,7 +77,7 @@ def nearest(vectors: DataFrame, queries, id_col: str = "vec_id", vector_col: str
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & vector.isNotNull()).where(finite)
-    size = rows.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = rows.groupBy(F.size(vector).alias("size")).agg(F.count("*").alias("count"), F.count_if("asks").alias("asks")).orderBy(F.desc("count"), "size").first()
     if size is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size(vector) == size["size"])
@@ -93,6 +100,7 @@ def nearest(vectors: DataFrame, queries, id_col: str = "vec_id", vector_col: str
         counts[r["a"], r["b"]] = r["count"]
         total += r["count"]
     wanted, salts = max(least, int(share * total)), int(counts.sum(axis=1).max()) // GROUP_ROWS + 1
+    blocks = size["asks"] // GROUP_ROWS + 1
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -126,9 +134,8 @@ def nearest(vectors: DataFrame, queries, id_col: str = "vec_id", vector_col: str
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     asked = rows.where("asks").select("id", "vector").mapInPandas(probe, "id long, vector array<double>, a int, cells array<int>")
-    asked = asked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    held = index.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int"))
-    found = asked.groupBy("a", "salt").cogroup(held.groupBy("a", "salt")).applyInPandas(rerank, FOUND)
+    asked, held = deal(asked, index, salts, blocks)
+    found = asked.groupBy("a", "salt", "block").cogroup(held.groupBy("a", "salt", "block")).applyInPandas(rerank, FOUND)
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("query_id", "rank", "vec_id", "score")
 

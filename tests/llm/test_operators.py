@@ -235,6 +235,20 @@ def test_neighbours(spark, sf_mid):
     assert hits / (5 * len(got)) >= 0.9
 
 
+def test_groups_of_queries_are_bounded(spark, sf_mid, monkeypatch):
+    rows = spark.range(300).select("id", F.lit(0).alias("a"))
+    asked, held = neighbours.deal(rows, rows.withColumnRenamed("id", "held").withColumn("id", F.col("held")), 3, 10)
+    keys = ["a", "salt", "block"]
+    assert asked.groupBy(*keys).count().agg(F.max("count")).first()[0] < 60
+    pairs = asked.select(*keys, "id").join(held.select(*keys, "held"), keys).select("id", "held")
+    assert pairs.count() == pairs.distinct().count() == 300 * 300
+    table = spark.read.parquet(f"{sf_mid}/embeddings.parquet").select("vec_id", "embedding")
+    search = lambda: some(tuple(r)[:3] for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect())
+    whole = search()
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 9)
+    assert search() == whole
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, score int")
     path = pieces.default_model()
