@@ -1,6 +1,6 @@
 """Conversations rebuilt from an event log and rendered for training.
 
-Events are put in order within each conversation and folded into final messages: a ``delta``
+Events are put in order within each message and folded into its final text: a ``delta``
 adds text to its message, an ``edit`` replaces the text, a ``regenerate`` clears it for a new
 answer. Each final message is rendered between turn marks; control strings inside texts are
 escaped reversibly. The loss mask covers the texts of the assistant and nothing else.
@@ -13,13 +13,13 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from cardiolake.llm.common import ready, stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 ROWS = 2000
-FORMATTED = "conv_id long, position long, formatted string, loss_start long, loss_end long"
+FOLDED = "conv string, message string, first string, formatted string, loss_start long, loss_end long"
 DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -45,44 +45,61 @@ def parse(turn: str) -> tuple[str, str]:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role)), unescape(text)
 
 
-def format_conversations(events: DataFrame) -> DataFrame:
-    """Fold events (``conv_id``, ``sequence``, ``kind``, ``message``, ``role``, ``text``) into rendered turns.
+def fold_messages(events: DataFrame) -> DataFrame:
+    """Each message's final text as a rendered turn, with the ``sequence`` of its first event.
 
-    Result: a row per final message with its ``position``, the ``formatted`` turn and the bounds
-    of the loss mask in it. Messages stand in the order of their first event. Null texts and
-    roles are empty; events with equal sequence follow in order of message, role and text. A
-    null ``conv_id`` is a conversation of its own.
+    An event changes only its own message, so the messages of a conversation are folded apart.
     """
-    ready(events.sparkSession)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, messages = None, {}
+        now, texts, out = None, [], []
         for b in batches:
-            for conv, kind, message, role, text in zip(b["conv"], b["kind"], b["message"], b["role"], b["text"]):
-                if conv != now:
-                    yield from turns(now, messages)
-                    now, messages = conv, {}
-                state = messages.setdefault(message, [role, []])
+            for conv, message, first, kind, role, text in zip(b["conv"], b["message"], b["first"], b["kind"], b["role"], b["text"]):
+                if now is None or now[:2] != (conv, message):
+                    out += [turn(now, texts)] if now else []
+                    now, texts = (conv, message, first, role), []
+                    if len(out) == ROWS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
                 if kind != "delta":
-                    state[1].clear()
-                state[1].append(text)
-        yield from turns(now, messages)
-
-    def turns(conv, messages: dict) -> Iterator[pd.DataFrame]:
-        rows = []
-        for position, (role, texts) in enumerate(messages.values()):
-            rows.append((conv[1:] or None, position, *render(role, "".join(texts))))
-            if len(rows) == ROWS or position == len(messages) - 1:
-                frame = pd.DataFrame(rows, columns=["conv_id", "position", "formatted", "loss_start", "loss_end"])
-                frame["conv_id"] = pd.array([None if r[0] is None else int(r[0]) for r in rows], "Int64")
-                yield frame
-                rows = []
+                    texts.clear()
+                texts.append(text)
+        yield pd.DataFrame(out + ([turn(now, texts)] if now else []), columns=columns)
+
+    def turn(now: tuple, texts: list[str]) -> tuple:
+        return *now[:3], *render(now[3], "".join(texts))
 
+    columns = [c.split()[0] for c in FOLDED.split(", ")]
     rows = events.select(
-        F.concat(F.lit("c"), F.coalesce(F.col("conv_id").cast("string"), F.lit(""))).alias("conv"), "sequence", "kind", "message",
+        _mark("conv_id").alias("conv"), _mark("message").alias("message"), _mark("sequence").alias("first"), "sequence", "kind",
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
-    return rows.repartition("conv").sortWithinPartitions("conv", "sequence", "message", "role", "text").mapInPandas(fold, FORMATTED)
+    return rows.repartition("conv", "message").sortWithinPartitions("conv", "message", "sequence", "role", "text").mapInPandas(fold, FOLDED)
+
+
+def _mark(column: str) -> Column:
+    """A value as a string that is never null, so that Python sees it unchanged."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+
+def _unmark(column: str, kind) -> Column:
+    return F.when(F.col(column) != "", F.substr(F.col(column), F.lit(2))).cast(kind)
+
+
+def format_conversations(events: DataFrame) -> DataFrame:
+    """Fold events (``conv_id``, ``sequence``, ``kind``, ``message``, ``role``, ``text``) into rendered turns.
+
+    Result: a row per final message with its ``position``, the ``formatted`` turn and the bounds
+    of the loss mask in it. Messages stand in the order of their first event. Null texts and
+    roles are empty; events with equal sequence follow in order of message, role and text. A
+    null ``conv_id`` is a conversation of its own.
+    """
+    ready(events.sparkSession)
+    turns = stored(fold_messages(events), "folded-messages")
+    # Only ids are put in order, so a long conversation brings none of its texts to one task.
+    order = W.partitionBy("conv").orderBy(_unmark("first", events.schema["sequence"].dataType), _unmark("message", events.schema["message"].dataType))
+    places = turns.select("conv", "message", (F.row_number().over(order) - 1).cast("long").alias("position"))
+    return turns.join(places, ["conv", "message"]).select(_unmark("conv", "long").alias("conv_id"), "position", "formatted", "loss_start", "loss_end")
 
 
 def turn_events(conversations: DataFrame) -> DataFrame:

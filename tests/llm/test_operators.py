@@ -178,6 +178,19 @@ def test_chat_events(spark):
     assert digest[1].loss_sha256 == hashlib.sha256(b"<|im_start|><\\|x<").hexdigest() and digest[None].loss_chars == 0
 
 
+def test_one_conversation_is_folded_in_many_tasks(spark):
+    # The turns are made up for this test.
+    log = [(1, e, "edit" if e >= 300 else "delta", e % 100, "user", f"text {e}") for e in range(400)]
+    events = spark.createDataFrame(log, "conv_id long, sequence long, kind string, message long, role string, text string")
+    out = chat.format_conversations(events).orderBy("position").collect()
+    assert [(r.position, chat.parse(r.formatted)[1]) for r in out] == [(i, f"text {300 + i}") for i in range(100)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert chat.fold_messages(events).select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_token_files(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
