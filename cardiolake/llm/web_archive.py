@@ -10,6 +10,7 @@ others refer to it.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -137,10 +138,14 @@ def read_archives(index: DataFrame, out: str) -> DataFrame:
 
 
 def _facts(fields: dict[str, str], block: bytes) -> tuple:
-    http = block[: block.index(b"\r\n\r\n")].decode()
+    """What a record holds: the payload itself is measured; a revisit has none, so its headers tell."""
+    http, payload = block.split(b"\r\n\r\n", 1)
     page = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
-    digest = base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex()
-    return page("WARC-Record-ID"), int(http.rsplit(": ", 1)[1]), digest, fields["WARC-Type"], page("WARC-Refers-To")
+    if fields["WARC-Type"] == "revisit":
+        size, digest = int(http.decode().rsplit(": ", 1)[1]), base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex()
+    else:
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    return page("WARC-Record-ID"), size, digest, fields["WARC-Type"], page("WARC-Refers-To")
 
 
 def fetch_record(out: str, bundle: str, frame: int, offset: int, length: int) -> bytes:

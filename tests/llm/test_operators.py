@@ -118,6 +118,18 @@ def test_archives(spark, tmp_path):
         assert r.page_id in kinds or block.split(b"\r\n\r\n", 1)[1] == body[r.page_id]
 
 
+def test_damaged_payloads_are_measured(spark, tmp_path):
+    # The page and its damage are made up for this test.
+    body = b"<p>whole page</p>"
+    record = web_archive.warc_record(1, "u", body, hashlib.sha1(body).hexdigest(), None)
+    damaged = {"changed": record.replace(b"whole", b"whale"), "cut": record[:-10]}
+    for name, data in damaged.items():
+        packed = web_archive.zstandard.ZstdCompressor().compress(data)
+        (tmp_path / name).write_bytes(packed + web_archive.seek_table([(len(packed), len(data))]))
+    got = web_archive.read_archives(spark.createDataFrame([(n,) for n in damaged], "bundle string"), str(tmp_path)).collect()
+    assert some((r.payload_bytes, r.payload_digest) for r in got) == some((len(b), hashlib.sha1(b).hexdigest()) for b in (body.replace(b"whole", b"whale"), body[:-6]))
+
+
 def test_pieces_round_trip_and_chunks(docs, rows):
     path = pieces.default_model()
     plain = pieces.decode_pieces(pieces.encode_pieces(docs, path), path).collect()
