@@ -45,15 +45,19 @@ def with_parsed_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
     return parsed.withColumn("_v", F.when(alone, F.try_variant_get(F.col("_p"), "$[0]", "variant"))).drop("_p")
 
 
-def _number_text(value: Column, name: str, number: Column) -> Column:
-    """The text of a numeric field as the payload spells it, which the JSON functions normalise.
+def _number_text(value: Column, name: str) -> Column:
+    """The text of a numeric top-level field as the payload spells it, which the JSON functions normalise.
 
-    Quotes inside JSON strings are escaped, so the quoted name matches keys only.
+    All strings but the quoted name are taken out, then all nested values from the innermost on, so
+    that only the top-level field is left to match.
     """
     text = value.cast("string")
-    spelled = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(spelled, lambda n: n.try_cast("double") == F.try_variant_get(number, "$", "double"))
-    return F.coalesce(F.get(same, F.lit(0)), F.get_json_object(text, f"$.{name}"))
+    bare = F.regexp_replace(text, rf'("{name}"\s*:)|"(?:[^"\\]|\\.)*+"', "$1")
+    bare = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
+    depth = F.regexp_count(bare, F.lit(r"[\[{]"))
+    flat = F.aggregate(F.sequence(F.lit(0), depth), bare, lambda rest, _: F.regexp_replace(rest, r"[\[{][^\[\]{}]*[\]}]", ""))
+    spelled = F.regexp_extract(flat, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.coalesce(F.nullif(spelled, F.lit("")), F.get_json_object(text, f"$.{name}"))
 
 
 def _field(v: Column, name: str) -> Column:
@@ -72,7 +76,9 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``bed_number``, ``ts``, ``heart_rate`` and ``reject_reason`` to topic rows.
 
     Valid rows have a NULL ``reject_reason`` and all three fields; rejected rows have
-    the first failing check and NULL fields. Extra payload keys are ignored.
+    the first failing check and NULL fields. Extra payload keys are ignored. The results leave
+    through a one-element ``inline`` generator: a filter on them stays above it, so no check runs
+    again for each of the filter's conditions.
     """
     parsed = with_parsed_payload(df, value_col)
     parsed = parsed.withColumn("_bed", _field(F.col("_v"), "bed_number")).withColumn(
@@ -80,7 +86,7 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     bed_kind, time_kind, rate_kind = _kind(F.col("_bed")), _kind(F.col("_time")), _kind(F.col("_rate"))
     # A string bed is kept exactly; a numeric bed keeps its number text (612.50 stays "612.50").
     bed_text = F.when(bed_kind == "STRING", F.try_variant_get(F.col("_bed"), "$", "string")).otherwise(
-        _number_text(F.col(value_col), "bed_number", F.col("_bed")))
+        _number_text(F.col(value_col), "bed_number"))
     time_text = F.try_variant_get(F.col("_time"), "$", "string")
     rate_num = F.try_variant_get(F.col("_rate"), "$", "bigint")
     instant = parse_iso_instant(time_text)
@@ -98,13 +104,13 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return staged.select(
-        *[F.col(c) for c in df.columns],
+    result = F.struct(
         F.when(ok, F.col("_bt")).alias("bed_number"),
         F.when(ok, to_millis(F.col("_ts"))).alias("ts"),
         F.when(ok, F.col("_rn").cast("int")).alias("heart_rate"),
         "reject_reason",
     )
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(result)))
 
 
 def valid_readings(df: DataFrame, value_col: str = "value") -> DataFrame:

@@ -76,6 +76,12 @@ def test_fields_and_time_normalisation(spark):
     assert rows[2]["ts"] == dt.datetime(2026, 3, 4, 10, 15, 30, 500000)
 
 
+@pytest.mark.parametrize("before", ['"x": {"bed_number": 612.50}', '"x": [{"y": [1, {"bed_number": 612.50}]}, "}"]', r'"\"{": "{\"bed_number\": 612.50", "z": {}'])
+def test_only_the_top_level_bed_counts(spark, before):
+    value = '{' + before + ', "bed_number": 612.5, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 82}'
+    assert _decode(spark, [value])[0]["bed_number"] == "612.5"
+
+
 def test_heartbeats_keep_only_rostered_exact_ids(spark):
     t = dt.datetime(2026, 3, 4, tzinfo=UTC)
     msgs = spark.createDataFrame([

@@ -26,6 +26,8 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
 def test_payload_is_parsed_once(spark, sf_small):
     plan = _plan(ingest.late_reading_report(spark, sf_small))
     assert plan.count("parseJson") == 1
+    # A filter that reached the checks would run them again for each of its conditions.
+    assert not [line for line in plan.splitlines() if "Condition" in line and "schema_of_variant" in line.lower()]
 
 
 def test_ordered_steps_shuffle_by_key_and_time_bucket(spark, sf_small):
