@@ -14,7 +14,7 @@ from cardiolake.functions.timeparse import iso_utc_micros, iso_utc_millis, secon
 
 # Patterns of the monitor export: the first bed and the first heart-rate field.
 # (?U) makes \d match any Unicode decimal digit.
-BED_PATTERN = r"(?U)Bed (\d+)"
+BED_PATTERN = r'(?U)"Bed (\d+)"'
 HR_PATTERN = r'(?U)"HR";"(\d+)"'
 
 LATE_AFTER_SECONDS = 60.0
@@ -27,7 +27,7 @@ def extract_readings(lines: DataFrame, text_col: str = "value") -> DataFrame:
     number its digits spell and must fit 32 bits.
     """
     text = F.col(text_col)
-    candidates = lines.where(text.contains("Bed") & text.contains('"HR";"'))
+    candidates = lines.where(text.contains('"Bed ') & text.contains('"HR";"'))
     bed = F.regexp_extract(text, BED_PATTERN, 1)
     rate_text = F.regexp_extract(text, HR_PATTERN, 1)
     rate = ascii_digits(rate_text).try_cast("int")

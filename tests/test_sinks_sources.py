@@ -39,10 +39,10 @@ def test_export_extraction_rules(spark):
     lines = ['"2026-03-02 10:00:01";"Bed 601";"HR";"90";"bpm"', '"t";"bed 601";"HR";"90"', '"t";"Bed 601";"hr";"90"',
              '"t";"Bed 601";"HR";"-?-"', '"t";"Bed 601";"HR";" 90"', '"t";"Bed 0601";"HR";"0072"',
              '"t";"Bed ٦٠١";"HR";"٩٠"', '"t";"Bed 601";"HR";"99999999999"', '"t";"Bed 601";"Bed 602";"HR";"80";"HR";"81"',
-             '"t";"Bed 605";"SpO2";"97"']
+             '"t";"Bed 605";"SpO2";"97"', 'Bed 601;"HR";"80"', '"t";"Bed 601 ";"HR";"80"', 'Bed 1;"Bed 602";"HR";"80"']
     df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(lines)], "file_name string, line_no int, value string")
     got = {r["line_no"]: (r["bed_number"], r["heart_rate"]) for r in ing.extract_readings(df).collect()}
-    assert got == {1: ("601", 90), 6: ("0601", 72), 7: ("٦٠١", 90), 9: ("601", 80)}
+    assert got == {1: ("601", 90), 6: ("0601", 72), 7: ("٦٠١", 90), 9: ("601", 80), 13: ("602", 80)}
 
 
 def test_publish_then_decode_is_identity(spark, sf_mid):
