@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.timeparse import seconds_between
 from cardiolake.session import materialize
+from cardiolake.operators.intervals import summarize_within
 from cardiolake.operators.sequence import fill_forward, with_neighbors
 
 LIVENESS_MAX_AGE_S = 10.0
@@ -75,7 +76,8 @@ def primary_timeouts(roster: DataFrame, beats: DataFrame, as_of: dt.datetime,
     """Every episode in which the first standby must take over, with its recovery.
 
     Columns: group_id, kind ('startup' or 'silence'), last_beat, due_at, recovered_at.
-    A silence is strictly longer than ``limit_s``; recovery is the primary's next beat.
+    A silence is strictly longer than ``limit_s``; recovery is the primary's next beat. Nothing is
+    due before ``as_of`` has passed the limit or the grace period.
     """
     start = _standby_start(roster, 1)
     primary = _rank_members(roster, 0)
@@ -91,8 +93,8 @@ def primary_timeouts(roster: DataFrame, beats: DataFrame, as_of: dt.datetime,
         _plus_seconds(F.col("arrival"), limit_s).alias("due_at"), F.col("next_arrival").alias("recovered_at"),
     )
     on_time = seen.where(F.col("arrival") <= _plus_seconds(F.col("start"), grace_s)).select("group_id").distinct()
-    late_start = start.join(on_time, on="group_id", how="left_anti")
     deadline = _plus_seconds(F.col("start"), grace_s)
+    late_start = start.where(deadline < F.lit(as_of)).join(on_time, on="group_id", how="left_anti")
     first_after = all_beats.join(late_start, on="group_id").where(F.col("arrival") > deadline).groupBy("group_id").agg(
         F.min("arrival").alias("recovered_at"))
     startups = late_start.join(first_after, on="group_id", how="left").select(
@@ -108,6 +110,22 @@ def primary_outages(timeouts: DataFrame) -> DataFrame:
                            seconds_between(F.col("recovered_at"), F.col("due_at")).alias("outage_s"))
 
 
+def takeover_backlog(timeouts: DataFrame, readings: DataFrame, grace_s: float = PRIMARY_STARTUP_GRACE_S) -> DataFrame:
+    """What each takeover must catch up on: readings that arrived since the primary's last beat.
+
+    ``readings`` are the valid messages of the topic, which every group reads whole. For a start-up event
+    the backlog begins with the grace period. ``n_beds`` counts distinct bed texts.
+    """
+    since = F.coalesce("last_beat", _plus_seconds(F.col("due_at"), -grace_s))
+    due = materialize(timeouts.select("group_id", "kind", "due_at", since.alias("gap_from")))
+    arrived = readings.select(F.col("broker_ts").alias("at"), F.col("bed_number").alias("item"), "offset")
+    held = summarize_within(arrived, due, ["group_id", "due_at"], "gap_from", "due_at")
+    return due.join(held, ["group_id", "due_at"], "left").select(
+        "group_id", "kind", "due_at", "gap_from", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_waiting"),
+        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_beds"), "first_offset",
+        seconds_between(F.col("due_at"), F.col("first_at")).alias("longest_wait_s"))
+
+
 def lock_states(role_changes: DataFrame) -> DataFrame:
     """Per group and change time: whether the lock is held after it and by whom.
 

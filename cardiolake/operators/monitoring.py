@@ -318,3 +318,18 @@ def zone_hourly_activity(points: DataFrame, zones: DataFrame) -> DataFrame:
     zoned = assign_zone(per_bed, zones)
     return zoned.groupBy("zone", "hour").agg(
         F.sum("n").alias("n_points"), F.count(F.lit(1)).alias("n_beds"), (F.sum("s") / F.sum("n")).alias("mean_heart_rate"))
+
+
+def high_rate_episodes(points: DataFrame, above: float = CRITICAL_ABOVE) -> DataFrame:
+    """Longest runs of consecutive points of a bed that all exceed ``above``; one point is enough.
+
+    All points of a run have the same number of lower points before them, so that number names the run. It is
+    counted per time bucket, and the runs are then aggregated without gathering a bed in one task.
+    """
+    from cardiolake.operators.sequence import with_running_count
+
+    high = F.col("heart_rate") > above
+    numbered = with_running_count(points.select("bed_number", "ts", "heart_rate"), ["bed_number"], "ts", [], ~high, "_lower")
+    return numbered.where(high).groupBy("bed_number", "_lower").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("n_points"),
+        F.max("heart_rate").alias("peak"), F.avg("heart_rate").alias("mean_heart_rate")).drop("_lower")

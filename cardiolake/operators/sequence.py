@@ -118,3 +118,24 @@ def fill_forward(
         *[F.col(c) for c in df.columns],
         *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_cr_{c}")).alias(f"{c}{suffix}") for c in cols],
     )
+
+
+def with_running_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: Sequence[str],
+    counted: Column,
+    name: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add how many rows of the key, up to and including each row, satisfy ``counted``."""
+    keys = list(keys)
+    b = _with_bucket(df, ts, bucket_seconds).withColumn("_hit", F.coalesce(counted, F.lit(False)).cast("long"))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*_order(ts, tiebreak)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = b.withColumn("_in", F.sum("_hit").over(w))
+    hits = b.groupBy(*keys, BUCKET).agg(F.sum("_hit").alias("_n"))
+    ws = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    hits = hits.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_before"))
+    joined = inner.join(hits, on=[*keys, BUCKET], how="left")
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_before") + F.col("_in")).alias(name))

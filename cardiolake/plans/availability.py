@@ -10,7 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators import availability as av
-from cardiolake.operators.decode import decode_heartbeats as decode
+from cardiolake.operators.decode import decode_heartbeats as decode, valid_readings
+from cardiolake.plans.ingest import DECODE_READING_MESSAGES_SQL
 from cardiolake.session import materialize
 from cardiolake.tables import read_table
 
@@ -120,7 +121,7 @@ ev AS (
   UNION ALL
   SELECT s.group_id, 'startup', CAST(NULL AS TIMESTAMPTZ), s.start + INTERVAL 10 SECOND,
          (SELECT min(arrival) FROM pb WHERE pb.group_id = s.group_id AND pb.arrival > s.start + INTERVAL 10 SECOND)
-  FROM s WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.group_id = s.group_id AND seen.arrival <= s.start + INTERVAL 10 SECOND))
+  FROM s WHERE s.start + INTERVAL 10 SECOND < (SELECT as_of FROM stream_end) AND NOT EXISTS (SELECT 1 FROM seen WHERE seen.group_id = s.group_id AND seen.arrival <= s.start + INTERVAL 10 SECOND))
 """
 
 PRIMARY_TAKEOVERS_SQL = _PRIMARY_SQL + "SELECT group_id, kind, last_beat, due_at FROM ev"
@@ -137,6 +138,23 @@ SELECT group_id, kind, due_at, recovered_at, CAST(epoch_us(recovered_at) - epoch
 """
 
 
+def takeover_backlog(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The readings that wait at each takeover of the first standby."""
+    messages, roster = _inputs(spark, data_dir)
+    timeouts = av.primary_timeouts(roster, _beats(messages, roster), _as_of(messages, as_of))
+    return av.takeover_backlog(timeouts, valid_readings(read_table(spark, data_dir, "reading_messages")))
+
+
+TAKEOVER_BACKLOG_SQL = _PRIMARY_SQL + ", decoded AS (" + DECODE_READING_MESSAGES_SQL + """),
+valid AS (SELECT d."offset", d.bed_number, m.broker_ts FROM decoded d JOIN reading_messages m USING ("offset") WHERE d.reject_reason IS NULL),
+due AS (SELECT group_id, kind, due_at, coalesce(last_beat, due_at - INTERVAL 10 SECOND) AS gap_from FROM ev)
+SELECT due.group_id, due.kind, due.due_at, due.gap_from, count(v."offset") AS n_waiting, count(DISTINCT v.bed_number) AS n_beds,
+       min(v."offset") AS first_offset, CAST(epoch_us(due.due_at) - epoch_us(min(v.broker_ts)) AS DOUBLE) / 1e6 AS longest_wait_s
+FROM due LEFT JOIN valid v ON v.broker_ts > due.gap_from AND v.broker_ts <= due.due_at
+GROUP BY due.group_id, due.kind, due.due_at, due.gap_from
+"""
+
+
 def second_standby_takeovers(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """When the second standby takes over, or is blocked by a held lock."""
     messages, roster = _inputs(spark, data_dir)

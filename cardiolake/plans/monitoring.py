@@ -155,6 +155,24 @@ SELECT b.bed_number, coalesce(real_time, []) AS real_time, coalesce(historical,
 """
 
 
+def one_bed_request(spark: SparkSession, data_dir: str, bed: str = "612", range_label: str | None = "24h", as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The answer to one refresh of the dashboard: one bed's last minute and requested history, in one row."""
+    if not bed:
+        raise ValueError("a bed must be given")
+    return mon.heart_rate_response(_points(spark, data_dir), as_of, range_label, bed)
+
+
+ONE_BED_REQUEST_SQL = """
+WITH pts AS (
+  SELECT ts, arg_max(heart_rate, seq) AS heart_rate FROM stored_points
+  WHERE bed_number = '612' AND ts >= TIMESTAMPTZ '2026-03-04 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY ts)
+SELECT '612' AS bed_number,
+       coalesce(list({'timestamp': ts, 'value': heart_rate} ORDER BY ts) FILTER (WHERE ts >= TIMESTAMPTZ '2026-03-04 23:59:00+00'), []) AS real_time,
+       coalesce(list({'timestamp': ts, 'value': heart_rate} ORDER BY ts), []) AS historical
+FROM pts
+"""
+
+
 def bed_history_range(spark: SparkSession, data_dir: str, bed: str = "612", range_label: str | None = "6h",
                       as_of: dt.datetime = AS_OF) -> DataFrame:
     """One bed's points over a trailing range label (unknown labels mean one hour)."""
@@ -384,6 +402,19 @@ FROM nx WHERE epoch_us(coalesce(nxt, TIMESTAMPTZ '2026-03-05 00:00:00+00')) - ep
 """
 
 
+def high_rate_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a bed's rate stayed above the critical limit, for clinical review."""
+    return mon.high_rate_episodes(resolved_points(_points(spark, data_dir)))
+
+
+HIGH_RATE_EPISODES_SQL = """
+WITH pts AS (SELECT bed_number, ts, arg_max(heart_rate, seq) AS rate FROM stored_points WHERE bed_number IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, count(*) FILTER (WHERE rate <= 120) OVER (PARTITION BY bed_number ORDER BY ts) AS ended FROM pts)
+SELECT bed_number, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_points, max(rate) AS peak, avg(rate) AS mean_heart_rate
+FROM n WHERE rate > 120 GROUP BY bed_number, ended
+"""
+
+
 def bed_level_changes(spark: SparkSession, data_dir: str, first: dt.datetime = utc("2026-03-02T01:00:00Z"),
                       last: dt.datetime = AS_OF) -> DataFrame:
     """Per bed, every hour boundary where the board's alert level changed, for alarm review."""

@@ -9,6 +9,7 @@ session's shared work folder (``spark.checkpoint.dir``) unless ``out_dir`` is gi
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,46 @@ def replicated_write_status(spark: SparkSession, data_dir: str, out_dir: str | N
     return ingest.read_target_status(spark, out).select("batch_id", "target", "n_rows", "ok", "error")
 
 
+def store_targets(out: str) -> list[dict]:
+    """The four stores that take every reading, as files under ``out``; give ``url`` instead of ``path`` for real ones."""
+    same = {"bed_number": "bed_number", "heart_rate": "heart_rate"}
+    stores = [
+        {"name": "influxdb-master", "kind": "points"},
+        {"name": "victoria-metrics", "kind": "metrics"},
+        {"name": "timescaledb", "kind": "sql", "table": "sensor_data", "columns": {"time": "ts", **same}},
+        {"name": "baseline_sql", "kind": "sql", "table": "heart_rate_data",
+         "columns": {"bed_number": "bed_number", "timestamp": "ts", "heart_rate": "heart_rate"}},
+    ]
+    return [{**s, "path": f"{out}/stores/{s['name']}"} for s in stores]
+
+
+def read_stores(spark: SparkSession, targets: list[dict]) -> DataFrame:
+    """What file targets of the kinds ``points``, ``metrics`` and ``sql`` hold, in one form."""
+    parts = []
+    for t in targets:
+        line, table, names = F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+        if t["kind"] == "sql":
+            held = spark.read.parquet(f"{t['path']}/{t['table']}").withColumnsRenamed({c: f"_{f}" for c, f in t["columns"].items()})
+            held = held.withColumnsRenamed({f"_{f}": f for f in t["columns"].values()})
+            table, names = F.lit(t["table"]), F.array(*[F.lit(c) for c in t["columns"]])
+        else:
+            held, line = spark.read.parquet(t["path"]), F.col("line")
+        parts.append(held.select(F.lit(t["name"]).alias("target"), "offset", "bed_number", "ts", "heart_rate", line.alias("line"),
+                                 table.alias("table_name"), names.alias("column_names")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def ingest_to_all_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: dict | None = None) -> DataFrame:
+    """Continuous ingest into all four kinds of store; returns what each of them received."""
+    out = out_dir or fresh_dir(spark, "all_stores")
+    targets = store_targets(out)
+    ingest.run_ingest(spark, source or file_source(data_dir, "reading_messages"), out, targets)
+    still_open = ingest.deliver_open(spark, out, targets)
+    if still_open:
+        raise RuntimeError(f"not delivered: {still_open}")
+    return read_stores(spark, targets)
+
+
 def dedupe_redeliveries_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The readings stream without identical redeliveries: the first copy of each message."""
     out = out_dir or fresh_dir(spark, "dedupe")

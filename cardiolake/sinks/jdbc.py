@@ -1,21 +1,34 @@
-"""Appending readings to SQL stores over JDBC."""
+"""Appending readings to SQL stores over JDBC.
+
+A target names ``url``, ``table`` and optional ``properties``; rows have the table's own columns.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BATCH_SIZE = 1000
 
 
-def sql_rows(points: DataFrame, time_col: str = "time", bed_col: str = "bed_number", rate_col: str = "heart_rate") -> DataFrame:
-    """Readings mapped to the SQL table's column names; nothing is merged or removed."""
-    return points.select(F.col("ts").alias(time_col), F.col("bed_number").alias(bed_col), F.col("heart_rate").alias(rate_col))
+def append_rows(rows: DataFrame, target: dict, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
+    """Append rows in batched INSERTs, one connection per task; nothing is merged or removed."""
+    props = {"batchsize": str(batch_size), **target.get("properties", {})}
+    rows.write.mode("append").jdbc(target["url"], target["table"], properties=props)
+
+
+def read_rows(spark: SparkSession, target: dict) -> DataFrame:
+    return spark.read.jdbc(target["url"], target["table"], properties=target.get("properties"))
+
 
+def missing_copies(new: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``new`` that a table lacks which should hold ``earlier`` and ``new``, repeated rows counted.
 
-def append_jdbc(points: DataFrame, url: str, table: str = "sensor_data", properties: dict | None = None,
-                batch_size: int = DEFAULT_BATCH_SIZE, time_col: str = "time", bed_col: str = "bed_number",
-                rate_col: str = "heart_rate") -> None:
-    """Append readings to ``table`` in batched INSERTs, one connection per task."""
-    props = {"batchsize": str(batch_size), **(properties or {})}
-    sql_rows(points, time_col, bed_col, rate_col).write.mode("append").jdbc(url, table, properties=props)
+    Used when an append was cut off and part of it may be stored.
+    """
+    columns = new.columns
+    held = stored.select(*columns).withColumn("_n", F.lit(1)).unionByName(earlier.withColumn("_n", F.lit(-1)))
+    held = held.groupBy(*columns).agg(F.sum("_n").alias("_held")).where("_held > 0")
+    copies = new.withColumn("_copy", F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1))))
+    same = [copies[c].eqNullSafe(held[c]) for c in columns]
+    return copies.join(held, [*same, copies["_copy"] <= held["_held"]], "left_anti").select(*columns)

@@ -3,55 +3,37 @@
 One checkpointed query reads the topic and, per micro-batch: decodes and validates
 every message, stores the valid readings in a date-partitioned table, dead-letters the
 rest with their raw value and reason, appends one audit line per valid reading,
-publishes the received / invalid / processed / failed counters, and fans the readings
-out to every configured target, recording each target's outcome without letting one
-failure stop the others. No watermark is applied: late and early-clock readings are
+publishes the received / invalid / processed / failed counters, and delivers the readings
+to every configured target (``streaming.delivery``), without letting one failure stop the others. No watermark is applied: late and early-clock readings are
 stored like any other, and retries are all kept. Decoding needs no shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolake.operators.decode import decode_readings
-from cardiolake.operators.ingest import audit_lines, line_protocol
+from cardiolake.operators.ingest import audit_lines
 from cardiolake.sinks.audit import run_stamp
 from cardiolake.session import path_exists
 from cardiolake.sinks.tables import with_reading_date
 from cardiolake.streaming.batches import run_to_end, write_batch
+from cardiolake.streaming.delivery import Deliveries
 from cardiolake.streaming.sources import reading_stream
 
-log = logging.getLogger(__name__)
-
 READINGS = "readings"
 DEAD_LETTERS = "dead_letters"
 AUDIT = "audit"
 COUNTERS = "counters"
 TARGET_STATUS = "target_status"
+STATUS = "target string, of_batch long, n_rows long, ok boolean, error string"
 
 
-def _write_target(rows: DataFrame, target: dict, batch_id: int) -> int:
-    """Write one batch to one target; returns the rows written, raises on failure."""
-    kind = target.get("kind", "parquet")
-    if kind == "parquet":
-        write_batch(rows.select("bed_number", "ts", "heart_rate"), target["path"], batch_id)
-    elif kind == "line_protocol":
-        write_batch(line_protocol(rows).select("line"), target["path"], batch_id, fmt="text")
-    elif kind == "jdbc":
-        from cardiolake.sinks.jdbc import append_jdbc
-
-        append_jdbc(rows, target["url"], target.get("table", "sensor_data"), target.get("properties"))
-    else:
-        raise ValueError(f"unknown target kind {kind!r}")
-    return 0
-
-
-def process_batch(batch: DataFrame, batch_id: int, out: str, targets: list[dict], store: str, rate: int,
+def process_batch(batch: DataFrame, batch_id: int, out: str, deliveries: Deliveries, store: str, rate: int,
                   run_id: str) -> None:
     """Everything ingest does for one micro-batch."""
     spark = batch.sparkSession
@@ -73,18 +55,9 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, targets: list[dict]
                                                      F.lit(run_id).alias("run_id"))
     write_batch(lines, os.path.join(out, AUDIT), batch_id, partition_by=("db", "rate", "run_id"), fmt="text")
 
-    statuses, write_failures = [], 0
-    for target in targets:
-        name = target.get("name", target.get("path", "target"))
-        try:
-            _write_target(valid_rows, target, batch_id)
-            statuses.append((name, received, True, None))
-        except Exception as exc:
-            log.warning("target %s failed for batch %s: %s", name, batch_id, exc)
-            write_failures += received
-            statuses.append((name, received, False, str(exc)))
-    status_df = spark.createDataFrame(statuses, "target string, n_rows long, ok boolean, error string")
-    write_batch(status_df, os.path.join(out, TARGET_STATUS), batch_id)
+    outcomes = deliveries.deliver(batch_id, received)
+    write_failures = sum(n_rows for _, _, n_rows, ok, _ in outcomes if not ok)
+    write_batch(spark.createDataFrame(outcomes, STATUS), os.path.join(out, TARGET_STATUS), batch_id)
 
     counter_row = [(received, invalid, received, invalid + write_failures, write_failures)]
     counters = spark.createDataFrame(counter_row, "received long, invalid long, processed long, failed long, write_failures long")
@@ -107,9 +80,10 @@ def start_ingest(spark: SparkSession, source: dict, out: str, checkpoint: str, t
                  store: str = "baseline", rate: int = 0, trigger: dict | None = None):
     """Start the ingest query; ``trigger`` defaults to processing everything available."""
     run_id = _run_id(spark, out)
+    deliveries = Deliveries(spark, out, targets or [], lambda: read_readings(spark, out))
     stream = reading_stream(spark, source)
     writer = stream.writeStream.queryName(f"ingest_{os.path.basename(out)}").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda df, bid: process_batch(df, bid, out, targets or [], store, rate, run_id))
+    writer = writer.foreachBatch(lambda df, bid: process_batch(df, bid, out, deliveries, store, rate, run_id))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -126,8 +100,15 @@ def read_counters(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_target_status(spark: SparkSession, out: str) -> DataFrame:
-    schema = "target string, n_rows long, ok boolean, error string, batch_id long"
-    return spark.read.schema(schema).parquet(os.path.join(out, TARGET_STATUS))
+    """Every delivery attempt: the target, the batch it was ``of_batch``, and the batch during which it was made."""
+    return spark.read.schema(STATUS + ", batch_id long").parquet(os.path.join(out, TARGET_STATUS))
+
+
+def deliver_open(spark: SparkSession, out: str, targets: list[dict]) -> list[tuple[str, int]]:
+    """Send again what targets refused, without new messages; returns what is still open."""
+    deliveries = Deliveries(spark, out, targets, lambda: read_readings(spark, out))
+    deliveries.deliver()
+    return deliveries.open()
 
 
 def run_ingest(spark: SparkSession, source: dict, out: str, targets: list[dict] | None = None, **kw) -> None:

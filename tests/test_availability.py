@@ -4,6 +4,7 @@ rule against an independent interval computation on the shared tables."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -44,6 +45,31 @@ def test_primary_silence_boundary(spark, gap, events):
         assert got[0]["recovered_at"] == (T0 + dt.timedelta(seconds=1 + gap)).replace(tzinfo=None)
 
 
+@pytest.mark.parametrize("passed,events", [(3, 0), (10, 0), (10.001, 1)])
+def test_startup_event_is_not_due_early(spark, passed, events):
+    got = av.primary_timeouts(_roster(spark), _beats(spark, [("standby1", 0.5)]), T0 + dt.timedelta(seconds=passed))
+    assert got.count() == events
+
+
+def test_backlog_of_overlapping_takeovers(spark):
+    """Long outages of many groups against a comparison of every reading with every takeover."""
+    rng = random.Random(9)
+    at = lambda s: T0 + dt.timedelta(microseconds=s)
+    spans = [(f"g{i}", "silence", at(a), at(a + length)) for i in range(30)
+             for a, length in [(rng.randrange(10**8), rng.choice([1, 10**6, 15 * 10**6, 3 * 10**9]))]]
+    spans += [("edge", "silence", at(5 * 10**6), at(80 * 10**6)), ("late", "startup", None, at(10 * 10**6 + 7)), ("none", "silence", at(-10**9), at(-10**9 + 5))]
+    readings = [(i, str(rng.randrange(12)), at(rng.choice([rng.randrange(4 * 10**9), 10**6 * rng.randrange(100)]))) for i in range(2000)]
+    timeouts = spark.createDataFrame(spans, "group_id string, kind string, last_beat timestamp, due_at timestamp")
+    got = av.takeover_backlog(timeouts, spark.createDataFrame(readings, "offset long, bed_number string, broker_ts timestamp"))
+    want = []
+    for group, kind, last, due in spans:
+        since = last or due - 10 * S
+        held = [r for r in readings if since < r[2] <= due]
+        first = min((r[2] for r in held), default=None)
+        want.append((group, len(held), len({r[1] for r in held}), min((r[0] for r in held), default=None), (due - first).total_seconds() if held else None))
+    assert sorted((r.group_id, r.n_waiting, r.n_beds, r.first_offset, r.longest_wait_s) for r in got.collect()) == sorted(want)
+
+
 def test_primary_startup_and_open_outage(spark):
     beats = _beats(spark, [("master", 12.0)])
     got = av.primary_timeouts(_roster(spark), beats, T0 + dt.timedelta(seconds=40)).collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.operators import monitoring as mon
 from cardiolake.operators.points import latest_writes
+from cardiolake.plans import monitoring as plans
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 3, 5, tzinfo=UTC)
@@ -147,3 +148,21 @@ def test_signal_gaps_include_beds_that_stay_silent(spark):
     points = spark.createDataFrame([("1", at(0)), ("1", at(4)), ("1", at(20)), ("2", at(1)), ("3", at(29))], "bed_number string, ts timestamp")
     got = mon.signal_gaps(points, at(30)).orderBy("bed_number", "gap_start").select("bed_number", "gap_s", F.col("gap_end").isNull())
     assert [tuple(r) for r in got.collect()] == [("1", 960.0, False), ("1", 600.0, True), ("2", 1740.0, True)]
+
+
+def test_episode_over_many_time_buckets(spark):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rates = [121] * 50 + [120] + [0] + [200, 130] + [90] + [121]
+    points = spark.createDataFrame([(bed, start + dt.timedelta(hours=i * step), r) for bed, step in (("1", 1), ("2", 7), ("3", 0.001)) for i, r in enumerate(rates)],
+                                   "bed_number string, ts timestamp, heart_rate int")
+    got = mon.high_rate_episodes(points).orderBy("bed_number", "started_at").collect()
+    assert [(r.bed_number, r.n_points, r.peak, r.mean_heart_rate) for r in got] == [(b, *e) for b in "123" for e in ((50, 121, 121.0), (2, 200, 165.0), (1, 121, 121.0))]
+    assert got[0].ended_at - got[0].started_at == dt.timedelta(hours=49)
+
+
+def test_a_request_needs_a_bed(spark, sf_small):
+    for bed in (None, ""):
+        with pytest.raises(ValueError):
+            plans.one_bed_request(spark, sf_small, bed)
+    unseen = plans.one_bed_request(spark, sf_small, "no such bed", "nonsense").collect()
+    assert [tuple(r) for r in unseen] == [("no such bed", [], [])]
