@@ -35,6 +35,7 @@ ANCHOR = 24
 SPREAD = WINDOW - ANCHOR + 1  # anchor places within one window, and most windows with one anchor
 WIDTH = 80  # bytes kept around an anchor: WINDOW + SPREAD - 1, rounded up to whole 8-byte words
 SEGMENT = 1 << 17
+RANGES = 8  # parts of a bucket that are unpacked one after the other
 SORTED_TEXTS = 16_000  # texts whose suffixes are sorted at a time
 NO_ID = np.iinfo(np.int64).max
 
@@ -42,6 +43,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 BLOCK_SCHEMA = "block int, bucket int, step int, data binary"
+CONTEXT_SCHEMA = "block int, bucket int, data array<binary>"
 RESULT_SCHEMA = "document {document}, n_bytes long, kept binary, spans array<struct<start:long,end:long>>"
 
 
@@ -163,6 +165,11 @@ class Contexts:
         parts = (self.key, self.doc, self.place, self.length, self.rows)
         return zstandard.ZstdCompressor(level=3).compress(b"".join(np.ascontiguousarray(p).tobytes() for p in parts))
 
+    def pack_ranges(self, bucket: int, buckets: int) -> list[bytes]:
+        """The texts of one bucket in ``RANGES`` packets by anchor hash; ``key`` is in ascending order."""
+        edges = np.searchsorted(_bucket_of(self.key, buckets * RANGES) - bucket * RANGES, np.arange(RANGES + 1))
+        return [self.take(slice(a, b)).pack() for a, b in zip(edges, edges[1:])]
+
     @staticmethod
     def unpack(blob: bytes) -> "Contexts":
         raw = zstandard.ZstdDecompressor().decompress(blob)
@@ -369,20 +376,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def send_contexts(texts_: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(texts_) or not len(answers):
-            return _frame([])
+            return pd.DataFrame({"block": [], "bucket": [], "data": []})
         texts_ = _in_order(texts_)
         _, _, distinct, _ = shared_runs(texts_, answers)
         number = int(texts_["block"].iloc[0])
-        return _frame([(number, b, 3, distinct.take(s).pack()) for b, s in _in_buckets(distinct.key, buckets)])
+        rows = [(number, b, distinct.take(s).pack_ranges(b, buckets)) for b, s in _in_buckets(distinct.key, buckets)]
+        return pd.DataFrame(rows, columns=["block", "bucket", "data"])
 
     def answer_contexts(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [Contexts.unpack(d) for d in pdf["data"]]
-        pdf = pdf.drop(columns="data")
-        every = Contexts(*(np.concatenate([getattr(p, k) for p in parts]) for k in ("key", "place", "length", "doc", "rows")))
-        ends = np.cumsum([len(p.key) for p in parts])
-        del parts
+        answers: list[list[np.ndarray]] = [[] for _ in range(len(pdf))]
+        for i in range(RANGES):  # equal anchors lie in one range, so each is answered on its own
+            parts = [Contexts.unpack(packets[i]) for packets in pdf["data"]]
+            ends = np.cumsum([len(p.key) for p in parts])
+            every = Contexts(*(np.concatenate([getattr(p, k) for p in parts]) for k in ("key", "place", "length", "doc", "rows")))
+            del parts
+            for own, bits in zip(answers, np.split(repeated_windows(every), ends[:-1])):
+                own.append(bits)
         pack = zstandard.ZstdCompressor(level=3).compress
-        return _frame([(block, bucket, 4, pack(b.tobytes())) for block, bucket, b in zip(pdf["block"], pdf["bucket"], np.split(repeated_windows(every), ends[:-1]))])
+        return _frame([(block, bucket, 4, pack(np.concatenate(own).tobytes())) for block, bucket, own in zip(pdf["block"], pdf["bucket"], answers)])
 
     def cut(texts_: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(texts_):
@@ -413,7 +424,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     anchors = by_block.applyInPandas(send_anchors, BLOCK_SCHEMA)
     marks = anchors.groupBy("bucket").applyInPandas(answer_anchors, BLOCK_SCHEMA)
-    contexts = by_block.cogroup(marks.groupBy("block")).applyInPandas(send_contexts, BLOCK_SCHEMA)
+    contexts = by_block.cogroup(marks.groupBy("block")).applyInPandas(send_contexts, CONTEXT_SCHEMA)
     repeats = contexts.groupBy("bucket").applyInPandas(answer_contexts, BLOCK_SCHEMA)
     schema = RESULT_SCHEMA.format(document=texts.schema["document"].dataType.simpleString())
     return by_block.cogroup(marks.unionByName(repeats).groupBy("block")).applyInPandas(cut, schema)
