@@ -3,7 +3,8 @@
 All rolling two-word hashes of a text are joined to the places they have in known notices. A
 match votes for its diagonal: place in the text less place in the notice. A notice that stands
 in the text word for word puts all its votes on one diagonal; changed or missing words move
-votes to neighbouring diagonals, which are merged before the span is verified.
+votes to neighbouring diagonals, which are merged. The merged span is then verified: only distinct
+places of the notice count, and only if they stand about as close together as in the notice.
 """
 
 from __future__ import annotations
@@ -49,26 +50,33 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """License notices of every row: counts and places of exact phrases, labels and a score.
 
     ``score`` is the largest share of a notice that the text holds, 1 for an exact phrase and 0
-    where nothing is found. Null texts count as empty. Rows that share an id stay apart.
+    where nothing is found. Null texts count as empty. Rows that share an id stay apart. Texts may have any
+    length. Of several equal spans each exact phrase counts. Other columns are ignored.
     """
     # The Kelvin sign is the one letter whose lower case would turn into a plain a-z letter.
     text = F.lower(F.replace(F.coalesce(docs[text_col], F.lit("")), F.lit("K"), F.lit("å")))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].alias("doc_id"), F.array_remove(F.split(text, SEPARATORS), "").alias("words"))
-    pair = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
-    grams = rows.select("row", "doc_id", "words", F.size("words").alias("n_words"), F.posexplode(F.concat(pair, F.array(F.xxhash64(F.lit(""), F.lit(""))))).alias("at", "gram"))
+    # Each pair brings its own words along, so that no row repeats the whole text.
+    pair = F.transform("words", lambda w, i: F.struct(w.alias("one"), F.coalesce(F.get("words", i + 1), F.lit("")).alias("two")))
+    none = F.array(F.struct(F.lit("").alias("one"), F.lit("").alias("two")))
+    pairs = rows.select("row", "doc_id", F.size("words").alias("n_words"), F.posexplode(F.concat(pair, none)).alias("at", "pair"))
+    grams = pairs.withColumn("gram", F.xxhash64("pair.one", "pair.two"))
     templates = F.broadcast(_templates(docs.sparkSession))  # a fixed list of notices
-    word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    hits = grams.join(templates, "gram").where((word(F.col("at")) == F.col("first")) & (word(F.col("at") + 1) == F.col("second")))
+    hits = grams.join(templates, "gram").where((F.col("pair.one") == F.col("first")) & (F.col("pair.two") == F.col("second")))
     keys = ["row", "doc_id", "n_words"]
-    diagonals = hits.groupBy(*keys, "template", "label", "grams", "exact", (F.when(F.col("template") >= 0, F.col("at") - F.col("place")).otherwise(0)).alias("diagonal")).agg(F.count("*").alias("votes"))
+    diagonals = hits.groupBy(*keys, "template", "label", "grams", "exact", (F.when(F.col("template") >= 0, F.col("at") - F.col("place")).otherwise(0)).alias("diagonal")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))).alias("places"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    diagonals = diagonals.withColumn("votes", F.bit_count("places"))
     in_order = W.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(in_order) > MAX_SHIFT).cast("int"), F.lit(0))
+    # A chain of diagonals that reaches further than a notice counts by its best diagonal alone.
+    close = F.max("last_at") - F.min("first_at") < F.max("grams") + 2 * MAX_SHIFT
     spans = (
         diagonals.where("exact and votes = grams or not exact")
         .withColumn("apart", F.when(F.col("exact"), F.lit(1)).otherwise(apart))
         .withColumn("span", F.sum("apart").over(in_order))
         .groupBy(*keys, "template", "label", "grams", "exact", "span")
-        .agg(F.min("diagonal").alias("start"), F.least(F.sum("votes"), F.max("grams")).alias("votes"))
+        .agg(F.min("diagonal").alias("start"), F.when(close, F.bit_count(F.bit_or("places"))).otherwise(F.max("votes")).alias("votes"))
         .withColumn("coverage", F.col("votes") / F.col("grams"))
         .where(F.col("coverage") >= MIN_COVERAGE)
     )

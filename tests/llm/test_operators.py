@@ -56,6 +56,12 @@ def test_changed_notice_is_found(spark):
     assert got.labels == "mit" and 0.75 <= got.score < 1
 
 
+def test_repeated_words_are_no_notice(spark):
+    texts = ["mit license, mit license, mit license", "released under the mit license " * 3, "the mit " * 50 + "released under the mit license", "released x x x x x under the y y y y y y mit license"]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in got} == {0: ("", 0.0), 1: ("mit", 1.0), 2: ("mit", 1.0), 3: ("", 0.0)}
+
+
 def simple_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     if not words:
