@@ -83,6 +83,7 @@ class WordEncoder:
 def encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file, loaded once per Python process."""
     if path not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process per core already
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
 
@@ -102,12 +103,14 @@ def write_token_files(docs: DataFrame, out: str, tokenizer_path: str, end_id: in
     number of tokens in all shards before it.
     """
     spark = ready(docs.sparkSession)
+    spark.sparkContext.addFile(tokenizer_path)
+    tokenizer_name = os.path.basename(tokenizer_path)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
+        from pyspark import SparkFiles, TaskContext
 
         fs, folder = storage(out)
-        enc = encoder(tokenizer_path)
+        enc = encoder(SparkFiles.get(tokenizer_name))
         end = np.array([end_id], enc.dtype).tobytes()
         ids, lengths, name = [], [], f"shard-{uuid.uuid4().hex}"
         fs.create_dir(folder, recursive=True)
