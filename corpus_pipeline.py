@@ -6,7 +6,7 @@ again alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardiolake.llm import decontamination, pieces, quality, repeats, simhash
 from cardiolake.llm.common import stored
@@ -26,11 +26,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash.keep_one_per_group(docs)
 
 
+def _whole_characters(text: Column, spans: Column) -> Column:
+    """The text without ``spans`` of its bytes; what a cut leaves of a character goes too."""
+    data = F.hex(F.coalesce(text, F.lit("")))
+    begin = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    end = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text).cast("long")))
+    part = lambda a, i: F.substring(data, (2 * a + 1).cast("int"), (2 * (F.get(end, i) - a)).cast("int"))
+    # In hexadecimal UTF-8, bytes 80 to BF continue a character; C, D, E and F begin one of 2, 2, 3 and 4 bytes.
+    whole = lambda p: F.regexp_replace(p, r"^([89AB].)+|([CDEF].|[EF].[89AB].|F.[89AB].[89AB].)$", "")
+    return F.unhex(F.array_join(F.transform(begin, lambda a, i: whole(part(a, i))), "")).cast("string")
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those of which nothing is left go."""
     cut = repeats.remove_repeats(docs)
-    # A cut inside a character leaves part of its bytes, which are dropped too.
-    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD"), F.lit("")))
+    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(_whole_characters(F.col("document.text"), F.col("spans")))
     changed = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return cut.where((F.octet_length("kept") > 0) | (F.size("spans") == 0)).select(changed.alias("document")).select("document.*")
 
