@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardiolake.llm.common import components, ready, stored
 from cardiolake.llm.simhash import row_hash
@@ -29,10 +29,10 @@ SKETCH_BITS = 512
 _RNG = np.random.default_rng(12)
 FACTORS = _RNG.integers(0, 1 << 32, SAMPLES, np.uint32) | np.uint32(1)
 PLACES = _RNG.integers(0, 1 << 64, SAMPLES, np.uint64)
-BLOCK_SETS = 2000
+BLOCK_SETS = 5000
 BLOCK_SHINGLES = 4_000_000
 DEALS = 3
-SIGNED = "id long, row long, set binary, n long, bands array<long>, sketch binary, shingles binary"
+SIGNED = "id long, row long, set binary, n long, bands array<long>, sketch binary"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -52,6 +52,10 @@ def shingle_set(text: bytes, words: int = 3) -> np.ndarray:
     return np.unique(joined)
 
 
+def set_digest(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
@@ -75,14 +79,6 @@ def most_bits(percent: int, deviations: float = 5.5) -> int:
     return int(np.ceil(SKETCH_BITS * share + deviations * spread))
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets share at least ``percent`` of their union."""
-    if len(a) > len(b):
-        a, b = b, a
-    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
 def linked_sets(sets: list[np.ndarray], sketches: np.ndarray, labels: np.ndarray, asks: np.ndarray, percent: int) -> np.ndarray:
     """The smallest row that each row is linked to, over links of rows that ask with any row.
 
@@ -93,19 +89,26 @@ def linked_sets(sets: list[np.ndarray], sketches: np.ndarray, labels: np.ndarray
     np.minimum.at(first, root, np.arange(len(root)))
     root = first[root]
     size, limit = np.array([len(s) for s in sets]), most_bits(percent)
+    # Shingles as small numbers, so that a set is a row of marks and an intersection a count of them.
+    numbers = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(size)[:-1])
+    marks = np.zeros(max(int(n.max()) for n in numbers) + 1, np.int32)
     for i in np.flatnonzero(asks):
         open_ = np.flatnonzero((root != root[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
-        bits = np.bitwise_count(sketches[open_] ^ sketches[i]).sum(axis=1)
-        near = np.argsort(bits, kind="stable")[: np.count_nonzero(bits <= limit)]
-        for j in open_[near]:
-            if root[i] != root[j] and similar(sets[i], sets[j], percent):
-                low, high = sorted((root[i], root[j]))
-                root[root == high] = low
+        near = open_[np.bitwise_count(sketches[open_] ^ sketches[i]).sum(axis=1) <= limit]
+        if not len(near):
+            continue
+        marks[numbers[i]] = 1
+        both = np.add.reduceat(marks[np.concatenate([numbers[j] for j in near])], np.r_[0, np.cumsum(size[near])[:-1]])
+        marks[numbers[i]] = 0
+        linked = near[100 * both >= percent * (size[near] + size[i] - both)]
+        if len(linked):
+            roots = np.append(root[linked], root[i])
+            root[np.isin(root, roots)] = roots.min()
     return root
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Per document its distinct shingles, their digest ``set``, the keys of its bands and its odd sketch."""
+    """Per document the digest ``set`` of its distinct shingles, the keys of its bands and its odd sketch."""
     columns = [c.split()[0] for c in SIGNED.split(", ")]
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,18 +117,21 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataF
             for id_, row, text in zip(b["id"], b["row"], b["text"]):
                 shingles = shingle_set(text or b"", words)
                 if not len(shingles):
-                    out.append((id_, row, None, 0, None, None, None))
+                    out.append((id_, row, None, 0, None, None))
                     continue
                 samples = min_hashes(shingles)
                 bands = [xxhash.xxh64_intdigest(band.tobytes(), i) for i, band in enumerate(samples.reshape(BANDS, BAND_ROWS))]
-                data = shingles.tobytes()
-                out.append((id_, row, xxhash.xxh3_128_digest(data), len(shingles), np.array(bands, np.uint64).view(np.int64), odd_sketch(samples), data))
+                out.append((id_, row, set_digest(shingles), len(shingles), np.array(bands, np.uint64).view(np.int64), odd_sketch(samples)))
             frame = pd.DataFrame(out, columns=columns)
             frame["id"] = b["id"].to_numpy() if len(b) else frame["id"]
             yield frame
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), row_hash(docs).alias("row"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(sign, SIGNED)
+    return keyed_texts(docs, text_col, F.col(id_col).cast("long").alias("id")).mapInPandas(sign, SIGNED)
+
+
+def keyed_texts(docs: DataFrame, text_col: str, *others: Column) -> DataFrame:
+    """Texts as bytes, with ``row``, a hash of the whole row."""
+    return docs.select(*others, row_hash(docs).alias("row"), F.col(text_col).cast("binary").alias("text"))
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -146,21 +152,21 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         yield pd.concat(rest)
 
 
-def _compare(dealt: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between the sets of each key; rows hold ``set``, ``label``, ``asks``, ``sketch`` and ``shingles``."""
+def _compare(dealt: DataFrame, keys: list[str], words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the sets of each key; rows hold ``set``, ``label``, ``asks``, ``sketch`` and a ``text`` with that set."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": [], "b": []}, dtype=object)
         for g in _groups(batches, keys):
             g = g.sort_values("asks").drop_duplicates("set", keep="last")
-            sets = [np.frombuffer(s, np.uint64) for s in g["shingles"]]
+            sets = [shingle_set(t, words) for t in g["text"]]
             sketches = np.frombuffer(b"".join(g["sketch"]), np.uint64).reshape(len(g), -1)
             root = linked_sets(sets, sketches, g["label"].to_numpy(), g["asks"].to_numpy(), percent)
             at, names = np.flatnonzero(root != np.arange(len(root))), g["set"].to_numpy()
             if len(at):
                 yield pd.DataFrame({"a": names[at], "b": names[root[at]]})
 
-    rows = dealt.select(*keys, "set", "label", "asks", "sketch", "shingles")
+    rows = dealt.select(*keys, "set", "label", "asks", "sketch", "text")
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a binary, b binary")
 
 
@@ -170,9 +176,11 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.drop("label").join(group.select(F.col("node").alias("set"), F.col("root").alias("first")), "set", "left").withColumn("label", F.coalesce("first", "set")).drop("first")
 
 
-def set_links(sets: DataFrame, percent: int) -> DataFrame:
+def set_links(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that join all distinct sets of at least ``percent`` similarity: ``a``, ``b``.
 
+    ``row`` names for each set one of the rows of ``texts`` that have it; only texts of candidates are read again.
+
     A candidate group that fits one task is compared there. A larger one is dealt to blocks, a few times
     anew, which links nearly all of it; then only the sets outside its largest linked part are compared with all
     blocks. So no task holds more than two blocks, and no link is left out.
@@ -182,19 +190,19 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     shared = keys.join(leaders, ["band", "key"]).where(F.col("set") != F.col("leader")).select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     group = components(stored(shared, "shared-bands"))
     group = group.select(F.col("node").alias("set"), "root").unionByName(group.select(F.col("root").alias("set"), "root").distinct()).distinct()
-    members = sets.select("set", "n", "sketch", "shingles").join(group, "set")
     blocks = F.ceil(F.greatest(F.count("*") / F.lit(BLOCK_SETS), F.sum("n") / F.lit(BLOCK_SHINGLES))).cast("int")
     sized = stored(group.join(sets.select("set", "n"), "set").groupBy("root").agg(blocks.alias("blocks")), "candidate-groups")
-    members = members.join(sized, "root").withColumn("label", F.col("set")).withColumn("asks", F.lit(True))
+    members = sets.select("set", "n", "sketch", "row").join(group, "set").join(sized, "root")
+    members = members.join(texts, "row").dropDuplicates(["row", "set"]).withColumn("label", F.col("set")).withColumn("asks", F.lit(True))
     own = lambda n, deal: F.pmod(F.xxhash64("set", F.lit(deal)), n).cast("int")
-    found = stored(_compare(members.withColumn("block", own(F.col("blocks"), 0)), ["root", "block"], percent), "set-links")
+    found = stored(_compare(members.withColumn("block", own(F.col("blocks"), 0)), ["root", "block"], words, percent), "set-links")
     if sized.where("blocks > 1").isEmpty():
         return found
 
     large = stored(members.where("blocks > 1"), "large-groups")
     for deal in range(1, DEALS):
         dealt = _labelled(large, found).withColumn("block", own(F.col("blocks"), deal))
-        found = found.unionByName(stored(_compare(dealt, ["root", "block"], percent), "set-links"))
+        found = found.unionByName(stored(_compare(dealt, ["root", "block"], words, percent), "set-links"))
     parts = stored(_labelled(large, found), "linked-parts")
     largest = parts.groupBy("root", "label").count().groupBy("root").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     parts = parts.join(largest, "root")
@@ -203,7 +211,7 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     held = parts.join(asked, "root").withColumn("block", own(F.col("blocks"), DEALS)).withColumn("part", every("asked")).withColumn("asks", F.lit(False))
     asks = outside.join(asked, "root").withColumn("part", own(F.col("asked"), DEALS)).withColumn("block", every("blocks"))
-    last = _compare(held.unionByName(asks), ["root", "block", "part"], percent)
+    last = _compare(held.unionByName(asks), ["root", "block", "part"], words, percent)
     return found.unionByName(stored(last, "set-links"))
 
 
@@ -219,12 +227,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ready(docs.sparkSession)
     rows = stored(signatures(docs, id_col, text_col, words), "shingle-sets")
-    known = rows.where(F.col("set").isNotNull())
-    # The same set is signed alike everywhere, so any of its rows will do; the smallest is taken.
-    first = known.groupBy("set").agg(F.min(F.struct("id", "row")).alias("first"), F.min("id").alias("least"))
-    one = known.join(first.select("set", F.col("first.id").alias("id1"), F.col("first.row").alias("row1")), "set")
-    sets = one.where(F.col("id").eqNullSafe(F.col("id1")) & (F.col("row") == F.col("row1"))).dropDuplicates(["set"]).select("set", "n", "bands", "sketch", "shingles")
-    group = components(set_links(stored(sets, "distinct-sets"), percent))
+    # Rows with one set have equal signatures, so any of them will do.
+    same = [F.any_value(c).alias(c) for c in ("n", "bands", "sketch")]
+    first = stored(rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("least"), F.min("row").alias("row"), *same), "distinct-sets")
+    group = components(set_links(first, keyed_texts(docs, text_col), words, percent))
     named = first.join(group.select(F.col("node").alias("set"), "root"), "set", "left").select("set", "least", F.coalesce("root", "set").alias("root"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
     labels = named.join(least, "root").select("set", "component_id")
