@@ -12,4 +12,7 @@ Each module holds one operator and the query that applies it to a table:
 - ``token_files``     memory-mapped files of token ids
 - ``decontamination`` documents that hold benchmark items
 - ``neighbours``      approximate nearest neighbours with an inverted multi-index
+- ``hard_negatives``  hard negatives for contrastive training, found with a packed R-tree
+- ``odd_sketches``    near-duplicate documents by shared word shingles
+- ``prefix_trie``     shared openings of conversations, and what packing them once saves
 """
