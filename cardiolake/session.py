@@ -96,9 +96,10 @@ def ship_package(spark: SparkSession) -> None:
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(work_root(spark), f"cardiolake-{uuid.uuid4().hex[:8]}.zip")
-    if not target.startswith(("file:", "/")):
-        raise RuntimeError("ship the package with --py-files when the work folder is not on a local path")
-    local = target[len("file:"):] if target.startswith("file:") else target
+    if target.startswith(("file:", "/")):
+        local = target.removeprefix("file:")
+    else:  # only this process reads the archive, and Spark sends it to the executors
+        local = os.path.join(tempfile.mkdtemp(prefix="cardiolake-"), os.path.basename(target))
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):

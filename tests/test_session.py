@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cardiolake import session
@@ -50,3 +52,17 @@ def test_local_session_without_setting_gets_one_private_folder():
 def test_cluster_session_without_setting_is_refused():
     with pytest.raises(RuntimeError):
         session.work_root(_Session("yarn", {}))
+
+
+def test_package_is_shipped_when_the_work_folder_is_remote(spark, monkeypatch):
+
+    sent = []
+    before = spark.conf.get("spark.cardiolake.shipped", "false")
+    monkeypatch.setattr(session, "work_root", lambda _: "hdfs://store/work")
+    monkeypatch.setattr(type(spark.sparkContext), "addPyFile", lambda _, path: sent.append(path))
+    try:
+        spark.conf.set("spark.cardiolake.shipped", "false")
+        session.ship_package(spark)
+    finally:
+        spark.conf.set("spark.cardiolake.shipped", before)
+    assert len(sent) == 1 and os.path.getsize(sent[0]) > 1000
