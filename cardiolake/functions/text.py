@@ -22,6 +22,15 @@ def json_string(text: Column) -> Column:
     return arr.substr(F.lit(2), F.length(arr) - F.lit(2))
 
 
+def ascii_json_string(text: Column) -> Column:
+    """As ``json_string``, with other than ASCII characters as escapes of their UTF-16 units."""
+    literal = json_string(text)
+    units = F.regexp_extract_all(F.lower(F.hex(F.encode(literal, "UTF-16BE"))), F.lit("(....)"))
+    plain = lambda unit: F.char(F.conv(unit, 16, 10).cast("int"))
+    escaped = F.transform(units, lambda unit: F.when(unit < "0080", plain(unit)).otherwise(F.concat(F.lit("\\u"), unit)))
+    return F.when(literal.rlike(r"^[\x00-\x7F]*\z"), literal).otherwise(F.array_join(escaped, ""))
+
+
 def line_protocol_tag(text: Column) -> Column:
     """Escape a tag value for the point-store line protocol: comma, '=' and space."""
     return F.regexp_replace(text, r"([,= ])", r"\\$1")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardiolake.functions.timeparse import seconds_between
 from cardiolake.session import materialize
 from cardiolake.operators.intervals import summarize_within
-from cardiolake.operators.sequence import fill_forward, with_neighbors
+from cardiolake.operators.sequence import fill_forward, with_neighbors, with_running_total
 
 LIVENESS_MAX_AGE_S = 10.0
 PRIMARY_STARTUP_GRACE_S = 10      # first standby: a primary beat is expected within 10 s of its start
@@ -126,6 +126,50 @@ def takeover_backlog(timeouts: DataFrame, readings: DataFrame, grace_s: float =
         seconds_between(F.col("due_at"), F.col("first_at")).alias("longest_wait_s"))
 
 
+def active_spans(beats: DataFrame, as_of: dt.datetime, max_age_s: float = LIVENESS_MAX_AGE_S) -> DataFrame:
+    """Longest stretches in which a consumer counts as active, from a beat until ``max_age_s`` after its last one."""
+    consumer = ["group_id", "consumer_id"]
+    nb = with_neighbors(beats.select(*consumer, "arrival", "offset"), consumer, "arrival", ["offset"], ["arrival"])
+    apart = lambda later, earlier: F.unix_micros(later) - F.unix_micros(earlier) > int(max_age_s * US)
+    opens = F.col("prev_arrival").isNull() | apart("arrival", "prev_arrival")
+    closes = F.col("next_arrival").isNull() | apart("next_arrival", "arrival")
+    until = F.least(_plus_seconds(F.col("arrival"), max_age_s), F.lit(as_of).cast("timestamp"))
+    edges = nb.select(*consumer, "arrival", "offset", opens.alias("opens"), F.when(closes, until).alias("to_ts")).where("opens OR to_ts IS NOT NULL")
+    paired = with_neighbors(edges, consumer, "arrival", ["offset"], ["to_ts"])
+    return paired.where("opens").select(*consumer, F.col("arrival").alias("from_ts"), F.coalesce("to_ts", "next_to_ts").alias("to_ts")).where("from_ts < to_ts")
+
+
+def double_write_periods(beats: DataFrame, readings: DataFrame, as_of: dt.datetime, max_age_s: float = LIVENESS_MAX_AGE_S) -> DataFrame:
+    """When at least two consumers of a group were active at once, and the readings they may both have written.
+
+    A running count of active consumers finds the periods. ``readings`` are the valid messages of the
+    topic, which every group reads whole.
+    """
+    spans = materialize(active_spans(beats, as_of, max_age_s))
+    steps = spans.select("group_id", F.inline(F.array(*[
+        F.struct(F.unix_micros(at).alias("at"), F.lit(step).alias("step")) for at, step in (("from_ts", 1), ("to_ts", -1))])))
+    steps = steps.groupBy("group_id", "at").agg(F.sum("step").alias("step"))
+    active = with_running_total(steps, ["group_id"], "at", "step", "active", 3600 * US)
+    active = active.select("group_id", F.timestamp_micros("at").alias("from_ts"), (F.col("active") > 1).alias("double"))
+    changes = with_neighbors(active, ["group_id"], "from_ts", [], ["double"]).where(F.col("double") != F.coalesce("prev_double", F.lit(False)))
+    changes = changes.select("group_id", "from_ts", "double", F.col("from_ts").alias("at"))
+    periods = materialize(with_neighbors(changes, ["group_id"], "from_ts", [], ["at"]).where("double").select(
+        "group_id", "from_ts", F.col("next_at").alias("to_ts")))
+
+    # Periods meet the consumers' spans within the same hours only.
+    hour = lambda ts: F.floor(F.unix_seconds(ts) / 3600)
+    by_hour = lambda df: df.withColumn("hour", F.explode(F.sequence(hour("from_ts"), hour("to_ts"))))
+    own = by_hour(spans).select("group_id", "hour", "consumer_id", F.col("from_ts").alias("_from"), F.col("to_ts").alias("_to"))
+    who = by_hour(periods).join(own, ["group_id", "hour"]).where("_from < to_ts AND from_ts < _to").groupBy("group_id", "from_ts").agg(
+        F.array_sort(F.collect_set("consumer_id")).alias("consumers"))
+
+    arrived = readings.select(F.col("broker_ts").alias("at"), F.lit(0).alias("item"), "offset")
+    just_before = F.timestamp_micros(F.unix_micros("from_ts") - 1)  # a reading at the first instant belongs to the period
+    held = summarize_within(arrived, periods.withColumn("after", just_before), ["group_id", "from_ts"], "after", "to_ts")
+    return periods.join(who, ["group_id", "from_ts"]).join(held, ["group_id", "from_ts"], "left").select(
+        "group_id", "from_ts", "to_ts", "consumers", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_readings"))
+
+
 def lock_states(role_changes: DataFrame) -> DataFrame:
     """Per group and change time: whether the lock is held after it and by whom.
 

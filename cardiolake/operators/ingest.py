@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.digits import ascii_digits
-from cardiolake.functions.text import exposition_label, json_string, line_protocol_tag
+from cardiolake.functions.text import ascii_json_string, exposition_label, json_string, line_protocol_tag
 from cardiolake.functions.timeparse import iso_utc_micros, iso_utc_millis, seconds_between, utc_hour
+from cardiolake.operators.sequence import with_line_position
 
 # Patterns of the monitor export: the first bed and the first heart-rate field.
 # (?U) makes \d match any Unicode decimal digit.
@@ -101,6 +102,19 @@ def encode_readings(points: DataFrame) -> DataFrame:
     return points.select("*", F.col("bed_number").alias("key"), value.alias("value"))
 
 
+def replay_messages(extracted: DataFrame, start: dt.datetime, interval_s: int) -> DataFrame:
+    """Extracted readings as producer messages, one every ``interval_s`` seconds from ``start`` in order of the export.
+
+    Bed numbers may hold any Unicode digits; the producer's JSON is plain ASCII.
+    """
+    sent = with_line_position(extracted.select("file_name", "line_no", "bed_number", "heart_rate"))
+    sent = sent.withColumn("ts", F.timestamp_seconds(F.unix_seconds(F.lit(start).cast("timestamp")) + F.col("pos") * interval_s))
+    value = F.concat(
+        F.lit('{"bed_number": '), ascii_json_string(F.col("bed_number")), F.lit(', "timestamp": "'), iso_utc_millis(F.col("ts")),
+        F.lit('", "heart_rate": '), F.col("heart_rate").cast("string"), F.lit("}"))
+    return sent.select("pos", "file_name", "line_no", "ts", F.col("bed_number").alias("key"), value.alias("value"))
+
+
 def line_protocol(points: DataFrame) -> DataFrame:
     """``heart_rate,bed_number=<tag> heart_rate=<n>i <ns>`` per reading."""
     ns = (F.unix_micros("ts") * F.lit(1000)).cast("string")

@@ -10,8 +10,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.functions.timeparse import parse_iso_instant
-from cardiolake.operators.sequence import with_neighbors
+from cardiolake.functions.timeparse import parse_iso_instant, seconds_between
+from cardiolake.operators.sequence import with_neighbors, with_running_total
+from cardiolake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -171,6 +172,87 @@ def write_throughput_report(entries: DataFrame) -> DataFrame:
                       gap.alias("avg_gap_ms"))
 
 
+def with_write_log(files: DataFrame, limit_s: int = TEST_DURATION_S) -> DataFrame:
+    """Producer logs of an inventory with ``write_path``, the write log of the same test (NULL without one).
+
+    A test starts its consumer just before its producer. So this is the latest write log of the same
+    store and rate that began at most ``limit_s`` before the producer's; the smallest path wins a tie.
+    Logs meet only within spans of ``limit_s``, however many tests a store and rate have.
+    """
+    began = parse_iso_instant(F.regexp_replace("run_id", "^(.{4})(..)(..T..)(..)(..)$", "$1-$2-$3:$4:$5"))
+    timed = files.select("kind", "path", "db", "rate", "run_id", F.unix_seconds(began).alias("_began"))
+    span = F.floor(F.col("_began") / F.lit(limit_s)).cast("long")
+    sent = timed.where(F.col("kind") == "per_message").withColumn("_span", span)
+    written = timed.where(F.col("kind") == "writes").select(
+        "db", "rate", F.col("path").alias("write_path"), F.col("_began").alias("_write_began"),
+        F.explode(F.array(span, span + 1)).alias("_span"))
+    age = F.col("_began") - F.col("_write_began")
+    nearest = sent.join(written, ["db", "rate", "_span"]).where(age.between(0, limit_s)).groupBy("path").agg(
+        F.min(F.struct(age.alias("age"), "write_path")).alias("_nearest"))
+    return sent.join(nearest, "path", "left").select("path", "db", "rate", "run_id", F.col("_nearest.write_path").alias("write_path"))
+
+
+def sent_messages(lines: DataFrame) -> DataFrame:
+    """Messages of producer logs, one per line below the header that isn't blank; ``sent_at`` is NULL if unreadable."""
+    keyed = with_run_key(lines).where((F.col("kind") == "per_message") & (F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
+    sent_at = F.when(F.col("line").contains(","), parse_iso_instant(F.trim(F.substring_index("line", ",", 1))))
+    return keyed.select("path", "line_no", sent_at.alias("sent_at"))
+
+
+def delivery_report(lines: DataFrame) -> DataFrame:
+    """Per producer log: messages sent, written by the consumer of the same test, and lost between them.
+
+    ``n_lost`` is negative where the consumer wrote more than was sent, as after a redelivery.
+    """
+    sent = sent_messages(lines).groupBy("path").agg(F.count(F.lit(1)).alias("n_sent"), F.min("sent_at").alias("first_sent"))
+    written = write_log_entries(lines).groupBy(F.col("path").alias("write_path")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("logged_at").alias("first_written"))
+    n_sent = F.coalesce("n_sent", F.lit(0)).cast("bigint")
+    n_written = F.when(F.col("write_path").isNotNull(), F.coalesce("n", F.lit(0))).cast("bigint")
+    runs = with_write_log(run_inventory(lines)).join(sent, "path", "left").join(written, "write_path", "left")
+    return runs.select("path", "db", "rate", "run_id", "write_path", n_sent.alias("n_sent"), n_written.alias("n_written"),
+                       (n_sent - n_written).alias("n_lost"),
+                       seconds_between(F.col("first_written"), F.col("first_sent")).alias("first_write_delay_s"))
+
+
+def latency_report(lines: DataFrame) -> DataFrame:
+    """Per producer log: how long its messages took to be written, and how many waited at the worst moment.
+
+    The topic keeps the order, so line k + 1 of a producer log (after its header) and line k of the
+    write log are one message. That holds only where no message is missing: the logs are
+    ``comparable`` if their last line numbers say so. Messages with an unreadable time don't count.
+    """
+    last = lines.groupBy("path").agg(F.max("line_no").alias("last_line"))
+    runs = with_write_log(run_inventory(lines)).join(last, "path").join(
+        last.select(F.col("path").alias("write_path"), F.col("last_line").alias("last_write")), "write_path", "left")
+    runs = materialize(runs.withColumn("comparable", F.coalesce(F.col("last_line") == F.col("last_write") + 1, F.lit(False))))
+
+    # One write log may serve two producer logs, so writes are joined to producers, not the other way round.
+    sent = sent_messages(lines).where(F.col("sent_at").isNotNull()).select(
+        "path", (F.col("line_no") - 1).alias("line_no"), F.unix_micros("sent_at").alias("sent"))
+    written = write_log_entries(lines).select(F.col("path").alias("write_path"), "line_no", F.unix_micros("logged_at").alias("written"))
+    written = written.join(runs.where("comparable").select("path", "write_path"), "write_path")
+    messages = materialize(sent.join(written, ["path", "line_no"]).select("path", "sent", "written"))
+
+    delay = F.col("written") - F.col("sent")
+    totals = messages.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.sum(delay).alias("total"), F.max(delay).alias("longest"))
+    delays = messages.groupBy("path", delay.alias("delay")).agg(F.count(F.lit(1)).alias("equal"))
+    ranked = with_running_total(delays, ["path"], "delay", "equal", "upto", 1_000_000).join(totals.select("path", "n"), "path")
+    p95 = ranked.where(F.col("upto") * 100 >= F.col("n") * 95).groupBy("path").agg(F.min("delay").alias("p95"))
+
+    steps = messages.where("sent < written").select(
+        "path", F.inline(F.array(*[F.struct(F.col(at).alias("at"), F.lit(step).alias("step")) for at, step in (("sent", 1), ("written", -1))])))
+    steps = steps.groupBy("path", "at").agg(F.sum("step").alias("step"))
+    waiting = with_running_total(steps, ["path"], "at", "step", "waiting", 60_000_000).groupBy("path").agg(F.max("waiting").alias("peak"))
+
+    out = runs.join(totals, "path", "left").join(p95, "path", "left").join(waiting, "path", "left")
+    seconds = lambda micros: F.col(micros) / F.lit(1_000_000.0)
+    return out.select(
+        "path", "db", "rate", "run_id", "write_path", "comparable", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_messages"),
+        (seconds("total") / F.col("n")).alias("mean_delay_s"), seconds("p95").alias("p95_delay_s"), seconds("longest").alias("max_delay_s"),
+        F.when(F.col("n") > 0, F.coalesce("peak", F.lit(0))).cast("bigint").alias("peak_waiting"))
+
+
 def chart_series(store: DataFrame, producer: DataFrame, writes: DataFrame) -> DataFrame:
     """Each summary metric against offered rate, one series per store, runs averaged."""
     def series(df: DataFrame, source: str, metric: str) -> DataFrame:

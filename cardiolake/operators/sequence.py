@@ -92,6 +92,22 @@ def with_position(
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_before") + F.col("_rn")).cast("int").alias(name))
 
 
+def with_line_position(lines: DataFrame, name: str = "pos", chunk_lines: int = 100_000) -> DataFrame:
+    """Add each line's position over all files, from 0, by ``file_name`` and ``line_no``.
+
+    Lines are numbered within chunks of their file. What comes before a chunk is a prefix sum over the
+    chunks of its file, and one over whole files, so only a row per file passes one task.
+    """
+    b = lines.withColumn(BUCKET, F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+    inner = b.withColumn("_rn", F.row_number().over(Window.partitionBy("file_name", BUCKET).orderBy("line_no")))
+    chunks = b.groupBy("file_name", BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    files = chunks.groupBy("file_name").agg(F.sum("_n").alias("_n")).select("file_name", earlier(Window.orderBy("file_name")).alias("_files"))
+    chunks = chunks.select("file_name", BUCKET, earlier(Window.partitionBy("file_name").orderBy(BUCKET)).alias("_chunks"))
+    joined = inner.join(chunks, ["file_name", BUCKET]).join(files, "file_name")
+    return joined.select(*[F.col(c) for c in lines.columns], (F.col("_files") + F.col("_chunks") + F.col("_rn") - 1).alias(name))
+
+
 def fill_forward(
     df: DataFrame,
     keys: Sequence[str],
@@ -139,3 +155,20 @@ def with_running_count(
     hits = hits.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_before"))
     joined = inner.join(hits, on=[*keys, BUCKET], how="left")
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_before") + F.col("_in")).alias(name))
+
+
+def with_running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, width: int) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the key up to and including each row.
+
+    ``order`` is a whole-number column whose values are distinct within a key; each window
+    covers ``width`` of them.
+    """
+    keys = list(keys)
+    b = df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(int(width))).cast("long"))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = b.withColumn("_in", F.sum(value).over(w))
+    ws = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_n"))
+    totals = totals.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_before"))
+    joined = inner.join(totals, on=[*keys, BUCKET])
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_before") + F.col("_in")).alias(name))

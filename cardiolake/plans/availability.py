@@ -155,6 +155,29 @@ GROUP BY due.group_id, due.kind, due.due_at, due.gap_from
 """
 
 
+def double_write_periods(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """When two consumers of a group were active at once, and how many readings may have been written twice."""
+    messages, roster = _inputs(spark, data_dir)
+    readings = valid_readings(read_table(spark, data_dir, "reading_messages"))
+    return av.double_write_periods(_beats(messages, roster), readings, _as_of(messages, as_of))
+
+
+DOUBLE_WRITE_PERIODS_SQL = _BEATS_SQL + """,
+held AS (SELECT DISTINCT group_id, consumer_id, arrival AS a, least(arrival + INTERVAL 10 SECOND, (SELECT as_of FROM stream_end)) AS b FROM beats),
+cuts AS (SELECT group_id, a AS t FROM held UNION SELECT group_id, b FROM held),
+slices AS (SELECT group_id, t, lead(t) OVER (PARTITION BY group_id ORDER BY t) AS u FROM cuts),
+busy AS (
+  SELECT s.group_id, s.t, s.u, list(DISTINCT h.consumer_id) AS who FROM slices s
+  JOIN held h ON h.group_id = s.group_id AND h.a <= s.t AND h.b >= s.u GROUP BY ALL HAVING count(DISTINCT h.consumer_id) > 1),
+marked AS (SELECT *, t IS DISTINCT FROM lag(u) OVER (PARTITION BY group_id ORDER BY t) AS opens FROM busy),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY group_id ORDER BY t) AS period FROM marked),
+periods AS (SELECT group_id, min(t) AS from_ts, max(u) AS to_ts, list_sort(list_distinct(flatten(list(who)))) AS consumers FROM numbered GROUP BY group_id, period),
+decoded AS (""" + DECODE_READING_MESSAGES_SQL + """),
+valid AS (SELECT m.broker_ts FROM decoded d JOIN reading_messages m USING ("offset") WHERE d.reject_reason IS NULL)
+SELECT p.*, (SELECT count(*) FROM valid v WHERE v.broker_ts BETWEEN p.from_ts AND p.to_ts) AS n_readings FROM periods p
+"""
+
+
 def second_standby_takeovers(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """When the second standby takes over, or is blocked by a held lock."""
     messages, roster = _inputs(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardiolake.operators import ingest as ing
 from cardiolake.operators.decode import decode_readings, valid_readings
 from cardiolake.schemas import EXTRACTED_CSV
-from cardiolake.session import fresh_dir
+from cardiolake.session import fresh_dir, materialize
 from cardiolake.sinks.files import write_csv
 from cardiolake.tables import read_table
 
@@ -130,6 +130,22 @@ def extract_export_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return result
 
 
+def replay_export_job(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc),
+                      interval_s: int = 3, topic: dict | None = None) -> DataFrame:
+    """Replay monitor exports as live traffic: one message every ``interval_s`` seconds, in order of file and line.
+
+    ``topic`` is as in ``publish_readings_job``. An export without any reading raises.
+    """
+    from cardiolake.sinks.topics import publish
+
+    extracted = materialize(ing.extract_readings(read_table(spark, data_dir, "monitor_lines")).select("file_name", "line_no", "bed_number", "heart_rate"))
+    if extracted.isEmpty():
+        raise ValueError("the monitor exports hold no readings to replay")
+    messages = materialize(ing.replay_messages(extracted, start, interval_s))
+    publish(messages.orderBy("pos"), topic or {"path": fresh_dir(spark, "replayed_topic")})
+    return messages
+
+
 def write_extracted_csv(extracted: DataFrame, path: str) -> int:
     """The headered ``Bed Number, Heart Rate`` CSV of extracted readings."""
     return write_csv(extracted.select(F.col("bed_number").alias("Bed Number"), F.col("heart_rate").alias("Heart Rate")),

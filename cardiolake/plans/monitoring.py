@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardiolake.functions.timeparse import utc_hour
+from cardiolake.functions.timeparse import iso_utc_micros, utc_hour
 from cardiolake.operators import monitoring as mon
+from cardiolake.operators.decode import valid_readings
 from cardiolake.operators.points import latest_writes, resolved_points, utc
 from cardiolake.operators.sequence import with_position
+from cardiolake.plans.ingest import DECODE_READING_MESSAGES_SQL
 from cardiolake.schemas import STORED_POINTS
 from cardiolake.session import fresh_dir
 from cardiolake.sinks.files import write_csv
@@ -351,14 +353,31 @@ FROM stored_points GROUP BY bed_number, ts
 """
 
 
+BACKUP_CSV = "timestamp timestamp, bed_number string, heart_rate int"
+
+
+def write_backup(rows: DataFrame, path: str) -> int:
+    """Write ``timestamp, bed_number, heart_rate`` as CSV from which ``read_backup`` restores any text and instant.
+
+    Returns the number of rows. Quoted text may hold line breaks, so a file is read by one task;
+    ``maxRecordsPerFile`` bounds it.
+    """
+    exact = rows.withColumn("timestamp", iso_utc_micros(F.col("timestamp")))
+    return write_csv(exact, path, report_name="exported_rows", quoteAll=True, escape='"', maxRecordsPerFile=1_000_000)
+
+
+def read_backup(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a backup; a row that can't be read raises."""
+    return spark.read.schema(BACKUP_CSV).options(header=True, multiLine=True, escape='"', mode="FAILFAST").csv(path)
+
+
 def export_recent_readings(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                            days: int = 30, out_dir: str | None = None) -> DataFrame:
     """Back up the last 30 days of all beds as CSV and return what was written."""
     start = as_of - dt.timedelta(days=days)
     pts = resolved_points(_points(spark, data_dir), start, as_of, keep_null_bed=True)
     rows = pts.select(F.col("ts").alias("timestamp"), F.coalesce("bed_number", F.lit("")).alias("bed_number"), "heart_rate")
-    out = out_dir or fresh_dir(spark, "export_recent_readings")
-    write_csv(rows, out, report_name="exported_rows")
+    write_backup(rows, out_dir or fresh_dir(spark, "export_recent_readings"))
     return rows
 
 
@@ -369,6 +388,50 @@ GROUP BY bed_number, ts
 """
 
 
+def restore_points(spark: SparkSession, backup: str, n_rows: int, readings: DataFrame) -> DataFrame:
+    """Points of a backup that must hold ``n_rows`` rows, each replaced by the latest of ``readings`` for its bed and instant.
+
+    ``source`` tells which of the two a point comes from. An empty bed number counts as missing.
+    """
+    saved = read_backup(spark, backup)
+    loaded = saved.count()
+    if loaded != n_rows:
+        raise ValueError(f"{backup} holds {loaded} rows where its export reported {n_rows}")
+    saved = saved.select("bed_number", F.col("timestamp").alias("ts"), F.lit(None).cast("long").alias("offset"), "heart_rate")
+    every = saved.unionByName(readings.select("bed_number", "ts", "offset", "heart_rate"))
+    # NULL sorts before every offset, so a message wins over the backup.
+    newest = F.max(F.struct("offset", "heart_rate"))
+    return every.groupBy(F.nullif("bed_number", F.lit("")).alias("bed_number"), "ts").agg(newest.alias("_w")).select(
+        "bed_number", "ts", F.col("_w.heart_rate").alias("heart_rate"),
+        F.when(F.col("_w.offset").isNull(), "backup").otherwise("topic").alias("source"))
+
+
+def rebuild_store_job(spark: SparkSession, data_dir: str, lost_at: dt.datetime = AS_OF - DAY, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the points store from the backup taken at ``lost_at`` and the readings that arrived since."""
+    from cardiolake.sinks.tables import write_readings_table
+
+    points = _points(spark, data_dir).where(F.col("written_at") < F.lit(lost_at)).withColumn("bed_number", F.nullif("bed_number", F.lit("")))
+    rows = resolved_points(points, lost_at - dt.timedelta(days=30), lost_at, keep_null_bed=True)
+    backup = fresh_dir(spark, "points_backup")
+    n_rows = write_backup(rows.select(F.col("ts").alias("timestamp"), F.coalesce("bed_number", F.lit("")).alias("bed_number"), "heart_rate"), backup)
+    since = valid_readings(read_table(spark, data_dir, "reading_messages").where(F.col("broker_ts") >= F.lit(lost_at)))
+    store = out_dir or fresh_dir(spark, "rebuilt_store")
+    write_readings_table(restore_points(spark, backup, n_rows, since), store)
+    return spark.read.schema("bed_number string, ts timestamp, heart_rate int, source string, date date").parquet(store).drop("date")
+
+
+REBUILD_STORE_JOB_SQL = "WITH decoded AS (" + DECODE_READING_MESSAGES_SQL + """),
+kept AS (
+  SELECT nullif(bed_number, '') AS bed_number, ts, -1 AS pos, arg_max(heart_rate, seq) AS heart_rate, 'backup' AS source FROM stored_points
+  WHERE written_at < TIMESTAMPTZ '2026-03-04 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-04 00:00:00+00' AND ts >= TIMESTAMPTZ '2026-02-02 00:00:00+00'
+  GROUP BY ALL
+  UNION ALL
+  SELECT nullif(d.bed_number, ''), d.ts, "offset", d.heart_rate, 'topic' FROM decoded d JOIN reading_messages m USING ("offset")
+  WHERE d.reject_reason IS NULL AND m.broker_ts >= TIMESTAMPTZ '2026-03-04 00:00:00+00')
+SELECT bed_number, ts, arg_max(heart_rate, pos) AS heart_rate, arg_max(source, pos) AS source FROM kept GROUP BY bed_number, ts
+"""
+
+
 def readings_table_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every stored point in a table partitioned by reading date, and read it back."""
     from cardiolake.sinks.tables import write_readings_table

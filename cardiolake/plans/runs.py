@@ -155,6 +155,59 @@ FROM a
 """
 
 
+def load_test_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per load test: messages sent, written and lost, also written as sorted CSV."""
+    return _sorted_csv(spark, runs.delivery_report(_lines(spark, data_dir)), "load_test_delivery_report", out_dir)
+
+
+_PAIRS_SQL = _ENTRIES_SQL + r"""
+, began AS (SELECT *, try_strptime(run_id, '%Y%m%dT%H%M%S') AS at FROM k),
+pairs AS (
+  SELECT p.path, p.db, p.rate, p.run_id, p.n_lines, w.path AS write_path
+  FROM began p LEFT JOIN began w ON w.kind = 'writes' AND w.db = p.db AND w.rate = p.rate AND w.at BETWEEN p.at - INTERVAL 300 SECOND AND p.at
+  WHERE p.kind = 'per_message' QUALIFY row_number() OVER (PARTITION BY p.path ORDER BY w.at DESC, w.path) = 1),
+sent AS (
+  SELECT path, line_no,
+         CASE WHEN contains(line, ',') AND regexp_matches(trim(split_part(line, ',', 1)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$')
+              THEN TRY_CAST(trim(split_part(line, ',', 1)) AS TIMESTAMPTZ) END AS sent_at
+  FROM run_log_lines JOIN k USING (path) WHERE k.kind = 'per_message' AND line_no > 1 AND regexp_matches(line, '\S'))
+"""
+
+LOAD_TEST_DELIVERY_REPORT_SQL = _PAIRS_SQL + """
+, s AS (SELECT path, count(*) AS n, min(sent_at) AS first_sent FROM sent GROUP BY path),
+w AS (SELECT path AS write_path, count(*) AS n, min(logged_at) AS first_written FROM entries GROUP BY path),
+c AS (SELECT p.*, coalesce(s.n, 0) AS n_sent, CASE WHEN p.write_path IS NOT NULL THEN coalesce(w.n, 0) END AS n_written, first_sent, first_written
+      FROM pairs p LEFT JOIN s USING (path) LEFT JOIN w USING (write_path))
+SELECT path, db, rate, run_id, write_path, n_sent, n_written, n_sent - n_written AS n_lost,
+       (epoch_us(first_written) - epoch_us(first_sent)) / 1e6 AS first_write_delay_s
+FROM c
+"""
+
+
+def load_test_latency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per load test: delays from producer to store and the worst backlog, also written as sorted CSV."""
+    return _sorted_csv(spark, runs.latency_report(_lines(spark, data_dir)), "load_test_latency_report", out_dir)
+
+
+LOAD_TEST_LATENCY_REPORT_SQL = _PAIRS_SQL + """
+, last AS (SELECT path, max(line_no) AS n FROM run_log_lines GROUP BY path),
+c AS (SELECT p.*, coalesce(a.n = b.n + 1, false) AS comparable FROM pairs p JOIN last a USING (path) LEFT JOIN last b ON b.path = p.write_path),
+m AS (
+  SELECT c.path, epoch_us(sent_at) AS sent, epoch_us(logged_at) AS written, epoch_us(logged_at) - epoch_us(sent_at) AS delay
+  FROM c JOIN sent s ON s.path = c.path JOIN entries e ON e.path = c.write_path AND e.line_no = s.line_no - 1
+  WHERE c.comparable AND sent_at IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY delay) AS pos, count(*) OVER (PARTITION BY path) AS n FROM m),
+d AS (SELECT path, count(*) AS n, avg(delay) / 1e6 AS mean_delay, min(delay) FILTER (WHERE 100 * pos >= 95 * n) / 1e6 AS p95, max(delay) / 1e6 AS longest
+      FROM r GROUP BY path),
+w AS (SELECT a.path, a.sent, count(b.path) AS waiting FROM (SELECT DISTINCT path, sent FROM m) a
+      LEFT JOIN m b ON b.path = a.path AND b.sent <= a.sent AND a.sent < b.written GROUP BY a.path, a.sent),
+peak AS (SELECT path, max(waiting) AS waiting FROM w GROUP BY path)
+SELECT c.path, c.db, c.rate, c.run_id, c.write_path, c.comparable, coalesce(d.n, 0) AS n_messages, d.mean_delay AS mean_delay_s,
+       d.p95 AS p95_delay_s, d.longest AS max_delay_s, peak.waiting AS peak_waiting
+FROM c LEFT JOIN d USING (path) LEFT JOIN peak USING (path)
+"""
+
+
 def _summaries(spark: SparkSession, data_dir: str):
     """The three per-run summaries; the clean samples are computed once for both resource reports."""
     fresh_dir(spark, "summaries")

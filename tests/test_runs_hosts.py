@@ -76,6 +76,46 @@ def test_write_throughput(spark):
     assert gaps == {1: None, 2: 1000.0, 4: 2000.0}
 
 
+def test_messages_are_compared_with_the_write_log_of_the_same_test(spark):
+    """Made-up logs: which write log belongs to a producer log, what was lost and how long messages waited."""
+    def sent(*seconds):
+        return ["timestamp,CPU%,Memory_MB"] + [f"2026-03-02T00:10:{s:06.3f}+00:00,1.0,20" for s in seconds]
+
+    def written(*seconds):
+        return [f"2026-03-02T00:10:{s:06.3f}+00:00, 501, 80" for s in seconds]
+
+    producer, writes = "p/per_message_resource_log_10mpm_a_20260302T{}.csv", "w/write_times_10mpm_a_20260302T{}.log"
+    lines = _lines(spark, {
+        producer.format("001000"): sent(0, 1, 2, 3),
+        writes.format("000500"): written(9),  # 300 s earlier, but not the latest
+        writes.format("000959"): written(5, 5.5, 6, 2.5),
+        "x/write_times_10mpm_a_20260302T000959.log": written(1),  # as late, by path after the other
+        writes.format("001001"): written(1),  # began after the producer
+        producer.format("010500"): sent(0, 1) + ["", "unreadable"],
+        writes.format("010000"): written(4) + ["ERROR"],
+        producer.format("020501"): sent(0),
+        writes.format("020000"): written(4),  # 301 s earlier
+        "p/per_message_resource_log_10mpm_b_20260302T001000.csv": ["timestamp,CPU%,Memory_MB"],
+        "p/per_message_resource_log_10mpm_b_20269902T001000.csv": sent(1),  # no such month
+    })
+    key = lambda r: (r["db"], r["run_id"][9:13] if r["run_id"][4:6] != "99" else "none")
+    got = {key(r): r for r in runs.delivery_report(lines).collect()}
+    assert len(got) == 5
+    numbers = lambda r: (r["write_path"], r["n_sent"], r["n_written"], r["n_lost"], r["first_write_delay_s"])
+    assert numbers(got["a", "0010"]) == (writes.format("000959"), 4, 4, 0, 2.5)
+    assert numbers(got["a", "0105"]) == (writes.format("010000"), 3, 1, 2, 4.0)
+    assert numbers(got["a", "0205"]) == (None, 1, None, None, None)
+    assert numbers(got["b", "0010"]) == (None, 0, None, None, None)
+    assert numbers(got["b", "none"]) == (None, 1, None, None, None)
+
+    got = {key(r): r for r in runs.latency_report(lines).collect()}
+    numbers = lambda r: (r["comparable"], r["n_messages"], r["mean_delay_s"], r["p95_delay_s"], r["max_delay_s"], r["peak_waiting"])
+    # Delays of 5, 4.5, 4 and -0.5 s; from second 2 on, three messages wait.
+    assert numbers(got["a", "0010"]) == (True, 4, 3.25, 5.0, 5.0, 3)
+    assert numbers(got["a", "0105"]) == (False, 0, None, None, None, None)
+    assert numbers(got["a", "0205"]) == (False, 0, None, None, None, None)
+
+
 def test_store_report_keeps_runs_without_clean_samples(spark):
     lines = _lines(spark, {
         "global/a/global_resource_log_10mpm_a_20260302T000000.csv": ["Timestamp,CPU%,Memory_MB\r", "2026-03-02T00:00:00Z,ERROR,ERROR\r", "\r"],
