@@ -85,7 +85,8 @@ def find_anchors(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.nd
         place = (least[starts] & np.uint64(0xFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1)])
         last = np.r_[first[1:], len(starts)] - 1
-        found.append((place[first] + at, starts[first] + at, starts[last] + at, key[place[first]]))
+        # The smallest hashes crowd near zero; mixed once more, they spread evenly over the buckets.
+        found.append((place[first] + at, starts[first] + at, starts[last] + at, _mix(key[place[first]])))
     if not found:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64)
