@@ -4,9 +4,13 @@ A text is cut into the pieces with the highest total score. No piece goes on pas
 word, so ordinary documents are encoded word by word, each distinct word once per batch. Giant
 documents are cut into chunks of equal length wherever that falls: every chunk yields a matrix
 with the best score from each way to enter it to each way to leave it (how many characters a
-piece reaches over the border). Such matrices combine by (max, +), which is associative, so
-chunks are scored in parallel; the combined scores fix the state at every border, and each
-chunk then finds its own pieces independently.
+piece reaches over the border). Such matrices combine by (max, +), which is associative: chunks
+are scored in parallel, then spans of chunks, then the document. The combined scores fix the
+state at every border, and each chunk then finds its own pieces independently.
+
+Of several segmentations with the best score, the one with the longest last piece is taken, then
+the longest piece before it, and so on. Matrices carry that order beside the scores, so a text
+has the same pieces whether it is cut or not.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,12 +27,15 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardiolake.llm.common import ready, stored
+from cardiolake.llm.common import parts_for, ready, stored
 from cardiolake.tables import read_table
 
 SPACE = "▁"
 GIANT_CHARS = 65_536
 CHUNK_CHARS = 8_192
+SPAN_CHUNKS = 256
+CHUNK_FILE_BYTES = 4 << 20
+LOOKAHEAD = 64  # characters of the next chunk that a piece may reach into
 LONG_WORD = 500  # up to here the library's single-precision sums of scores are exact
 # Model settings appended to the vocabulary file: best-scoring pieces, and no space put in front.
 BEST_SCORE, NO_PREFIX = b"\x12\x02\x18\x01", b"\x1a\x02\x18\x00"
@@ -36,6 +44,7 @@ BEST_SCORE, NO_PREFIX = b"\x12\x02\x18\x01", b"\x1a\x02\x18\x00"
 LONE_SPACE = b"\x0a\x03" + SPACE.encode() + b"\x15"
 EXTREME_SCORE, SPACE_SCORE = struct.pack("<f", -1e9), struct.pack("<f", -32_000)
 NEVER = -np.inf
+WORD_STARTS = re.compile(f"(?={SPACE})")
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -57,14 +66,23 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
-        split = [t.split(" ") if t else [] for t in texts]
-        words = list(set().union(*split)) if split else []
-        ids = self.model.encode([SPACE + w for w in words], num_threads=1)
+        split = [[SPACE + w for w in t.replace(SPACE, " ").split(" ")] if t else [] for t in texts]
+        known = self._encode_words(set().union(*split))
+        return [np.frombuffer(b"".join([known[w] for w in ws]), "<i4") for ws in split]
+
+    def encode_between(self, text: str) -> np.ndarray:
+        """Piece ids of what lies between two piece borders of a text whose spaces are marked."""
+        words = [w for w in WORD_STARTS.split(text) if w]
+        known = self._encode_words(set(words))
+        return np.frombuffer(b"".join([known[w] for w in words]), "<i4")
+
+    def _encode_words(self, distinct: Iterable[str]) -> dict[str, bytes]:
+        words = list(distinct)
+        ids = self.model.encode(words, num_threads=1)
         for i, w in enumerate(words):
             if len(w) > LONG_WORD or self.unknown.search(w):
-                ids[i] = self._encode_parts(SPACE + w)
-        known = {w: np.array(i, "<i4").tobytes() for w, i in zip(words, ids)}
-        return [np.frombuffer(b"".join([known[w] for w in ws]), "<i4") for ws in split]
+                ids[i] = self._encode_parts(w)
+        return {w: np.array(i, "<i4").tobytes() for w, i in zip(words, ids)}
 
     def _encode_parts(self, word: str) -> list[int]:
         """A word with characters outside the vocabulary, which become their bytes, or a very long one."""
@@ -73,7 +91,7 @@ class PieceEncoder:
             if i % 2:
                 out += [self.bytes[b] for b in part.encode()]
             elif len(part) > LONG_WORD:
-                out += self.trace(part, len(part), 0, 0)
+                out += self._best_pieces(part)
             elif part:
                 out += self.model.encode(part, num_threads=1)
         return out
@@ -88,38 +106,46 @@ class PieceEncoder:
         if not found:
             yield 1, self.unknown_score
 
-    def matrix(self, text: str, length: int) -> np.ndarray:
-        """Best scores of a chunk of ``length`` characters, which ``text`` holds with what follows it.
+    def _best_pieces(self, text: str) -> list[int]:
+        """The best pieces of a text in double precision; all its characters are in the vocabulary."""
+        best, back = [0.0] + [NEVER] * len(text), [0] * (len(text) + 1)
+        for at in range(len(text)):
+            for n, score in self._steps(text, at):
+                if best[at] + score > best[at + n]:
+                    best[at + n], back[at + n] = best[at] + score, at
+        out, at = [], len(text)
+        while at:
+            out.append(self.pieces[text[back[at] : at]][1])
+            at = back[at]
+        return out[::-1]
+
+    def transfer(self, text: str, length: int) -> np.ndarray:
+        """Scores and order of the ways through a chunk of ``length`` characters, which ``text`` holds with what follows it.
 
         Row: characters at the start that the piece before takes. Column: characters after the
-        end that the last piece takes.
+        end that the last piece takes. The first matrix has best scores, the second the place of
+        each row among the rows of its column where scores are equal.
         """
+        first, last = text.find(SPACE, 0, length), text.rfind(SPACE, 0, length)
+        if first < 0:
+            return self._ways(text, length)
+        # A piece begins at every word start, so what lies between two of them is common to all ways.
+        head, tail = self._ways(text[:first], first), self._ways(text[last:], length - last)
+        return np.stack([head[0, :, :1] + tail[0, :1], np.broadcast_to(head[1, :, :1], head[1].shape)])
+
+    def _ways(self, text: str, length: int) -> np.ndarray:
         k = self.longest
-        best = np.full((length + k, k), NEVER)
-        best[np.arange(k), np.arange(k)] = 0.0
-        for at in range(length):
-            row = best[at]
-            for n, score in self._steps(text, at):
-                np.maximum(best[at + n], row + score, out=best[at + n])
-        return best[length : length + k].T
-
-    def trace(self, text: str, length: int, enter: int, leave: int) -> list[int]:
-        """The best pieces of a chunk between two border states."""
-        best, back = [NEVER] * (length + self.longest), [0] * (length + self.longest)
-        best[enter] = 0.0
-        for at in range(enter, length):
-            if best[at] == NEVER:
-                continue
-            for n, score in self._steps(text, at):
-                if best[at] + score > best[at + n]:
-                    best[at + n], back[at + n] = best[at] + score, n
-        out: list[list[int]] = []
-        at = length + leave
-        while at > enter:
-            piece = text[at - back[at] : at]
-            out.append([self.pieces[piece][1]] if piece in self.pieces else [self.bytes[b] for b in piece.encode()])
-            at -= back[at]
-        return [i for ids in reversed(out) for i in ids]
+        rows = np.arange(k)
+        best, order = np.full((length + k, k), NEVER), np.zeros((length + k, k), int)
+        back = np.full((length + k, k), -1)
+        best[rows, rows] = 0.0
+        for at in range(length + k):
+            order[at] = _places(np.where(back[at] < 0, -1, back[at] * k + order[back[at], rows]))
+            for n, score in self._steps(text, at) if at < length else ():
+                reached = best[at] + score
+                better = reached > best[at + n]
+                best[at + n, better], back[at + n, better] = reached[better], at
+        return np.stack([best[length:].T, order[length:].T])
 
     def decode(self, ids: np.ndarray) -> str:
         text = self.model.decode(ids.tolist()) if len(ids) else ""
@@ -133,22 +159,41 @@ def encoder(name: str) -> PieceEncoder:
     return _encoders[name]
 
 
-def border_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at every border of a document, from the matrices of its chunks in order."""
-    scores = [np.r_[0.0, np.full(len(matrices[0]) - 1, NEVER)]]
-    for m in matrices:
-        scores.append((scores[-1][:, None] + m).max(axis=0))
-    states = [0]
-    for before, m in zip(reversed(scores[:-1]), reversed(matrices)):
-        states.append(int((before + m[:, states[-1]]).argmax()))
+def _places(keys: np.ndarray) -> np.ndarray:
+    """The place of every key in ascending order, along the first axis."""
+    return keys.argsort(axis=0, kind="stable").argsort(axis=0, kind="stable")
+
+
+def _choose(scores: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Along the first axis, the index of the best score; of equal ones, the first in order."""
+    return np.where(scores == scores.max(axis=0), order, np.inf).argmin(axis=0)
+
+
+def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The matrices of two neighbouring stretches as those of one; associative."""
+    k = a.shape[1]
+    rows, columns = np.ogrid[:k, :k]
+    through = a[0].T[:, :, None] + b[0][:, None, :]  # border state, row, column
+    middle = _choose(through, b[1][:, None, :])
+    return np.stack([through.max(axis=0), _places(b[1][middle, columns] * k + a[1][rows, middle])])
+
+
+def border_states(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[int]:
+    """The state at every border of neighbouring stretches, given the first and the last."""
+    scores = [np.where(np.arange(matrices[0].shape[1]) == enter, 0.0, NEVER)]
+    for m in matrices[:-1]:
+        scores.append((scores[-1][:, None] + m[0]).max(axis=0))
+    states = [leave]
+    for before, m in zip(reversed(scores), reversed(matrices)):
+        states.append(int(_choose(before + m[0][:, states[-1]], m[1][:, states[-1]])))
     return states[::-1]
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Every row as ``document`` with its piece ids in ``pieces``; null and empty texts have none.
 
-    Texts of more than ``giant_chars`` characters go through the chunked path. Where several
-    segmentations share the best score, the two paths may choose different ones. The character
+    Texts of more than ``giant_chars`` characters are cut into chunks of ``chunk_chars`` (at least
+    64), which changes no id. Repeated rows and further columns stay as they are. The character
     U+2581 stands for a space in the vocabulary and decodes to one.
     """
     spark = ready(docs.sparkSession)
@@ -167,28 +212,43 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", gian
     # The mark of the first word's space belongs to the text that is cut.
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
     whole = large.select("digest", marked.alias("text")).dropDuplicates(["digest"])
-    spread = whole.select("digest", F.length("text").alias("chars"), "text", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars).cast("int"))).alias("chunk"))
-    start = F.col("chunk") * chunk_chars
-    chunks = stored(
-        spread.select("digest", "chunk", F.least(F.lit(chunk_chars), F.col("chars") - start).cast("int").alias("length"), F.substring("text", start + 1, F.lit(chunk_chars + 64)).alias("text")).repartition("digest", "chunk"),
-        "text-chunks",
-    )
+    parts = whole.select("digest", F.regexp_extract_all("text", F.lit(f"(?s)(.{{1,{chunk_chars}}})"), 1).alias("parts"))
+    following = lambda i: F.coalesce(F.substring(F.get("parts", i + 1), 1, LOOKAHEAD), F.lit(""))
+    chunk = F.transform("parts", lambda p, i: F.struct(i.alias("chunk"), F.length(p).alias("length"), F.concat(p, following(i)).alias("text")))
+    files = parts_for(large, "text", CHUNK_FILE_BYTES)
+    chunks = stored(parts.select("digest", F.inline(chunk)).repartition(files, "digest", "chunk"), "text-chunks")
+    span = F.floor(F.col("chunk") / SPAN_CHUNKS).cast("int").alias("span")
 
     @F.pandas_udf("binary")
-    def matrix(texts: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([encoder(name).matrix(t, n).tobytes() for t, n in zip(texts, lengths)])
+    def transfer(texts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([encoder(name).transfer(t, n).tobytes() for t, n in zip(texts, lengths)])
+
+    def matrices(pdf: pd.DataFrame) -> list[np.ndarray]:
+        k = int((len(pdf["matrix"].iloc[0]) // 16) ** 0.5)
+        return [np.frombuffer(m).reshape(2, k, k) for m in pdf["matrix"]]
+
+    def combine_span(pdf: pd.DataFrame) -> pd.DataFrame:
+        product = reduce(combined, matrices(pdf.sort_values("chunk")))
+        return pdf[["digest", "span"]].head(1).assign(matrix=product.tobytes())
+
+    def span_borders(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("span")
+        states = border_states(matrices(pdf))
+        return pdf[["digest", "span"]].assign(first=states[:-1], last=states[1:])
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+    def chunk_borders(pdf: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("chunk")
-        k = int((len(pdf["matrix"].iloc[0]) // 8) ** 0.5)
-        states = border_states([np.frombuffer(m).reshape(k, k) for m in pdf["matrix"]])
-        return pd.DataFrame({"digest": pdf["digest"], "chunk": pdf["chunk"], "enter": states[:-1], "leave": states[1:]})
+        states = border_states(matrices(pdf), int(ends["first"].iloc[0]), int(ends["last"].iloc[0]))
+        return pdf[["digest", "chunk"]].assign(enter=states[:-1], leave=states[1:])
 
     @F.pandas_udf("array<int>")
     def trace(texts: pd.Series, lengths: pd.Series, enter: pd.Series, leave: pd.Series) -> pd.Series:
-        return pd.Series([encoder(name).trace(*x) for x in zip(texts, lengths, enter, leave)])
+        return pd.Series([encoder(name).encode_between(t[a : n + b]) for t, n, a, b in zip(texts, lengths, enter, leave)], dtype=object)
 
-    borders = chunks.select("digest", "chunk", matrix("text", "length").alias("matrix")).groupBy("digest").applyInPandas(combine, "digest string, chunk int, enter int, leave int")
+    scored = stored(chunks.select("digest", "chunk", span, transfer("text", "length").alias("matrix")), "chunk-scores")
+    by_span = scored.groupBy("digest", "span")
+    ends = by_span.applyInPandas(combine_span, "digest string, span int, matrix binary").groupBy("digest").applyInPandas(span_borders, "digest string, span int, first int, last int")
+    borders = by_span.cogroup(ends.groupBy("digest", "span")).applyInPandas(chunk_borders, "digest string, chunk int, enter int, leave int")
     traced = chunks.join(borders, ["digest", "chunk"]).select("digest", F.struct("chunk", trace("text", "length", "enter", "leave").alias("ids")).alias("part"))
     joined = traced.groupBy("digest").agg(F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["ids"])).alias("pieces"))
     return small.unionByName(large.join(joined, "digest").select("document", "pieces"))

@@ -142,10 +142,35 @@ def test_pieces_round_trip_and_chunks(docs, rows):
     assert some((r.document.doc_id, r.decoded) for r in plain) == some((d, t or "") for d, t in rows)
     chunked = pieces.decode_pieces(pieces.encode_pieces(docs, path, giant_chars=900, chunk_chars=170), path).collect()
     assert some((r.document.doc_id, r.decoded) for r in chunked) == some((d, t or "") for d, t in rows)
-    enc = pieces.PieceEncoder(path)
-    score = {i: s for s, i in enc.pieces.values()}
-    total = lambda r: sum(score.get(i, 0) for i in r.pieces)
-    assert some((r.document.doc_id, total(r)) for r in plain) == some((r.document.doc_id, total(r)) for r in chunked)
+    assert some((r.document.doc_id, r.pieces) for r in plain) == some((r.document.doc_id, r.pieces) for r in chunked)
+
+
+def test_chunks_do_not_change_piece_ids(spark):
+    """Repeated characters have many segmentations with the same score. Texts are made up for this test."""
+    rng = random.Random(8)
+    kinds = ["-", "-=", "%. ", "é-日 ", "\U0001f600- ", "▁# "]
+    texts = ["".join(rng.choice(kind) * rng.randint(1, 90) for _ in range(rng.randint(3, 9))) for kind in kinds for _ in range(12)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = lambda **how: {r.document.doc_id: r.pieces for r in pieces.encode_pieces(table, pieces.default_model(), **how).collect()}
+    assert ids() == ids(giant_chars=10, chunk_chars=64)
+
+
+def test_pieces_have_the_best_score():
+    """Against a search over all segmentations of short words, made up for this test."""
+    enc = pieces.PieceEncoder(pieces.default_model())
+    rng = random.Random(9)
+
+    def ways(word):
+        yield from ([] for _ in range(not word))
+        for n in range(1, len(word) + 1):
+            if word[:n] in enc.pieces:
+                yield from ([enc.pieces[word[:n]], *rest] for rest in ways(word[n:]))
+
+    for word in ["".join(rng.choices("ainest-", k=rng.randint(1, 9))) for _ in range(60)]:
+        # Of equal scores, the longest last piece wins, then the longest before it.
+        length = {i: len(p) for p, (_, i) in enc.pieces.items()}
+        best = max(ways(pieces.SPACE + word), key=lambda w: (sum(s for s, _ in w), [length[i] for _, i in reversed(w)]))
+        assert enc.encode([word])[0].tolist() == [i for _, i in best]
 
 
 def test_quality_on_held_out_documents(spark, sf_mid):
