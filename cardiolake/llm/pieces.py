@@ -1,12 +1,12 @@
 """Subword encoding and decoding with a SentencePiece vocabulary.
 
 A text is cut into the pieces with the highest total score. No piece goes on past the end of a
-word, so ordinary documents are encoded word by word, each distinct word once per batch. Giant
-documents are cut into chunks of equal length wherever that falls: every chunk yields a matrix
-with the best score from each way to enter it to each way to leave it (how many characters a
-piece reaches over the border). Such matrices combine by (max, +), which is associative: chunks
-are scored in parallel, then spans of chunks, then the document. The combined scores fix the
-state at every border, and each chunk then finds its own pieces independently.
+word, so ordinary documents are encoded in stretches of whole words. Giant documents are cut into
+chunks of equal length wherever that falls: every chunk yields a matrix with the best score from
+each way to enter it to each way to leave it (how many characters a piece reaches over the
+border). Such matrices combine by (max, +), which is associative: chunks are scored in parallel,
+then spans of chunks, then the document. The combined scores fix the state at every border, and
+each chunk then finds its own pieces independently.
 
 Of several segmentations with the best score, the one with the longest last piece is taken, then
 the longest piece before it, and so on. Matrices carry that order beside the scores, so a text
@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -36,7 +36,7 @@ CHUNK_CHARS = 8_192
 SPAN_CHUNKS = 256
 CHUNK_FILE_BYTES = 4 << 20
 LOOKAHEAD = 64  # characters of the next chunk that a piece may reach into
-LONG_WORD = 500  # up to here the library's single-precision sums of scores are exact
+EXACT_CHARS = 500  # up to here the library's single-precision sums of scores are exact
 # Model settings appended to the vocabulary file: best-scoring pieces, and no space put in front.
 BEST_SCORE, NO_PREFIX = b"\x12\x02\x18\x01", b"\x1a\x02\x18\x00"
 # The vocabulary gives a space of its own an extreme score, beyond what single precision can add
@@ -44,11 +44,27 @@ BEST_SCORE, NO_PREFIX = b"\x12\x02\x18\x01", b"\x1a\x02\x18\x00"
 LONE_SPACE = b"\x0a\x03" + SPACE.encode() + b"\x15"
 EXTREME_SCORE, SPACE_SCORE = struct.pack("<f", -1e9), struct.pack("<f", -32_000)
 NEVER = -np.inf
-WORD_STARTS = re.compile(f"(?={SPACE})")
+BETWEEN_SPACES = re.compile(f"(?<={SPACE})(?={SPACE})")
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """Cut a text at word starts into stretches of up to ``EXACT_CHARS``; a longer word stays whole.
+
+    Every space begins a piece of its own, so spaces in a row are parted too.
+    """
+    for run in BETWEEN_SPACES.split(text) if 2 * SPACE in text else [text]:
+        at = 0
+        while at < len(run):
+            end = run.rfind(SPACE, at + 1, at + EXACT_CHARS + 1) if len(run) - at > EXACT_CHARS else len(run)
+            if end < 0:
+                end = run.find(SPACE, at + 1)
+            end = len(run) if end < 0 else end
+            yield run[at:end]
+            at = end
+
+
 class PieceEncoder:
     """A vocabulary with its scores."""
 
@@ -66,34 +82,20 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
-        split = [[SPACE + w for w in t.replace(SPACE, " ").split(" ")] if t else [] for t in texts]
-        known = self._encode_words(set().union(*split))
-        return [np.frombuffer(b"".join([known[w] for w in ws]), "<i4") for ws in split]
-
-    def encode_between(self, text: str) -> np.ndarray:
-        """Piece ids of what lies between two piece borders of a text whose spaces are marked."""
-        words = [w for w in WORD_STARTS.split(text) if w]
-        known = self._encode_words(set(words))
-        return np.frombuffer(b"".join([known[w] for w in words]), "<i4")
-
-    def _encode_words(self, distinct: Iterable[str]) -> dict[str, bytes]:
-        words = list(distinct)
-        ids = self.model.encode(words, num_threads=1)
-        for i, w in enumerate(words):
-            if len(w) > LONG_WORD or self.unknown.search(w):
-                ids[i] = self._encode_parts(w)
-        return {w: np.array(i, "<i4").tobytes() for w, i in zip(words, ids)}
-
-    def _encode_parts(self, word: str) -> list[int]:
-        """A word with characters outside the vocabulary, which become their bytes, or a very long one."""
+        return self.encode_marked([t and SPACE + t.replace(" ", SPACE) for t in texts])
+
+    def encode_marked(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of texts, or of parts between two piece borders, whose spaces are marked."""
+        cut = [list(_stretches(t)) for t in texts]
+        ids = iter(self.model.encode([s if len(s) <= EXACT_CHARS else "" for ss in cut for s in ss], num_threads=1))
+        found = [[(s, next(ids)) for s in ss] for ss in cut]
+        return [np.array([i for s, known in parts for i in (known or self._encode_long(s))], "<i4") for parts in found]
+
+    def _encode_long(self, word: str) -> list[int]:
+        """A very long word, in which characters outside the vocabulary become their bytes."""
         out: list[int] = []
         for i, part in enumerate(self.unknown.split(word)):
-            if i % 2:
-                out += [self.bytes[b] for b in part.encode()]
-            elif len(part) > LONG_WORD:
-                out += self._best_pieces(part)
-            elif part:
-                out += self.model.encode(part, num_threads=1)
+            out += [self.bytes[b] for b in part.encode()] if i % 2 else self._best_pieces(part)
         return out
 
     def _steps(self, text: str, at: int) -> Iterator[tuple[int, float]]:
@@ -243,7 +245,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", gian
 
     @F.pandas_udf("array<int>")
     def trace(texts: pd.Series, lengths: pd.Series, enter: pd.Series, leave: pd.Series) -> pd.Series:
-        return pd.Series([encoder(name).encode_between(t[a : n + b]) for t, n, a, b in zip(texts, lengths, enter, leave)], dtype=object)
+        return pd.Series([i for t, n, a, b in zip(texts, lengths, enter, leave) for i in encoder(name).encode_marked([t[a : n + b]])], dtype=object)
 
     scored = stored(chunks.select("digest", "chunk", span, transfer("text", "length").alias("matrix")), "chunk-scores")
     by_span = scored.groupBy("digest", "span")
