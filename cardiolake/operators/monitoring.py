@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.text import leading_int
@@ -245,6 +245,46 @@ def hourly_alert_levels(stored_points: DataFrame, first: dt.datetime, last: dt.d
                       mean.alias("mean_heart_rate"), alert_level(mean).alias("level"))
 
 
+def misjudged_levels(readings: DataFrame, first: dt.datetime, last: dt.datetime, hours: int = 24) -> DataFrame:
+    """Hour boundaries at which late readings made the board show a wrong level.
+
+    ``readings`` have bed_number, ts, heart_rate, offset and broker_ts. At a boundary the board
+    knows the readings that arrived before it, of each instant the one with the greatest
+    offset; in hindsight all readings count. Readings are summed per bed, hour and hours in
+    which they were known before they are spread over the ``hours`` boundaries they bear on.
+    """
+    hour = lambda c: F.floor(F.unix_micros(c) / F.lit(3_600_000_000)).cast("long")
+    known = readings.where(in_range(F.col("ts"), first - dt.timedelta(hours=hours), last)).groupBy(
+        "bed_number", "ts", F.greatest(hour("ts"), hour("broker_ts")).alias("arrived"),
+    ).agg(F.max(F.struct("offset", "heart_rate")).alias("best"))
+    instant = Window.partitionBy("bed_number", "ts")
+    in_order = instant.orderBy("arrived")
+    states = known.select(
+        "bed_number", hour("ts").alias("b"), "arrived", F.lead("arrived").over(in_order).alias("replaced"),
+        F.lag("arrived").over(in_order).isNull().alias("earliest"),
+        F.max("best").over(in_order)["heart_rate"].alias("shown"), F.max("best").over(instant)["heart_rate"].alias("final"),
+        (F.unix_micros("ts") >= (hour("ts") + 1) * 3_600_000_000 - int(REALTIME.total_seconds() * 1_000_000)).alias("rt"),
+    )
+    sums = states.groupBy("bed_number", "b", "arrived", "replaced", "earliest", "rt").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("shown").alias("shown"), F.sum("final").alias("final"))
+    spread = sums.select("*", F.explode(F.sequence(F.col("b") + 1, F.col("b") + hours)).alias("h"))
+    h = F.col("h")
+    weight = F.when(F.col("rt") & (h == F.col("b") + 1), 2).otherwise(1)  # the last minute counts twice
+    visible = (h > F.col("arrived")) & (F.col("replaced").isNull() | (h <= F.col("replaced")))
+    total = lambda when, value: F.coalesce(F.sum(F.when(when, value)), F.lit(0))
+    board = spread.where(F.timestamp_seconds(h * 3600).between(F.lit(first), F.lit(last))).groupBy("bed_number", "h").agg(
+        total(visible, weight * F.col("n")).alias("shown_n"), total(visible, weight * F.col("shown")).alias("shown_sum"),
+        total(F.col("earliest"), weight * F.col("n")).alias("true_n"), total(F.col("earliest"), weight * F.col("final")).alias("true_sum"),
+        total(F.col("earliest") & (h <= F.col("arrived")), F.col("n")).cast("bigint").alias("n_missing"),
+    )
+    shown, true = mean_or_zero(F.col("shown_sum"), F.col("shown_n")), mean_or_zero(F.col("true_sum"), F.col("true_n"))
+    levels = board.select(
+        F.timestamp_seconds(h * 3600).alias("as_of"), "bed_number", shown.alias("shown_mean"), alert_level(shown).alias("shown_level"),
+        true.alias("true_mean"), alert_level(true).alias("true_level"), "n_missing",
+    )
+    return levels.where("shown_level <> true_level")
+
+
 def readings_for_beds(stored_points: DataFrame, beds: Iterable[str], as_of: dt.datetime,
                       history: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Per selected bed: count, first and last instant and mean over the range; empty beds kept."""

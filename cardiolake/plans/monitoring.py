@@ -258,6 +258,31 @@ FROM agg
 """
 
 
+def late_alerts_review(spark: SparkSession, data_dir: str, first: dt.datetime = utc("2026-03-02T01:00:00Z"),
+                       last: dt.datetime = AS_OF) -> DataFrame:
+    """Which hourly alert levels were shown wrongly because readings arrived late."""
+    return mon.misjudged_levels(valid_readings(read_table(spark, data_dir, "reading_messages")), first, last)
+
+
+LATE_ALERTS_REVIEW_SQL = "WITH decoded AS MATERIALIZED (" + DECODE_READING_MESSAGES_SQL + """),
+m AS MATERIALIZED (SELECT d.*, r.broker_ts FROM decoded d JOIN reading_messages r USING ("offset") WHERE reject_reason IS NULL),
+h AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 01:00:00+00', TIMESTAMPTZ '2026-03-05 00:00:00+00', INTERVAL 1 HOUR)) AS as_of),
+pts AS (
+  SELECT h.as_of, m.bed_number, m.ts, CASE WHEN m.ts >= h.as_of - INTERVAL 60 SECOND THEN 2 ELSE 1 END AS w,
+         arg_max(heart_rate, "offset") AS final, arg_max(heart_rate, "offset") FILTER (WHERE m.broker_ts < h.as_of) AS shown
+  FROM h JOIN m ON m.ts >= h.as_of - INTERVAL 24 HOUR AND m.ts < h.as_of GROUP BY ALL),
+means AS (
+  SELECT as_of, bed_number, coalesce(sum(w * shown) / sum(w) FILTER (WHERE shown IS NOT NULL), 0) AS shown_mean,
+         sum(w * final) / sum(w) AS true_mean, count(*) FILTER (WHERE shown IS NULL) AS n_missing
+  FROM pts GROUP BY as_of, bed_number),
+levels AS (
+  SELECT *, CASE WHEN shown_mean > 120 THEN 'critical' WHEN shown_mean > 100 THEN 'elevated' ELSE 'normal' END AS shown_level,
+         CASE WHEN true_mean > 120 THEN 'critical' WHEN true_mean > 100 THEN 'elevated' ELSE 'normal' END AS true_level
+  FROM means)
+SELECT as_of, bed_number, shown_mean, shown_level, true_mean, true_level, n_missing FROM levels WHERE shown_level <> true_level
+"""
+
+
 def bed_selection(spark: SparkSession, data_dir: str, ticked=("601", "605", "605"), zones=("Corner B",),
                   typed: str | None = "  702 ") -> DataFrame:
     """A dashboard selection of ticked beds, whole zones and one typed bed as a distinct list."""

@@ -166,3 +166,20 @@ def test_a_request_needs_a_bed(spark, sf_small):
             plans.one_bed_request(spark, sf_small, bed)
     unseen = plans.one_bed_request(spark, sf_small, "no such bed", "nonsense").collect()
     assert [tuple(r) for r in unseen] == [("no such bed", [], [])]
+
+
+def test_levels_shown_before_late_readings_arrived(spark):
+    """Readings are made up for this test: minutes before 12:00 for the reading and for its arrival."""
+    noon = dt.datetime(2026, 3, 3, 12, tzinfo=UTC)
+    before = lambda minutes: noon - dt.timedelta(minutes=minutes)
+    rows = [
+        ("on time", 30, 29, 150), ("never seen", 30, -90, 150), ("replaced", 30, 29, 90), ("replaced", 30, -30, 130),
+        ("old offset last", 30, -30, 90), ("old offset last", 30, 29, 130), ("at the boundary", 30, 0, 110),
+    ]
+    readings = spark.createDataFrame([(i, bed, before(at), before(arrival), rate) for i, (bed, at, arrival, rate) in enumerate(rows)],
+                                     "offset long, bed_number string, ts timestamp, broker_ts timestamp, heart_rate int")
+    got = {(r.bed_number, r.as_of.astimezone(UTC).hour): tuple(r)[2:] for r in mon.misjudged_levels(readings, noon, noon + 3 * dt.timedelta(hours=1)).collect()}
+    assert got == {
+        ("never seen", 12): (0.0, "normal", 150.0, "critical", 1), ("never seen", 13): (0.0, "normal", 150.0, "critical", 1),
+        ("replaced", 12): (90.0, "normal", 130.0, "critical", 0), ("at the boundary", 12): (0.0, "normal", 110.0, "elevated", 1),
+    }
