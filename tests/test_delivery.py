@@ -131,3 +131,12 @@ def test_replicas_that_agree_are_only_digested(spark):
     assert repair.differing_ranges({"a": writes, "b": older}).count() == 0
     one = writes.withColumn("heart_rate", F.when(F.col("seq") == 77, 81).otherwise(F.col("heart_rate")))
     assert repair.differing_ranges({"a": writes, "b": one}).count() == 1
+
+
+def test_comparing_replicas_takes_more_tasks_not_more_memory(spark, monkeypatch):
+    monkeypatch.setattr(repair, "WRITES_PER_TASK", 100)
+    writes = spark.range(1000).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("bed_number"), F.lit(T0).alias("ts"), F.lit(80).alias("heart_rate"))
+    held = repair.held_points({"a": writes, "b": writes.where("seq > 0")})
+    assert held.count() == 1000 and held.rdd.getNumPartitions() == 20
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
