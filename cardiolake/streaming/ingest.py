@@ -37,9 +37,11 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, deliveries: Deliver
                   run_id: str) -> None:
     """Everything ingest does for one micro-batch."""
     spark = batch.sparkSession
-    decoded = decode_readings(batch).persist()
-    obs = Observation(f"ingest_{batch_id}")
     bad = F.col("reject_reason").isNotNull()
+    # Several outputs read what is kept here, so it holds raw payloads, the bulk of a message, only where they are dead-lettered.
+    decoded = decode_readings(batch).select("offset", F.when(bad, F.col("value")).alias("value"), "bed_number", "ts", "heart_rate",
+                                            "reject_reason", "broker_ts").persist()
+    obs = Observation(f"ingest_{batch_id}")
     observed = decoded.observe(obs, F.count_if(~bad).alias("received"), F.count_if(bad).alias("invalid"))
     valid = observed.where(~bad).select("offset", "bed_number", "ts", "heart_rate", "broker_ts")
     write_batch(with_reading_date(valid), os.path.join(out, READINGS), batch_id, partition_by=("date",))

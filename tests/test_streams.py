@@ -17,7 +17,7 @@ from cardiolake.plans import availability, ingest, monitoring, streams
 from cardiolake.sinks.audit import read_audit_lines
 from cardiolake.streaming import failover, keyed
 from cardiolake.streaming.batches import run_to_end
-from cardiolake.streaming.ingest import read_readings, start_ingest
+from cardiolake.streaming.ingest import process_batch, read_readings, start_ingest
 from cardiolake.streaming.sources import file_source
 from oracle import assert_same, duck, rows_of_spark
 
@@ -34,6 +34,24 @@ def test_stream_equals_batch(spark, sf_mid, stream_job, batch_job):
     assert rows_of_spark(stream_job(spark, sf_mid)) == rows_of_spark(batch_job(spark, sf_mid))
 
 
+def test_ingest_keeps_no_payloads_of_valid_messages_in_memory(spark, tmp_path):
+    message = '{{"bed_number": "7", "timestamp": "2026-03-02T00:00:00+00:00", "heart_rate": {}, "note": "{}"}}'  # made up for the test
+    rows = [(i, message.format(80 if i else '"?"', os.urandom(1000).hex()).encode(), dt.datetime(2026, 3, 2)) for i in range(500)]
+    held = lambda: sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before = held()
+
+    class Deliveries:
+        def deliver(self, batch_id, n_rows):
+            self.kept, self.n_rows = held() - before, n_rows
+            return []
+
+    deliveries = Deliveries()
+    batch = spark.createDataFrame(rows, "offset long, value binary, broker_ts timestamp")
+    process_batch(batch, 0, str(tmp_path), deliveries, "baseline", 0, "run")
+    assert deliveries.n_rows == 499 and 0 < deliveries.kept < 100_000  # the payloads have a million bytes
+    assert [(r["offset"], bytes(r["value"])) for r in spark.read.parquet(str(tmp_path / "dead_letters")).collect()] == [rows[0][:2]]
+
+
 def test_ingest_stores_every_valid_offset_once(spark, sf_mid):
     stored = streams.ingest_readings_stream(spark, sf_mid)
     valid = ingest.decode_reading_messages(spark, sf_mid).where("reject_reason IS NULL")
