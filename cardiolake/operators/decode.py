@@ -19,6 +19,11 @@ REJECT_REASONS = ("bad_payload", "missing_key", "bad_bed", "bad_time", "bad_rate
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
+# A reading as the producers spell it, in plain ASCII without escapes: bed, time and rate. Anything it matches is valid
+# JSON, so no parser is needed; all other spellings are left to the parser.
+AS_PRODUCED = (r'^\{"bed_number": *+"([ !#-\[\]-~]{0,99}+)", *+"timestamp": *+"([0-9T:.Z+-]{0,99}+)", *+'
+               r'"heart_rate": *+(0|[1-9][0-9]{0,8}+)\}\z')
+
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -78,25 +83,30 @@ def decode_readings(df: DataFrame, value_col: str = "value") -> DataFrame:
     Valid rows have a NULL ``reject_reason`` and all three fields; rejected rows have
     the first failing check and NULL fields. Extra payload keys are ignored. The results leave
     through a one-element ``inline`` generator: a filter on them stays above it, so no check runs
-    again for each of the filter's conditions.
+    again for each of the filter's conditions. Parsing costs many times more than a pattern match, so
+    only payloads that are not spelled as the producers do are parsed.
     """
-    parsed = with_parsed_payload(df, value_col)
+    produced = [F.regexp_extract(F.col(value_col).cast("string"), AS_PRODUCED, i) for i in (1, 2, 3)]
+    matched = df.withColumn("_time_text", produced[1]).withColumn("_known_ts", parse_iso_instant(F.col("_time_text"), require_offset=True))
+    known = F.col("_known_ts").isNotNull()
+    parsed = with_parsed_payload(matched.withColumn("_rest", F.when(~known, F.col(value_col))), "_rest")
     parsed = parsed.withColumn("_bed", _field(F.col("_v"), "bed_number")).withColumn(
         "_time", _field(F.col("_v"), "timestamp")).withColumn("_rate", _field(F.col("_v"), "heart_rate"))
     bed_kind, time_kind, rate_kind = _kind(F.col("_bed")), _kind(F.col("_time")), _kind(F.col("_rate"))
     # A string bed is kept exactly; a numeric bed keeps its number text (612.50 stays "612.50").
-    bed_text = F.when(bed_kind == "STRING", F.try_variant_get(F.col("_bed"), "$", "string")).otherwise(
-        _number_text(F.col(value_col), "bed_number"))
+    bed_text = F.when(known, produced[0]).when(bed_kind == "STRING", F.try_variant_get(F.col("_bed"), "$", "string")).otherwise(
+        _number_text(F.col("_rest"), "bed_number"))
     time_text = F.try_variant_get(F.col("_time"), "$", "string")
-    rate_num = F.try_variant_get(F.col("_rate"), "$", "bigint")
-    instant = parse_iso_instant(time_text)
+    rate_num = F.when(known, produced[2].try_cast("bigint")).otherwise(F.try_variant_get(F.col("_rate"), "$", "bigint"))
+    instant = F.coalesce(F.col("_known_ts"), parse_iso_instant(time_text))
     staged = parsed.select(
-        *[F.col(c) for c in df.columns], "_v", "_bed", "_time", "_rate",
+        *[F.col(c) for c in df.columns], "_known_ts", "_v", "_bed", "_time", "_rate",
         bed_kind.alias("_bk"), time_kind.alias("_tk"), rate_kind.alias("_rk"),
         bed_text.alias("_bt"), instant.alias("_ts"), rate_num.alias("_rn"),
     )
     reason = (
-        F.when(F.col("_v").isNull(), "bad_payload")
+        F.when(known, F.lit(None))
+        .when(F.col("_v").isNull(), "bad_payload")
         .when(F.col("_bed").isNull() | F.col("_time").isNull() | F.col("_rate").isNull(), "missing_key")
         .when(~((F.col("_bk") == "STRING") | _is_number(F.col("_bk"))), "bad_bed")
         .when((F.col("_tk") != "STRING") | F.col("_ts").isNull(), "bad_time")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardiolake.operators.decode import decode_heartbeats, decode_readings
+from cardiolake.operators.decode import AS_PRODUCED, decode_heartbeats, decode_readings
+from cardiolake.operators.ingest import encode_readings
 
 UTC = dt.timezone.utc
 
@@ -136,3 +138,15 @@ def test_numeric_beds_keep_their_number_text(spark):
 def test_numeric_beds_keep_their_text(spark, number):
     value = f'{{"note": "\\"bed_number\\": 7", "bed_number" : {number}, "timestamp": "2026-03-04T10:15:30Z", "heart_rate": 82}}'
     assert _decode(spark, [value])[0]["bed_number"] == number
+
+
+def test_published_messages_are_read_without_the_parser(spark):
+    ts = dt.datetime(2026, 3, 4, 10, 15, 30, 123000, UTC)
+    points = [("612", ts, 82), ("", ts, 0), (" 7 [A]", ts, 999_999_999)]  # made up for the test
+    sent = encode_readings(spark.createDataFrame(points, "bed_number string, ts timestamp, heart_rate int"))
+    assert sent.where(F.col("value").rlike(AS_PRODUCED)).count() == 3
+    # One more space before the brace leaves the same message to the parser.
+    for value in (F.col("value"), F.concat(F.lit(" "), F.col("value"))):
+        decoded = decode_readings(sent.select(value.cast("binary").alias("value")))
+        got = decoded.select("bed_number", F.unix_millis("ts"), "heart_rate", "reject_reason").collect()
+        assert sorted(map(tuple, got)) == sorted((b, 1772619330123, r, None) for b, _, r in points)
